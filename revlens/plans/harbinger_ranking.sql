@@ -1,0 +1,8 @@
+-- Harbinger ranking: closed business listings (not deduplicated) matched to distinct
+-- (business, reviewer) pairs rated below three stars, counted per reviewer.
+SELECT r.user_id, count(*) AS "count"
+FROM (SELECT DISTINCT business_id, user_id FROM reviews WHERE stars < 3) r
+JOIN businesses b ON b.business_id = r.business_id
+WHERE b.is_open = 0
+GROUP BY r.user_id
+ORDER BY "count" DESC, r.user_id ASC NULLS FIRST
