@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions.reviews import is_bad
 
-RANKING_ORDER = (F.col("count").desc(), F.col("user_id").asc_nulls_first())
-
 
 def bad_reviews(reviews: DataFrame) -> DataFrame:
     """Distinct (business_id, user_id) pairs rated strictly below three stars.
@@ -54,7 +52,7 @@ def closures_per_user(pairs: DataFrame) -> DataFrame:
 
 def sort_ranking(counts: DataFrame) -> DataFrame:
     """Highest count first; ties by user id ascending in binary order, null first."""
-    return counts.orderBy(*RANKING_ORDER)
+    return counts.orderBy(F.col("count").desc(), F.col("user_id").asc_nulls_first())
 
 
 def harbinger_ranking(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
