@@ -46,21 +46,25 @@ def user_adjacency(users: DataFrame) -> DataFrame:
     return raw_tokens(users).withColumnRenamed("tokens", "friends")
 
 
-def friend_edges(users: DataFrame) -> DataFrame:
-    """Distinct directed edges ``(src, dst)`` from the users' friend lists.
-
-    Exploding runs inside the scan stage; the distinct shuffles on both columns, so a
-    friend listed by everyone spreads across tasks and is combined map-side first.
-    """
+def edge_rows(users: DataFrame) -> DataFrame:
+    """One ``(src, dst)`` row per surviving token, repeats included (no shuffle)."""
     tokens = raw_tokens(users).where(F.col("user_id").isNotNull())
     return (
         tokens.select("user_id", F.explode("tokens").alias("token"))
         .where(keep_token(F.col("token")))
         .select(F.col("user_id").alias("src"), trim_spaces(F.col("token")).alias("dst"))
-        .distinct()
     )
 
 
+def friend_edges(users: DataFrame) -> DataFrame:
+    """Distinct directed edges ``(src, dst)`` from the users' friend lists.
+
+    Exploding runs inside the scan stage; the distinct shuffles on both columns, so a
+    friend listed by everyone spreads across tasks and is combined map-side first.
+    """
+    return edge_rows(users).distinct()
+
+
 def friend_vertices(users: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Distinct vertex ids: every non-null user id and every edge target."""
     if edges is None:

@@ -116,3 +116,9 @@ FROM e JOIN h ON h.user_id = e.dst
 WHERE e.src <> e.dst
 GROUP BY e.src
 """
+
+RUN_BATCH = f"""
+SELECT 'groups' AS job, component AS id, "count" FROM ({LARGEST_FRIEND_GROUPS}) g
+UNION ALL
+SELECT 'harbingers' AS job, user_id AS id, "count" FROM ({HARBINGER_RANKING}) h
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens import storage
-from revlens.operators import quality
+from revlens.operators import merge, quality
 from revlens.sources import raw, schemas, tables
 
 REPORT_SCHEMA = T.StructType(
@@ -194,30 +194,6 @@ def append_review_delivery(
     return spark.createDataFrame(found, DELIVERY_REPORT_SCHEMA)
 
 
-def delivery_decisions(delivery: DataFrame) -> DataFrame:
-    """Each distinct delivery row with whether it is applied, or why not.
-
-    Rows equal in the keyed columns count as one. A review id is applied when it has
-    exactly one such row and that row is usable; otherwise its rows are refused as
-    ``null_field``, ``fractional_stars`` or ``conflicting_key``.
-    """
-    from revlens.functions.reviews import any_null, is_fractional
-
-    rows = _review_rows(delivery).distinct()
-    per_id = (
-        rows.where(F.col("review_id").isNotNull())
-        .groupBy(F.col("review_id").alias("__id"))
-        .agg(F.count(F.lit(1)).alias("__rows"))
-    )
-    decided = rows.join(per_id, F.col("review_id") == F.col("__id"), "left")
-    reason = (
-        F.when(any_null(schemas.REVIEWS_REQUIRED), F.lit("null_field"))
-        .when(is_fractional(F.col("stars")), F.lit("fractional_stars"))
-        .when(F.col("__rows") > 1, F.lit("conflicting_key"))
-    )
-    return decided.select("review_id", "user_id", "business_id", "stars", reason.alias("reason"))
-
-
 def upsert_review_delivery(
     spark: SparkSession,
     input_path: str,
@@ -247,17 +223,15 @@ def upsert_reviews(
     buckets: int = schemas.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply one review delivery to ``reviews_table`` in ``database`` (see above)."""
-    decisions = delivery_decisions(delivery)
+    decisions = merge.delivery_decisions(delivery)
     if quarantine_path is None:
         quarantine_path = storage.new_run_folder(spark, "quarantine")
     decisions.where(F.col("reason").isNotNull()).write.parquet(
         f"{quarantine_path.rstrip('/')}/review_delivery"
     )
-    applied = _as_stored_reviews(decisions.where(F.col("reason").isNull()))
     stored = tables.read_table(spark, "reviews_table", database)
-    kept = stored.join(applied.select("review_id"), "review_id", "left_anti")
     tables.replace_keyed_table(
-        spark, kept.unionByName(applied), "reviews_table", schemas.REVIEWS_KEY,
+        spark, merge.merge_delivery(stored, decisions), "reviews_table", schemas.REVIEWS_KEY,
         database=database, buckets=buckets,
     )
     return tables.read_table(spark, "reviews_table", database)
