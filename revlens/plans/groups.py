@@ -222,3 +222,12 @@ def harbinger_friends(spark: SparkSession, input_path: str) -> DataFrame:
         .groupBy(F.col("src").alias("user_id"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("harbinger_friends"))
     )
+
+
+def largest_true_clique(spark: SparkSession, input_path: str) -> DataFrame:
+    """A largest set of users who are all friends of each other, one row per member."""
+    from revlens.operators.cliques import largest_clique
+
+    users = _users(spark, input_path)
+    edges = fr.friend_edges(users)
+    return largest_clique(fr.friend_vertices(users, edges), edges)
