@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from revlens import storage
 from revlens.plans import groups, harbingers, loading
+from revlens.sources import tables
 
 JOBS = ("load", "groups", "harbingers")
 
@@ -65,6 +66,12 @@ def run_jobs(
         report = loading.load_tables(spark, input_path, database=database, fmt=fmt)
         if preview:
             report.show(truncate=False)
+        refused = report.collect()
+        if refused and source == "tables" and not tables.table_exists(spark, "reviews_table", database):
+            raise RuntimeError(
+                "the load was refused and no earlier stored tables exist to rank from: "
+                + ", ".join(f"{r['table_name']}.{r['column_name']} {r['check']}={r['violations']}" for r in refused)
+            )
     if "groups" in chosen:
         state_dir = f"{checkpoint_dir.rstrip('/')}/groups" if checkpoint_dir else None
         sizes = groups.largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir)
