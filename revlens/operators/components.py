@@ -72,11 +72,11 @@ def star_round(edges: DataFrame) -> DataFrame:
     """One large-star step followed by one small-star step over oriented edges."""
     # Large-star: each edge (v, u) with v > u is re-pointed at m(u), the smallest of u and
     # its neighbours; u's own smaller neighbours give m(u) and are re-pointed by them.
+    # It maps every edge to exactly one edge, so its output is never larger than its
+    # input and needs no de-duplication of its own.
     low = _smallest_lower_neighbour(edges)
-    large = (
-        edges.join(low, F.col("dst") == F.col("__u"), "left")
-        .select("src", F.coalesce("__m", "dst").alias("dst"))
-        .distinct()
+    large = edges.join(low, F.col("dst") == F.col("__u"), "left").select(
+        "src", F.coalesce("__m", "dst").alias("dst")
     )
     # Small-star: each vertex u links itself and its smaller neighbours to the smallest
     # of them.

@@ -89,9 +89,27 @@ def run_jobs(
     return out
 
 
-def run_batch(spark: SparkSession, input_path: str) -> DataFrame:
-    """Friend groups and the harbinger ranking from the raw files, in one session."""
-    return run_jobs(spark, input_path, jobs=("groups", "harbingers"))
+def run_batch(
+    spark: SparkSession,
+    input_path: str,
+    *,
+    output_path: str | None = None,
+    checkpoint_dir: str | None = None,
+    preview: bool = True,
+) -> DataFrame:
+    """Friend groups and the harbinger ranking from the raw files, in one session.
+
+    The call goes through the same argument parsing as the command line.
+    """
+    output_path = output_path or storage.new_run_folder(spark, "batch")
+    argv = ["groups", "harbingers", "-i", input_path, "-o", output_path]
+    if checkpoint_dir:
+        argv += ["-c", checkpoint_dir]
+    args = parse_args(argv)
+    return run_jobs(
+        spark, args.input, jobs=args.jobs, output_path=args.output, checkpoint_dir=args.checkpoint,
+        source=args.source, database=args.database, fmt=args.format, preview=preview,
+    )
 
 
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
