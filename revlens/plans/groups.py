@@ -23,7 +23,7 @@ from revlens.operators import components as cc
 from revlens.operators import friends as fr
 from revlens.operators import harbingers as hb
 from revlens.sources import raw
-from revlens.sources.files import GROUPS_CSV, write_csv
+from revlens.sources.files import GROUPS_CSV, GROUPS_SCHEMA, read_result_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,63 @@ def largest_friend_groups(
     return sizes
 
 
+def written_group_sizes(
+    spark: SparkSession, input_path: str, *, output_path: str | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Write the group sizes as ``cliques.csv`` and read the written folder back."""
+    if output_path is None:
+        output_path = storage.new_run_folder(spark, "groups")
+    largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir)
+    return read_result_csv(spark, f"{output_path.rstrip('/')}/{GROUPS_CSV}", GROUPS_SCHEMA)
+
+
+def friend_group_sizes(spark: SparkSession, input_path: str, *, state_dir: str | None = None) -> DataFrame:
+    """Members per friend group ``(component, count)``, unsorted."""
+    return cc.component_sizes(friend_group_membership(spark, input_path, state_dir=state_dir))
+
+
+def sorted_group_sizes(spark: SparkSession, input_path: str, *, state_dir: str | None = None) -> DataFrame:
+    """Members per friend group, largest first, as ``component STRING, count BIGINT``."""
+    sizes = cc.sort_components(friend_group_sizes(spark, input_path, state_dir=state_dir))
+    return sizes.select(F.col("component").cast("string"), F.col("count").cast("bigint"))
+
+
+def friend_tokens(spark: SparkSession, input_path: str) -> DataFrame:
+    """One row per raw friend-list token ``(user_id, position, token)``, untrimmed.
+
+    Positions count from 0; a null list gives no row, an empty list one ``""`` token.
+    """
+    tokens = fr.raw_tokens(_users(spark, input_path)).where(F.col("user_id").isNotNull())
+    return tokens.select("user_id", F.posexplode("tokens").alias("position", "token"))
+
+
+def trimmed_friend_tokens(spark: SparkSession, input_path: str) -> DataFrame:
+    """Each raw token with its spaces trimmed as ``friend`` (tabs kept)."""
+    return friend_tokens(spark, input_path).withColumn("friend", fr.trim_spaces(F.col("token")))
+
+
+def kept_friend_tokens(spark: SparkSession, input_path: str) -> DataFrame:
+    """Raw tokens without the exact ``None`` marker, before trimming."""
+    return friend_tokens(spark, input_path).where(fr.keep_token(F.col("token")))
+
+
+def token_space_flags(spark: SparkSession, input_path: str) -> DataFrame:
+    """Each raw token and whether it holds a space anywhere."""
+    return friend_tokens(spark, input_path).withColumn("contains_space", F.col("token").contains(" "))
+
+
+def edge_endpoints(spark: SparkSession, input_path: str) -> DataFrame:
+    """One ``(src, dst)`` per surviving token, before de-duplication."""
+    return fr.edge_rows(_users(spark, input_path))
+
+
+def vertex_ids_with_repeats(spark: SparkSession, input_path: str) -> DataFrame:
+    """User ids stacked on the targets of the distinct edges, repeats kept."""
+    users = _users(spark, input_path)
+    ids = users.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id"))
+    return ids.unionByName(fr.friend_edges(users).select(F.col("dst").alias("id")))
+
+
 def largest_component_size(spark: SparkSession, input_path: str, *, state_dir: str | None = None) -> DataFrame:
     """One row: the size of the largest friend group (0 when the graph is empty)."""
     sizes = cc.component_sizes(friend_group_membership(spark, input_path, state_dir=state_dir))

@@ -122,3 +122,45 @@ SELECT 'groups' AS job, component AS id, "count" FROM ({LARGEST_FRIEND_GROUPS})
 UNION ALL
 SELECT 'harbingers' AS job, user_id AS id, "count" FROM ({HARBINGER_RANKING}) h
 """
+
+USER_ADJACENCY = """
+SELECT user_id, string_split(friends, ',') AS friends FROM users
+"""
+
+# Raw friend-list tokens with their 0-based position in the list.
+FRIEND_TOKENS = """
+SELECT user_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, unnest(t) AS token
+FROM (SELECT user_id, string_split(friends, ',') AS t
+      FROM users WHERE user_id IS NOT NULL AND friends IS NOT NULL) s
+"""
+
+TRIMMED_FRIEND_TOKENS = f"""
+SELECT user_id, position, token, trim(token, ' ') AS friend FROM ({FRIEND_TOKENS}) t
+"""
+
+KEPT_FRIEND_TOKENS = f"""
+SELECT user_id, position, token FROM ({FRIEND_TOKENS}) t WHERE token <> 'None'
+"""
+
+TOKEN_SPACE_FLAGS = f"""
+SELECT user_id, position, token, contains(token, ' ') AS contains_space FROM ({FRIEND_TOKENS}) t
+"""
+
+EDGE_ENDPOINTS = f"""
+SELECT user_id AS src, trim(token, ' ') AS dst FROM ({FRIEND_TOKENS}) t WHERE token <> 'None'
+"""
+
+VERTEX_IDS_WITH_REPEATS = f"""
+SELECT user_id AS id FROM users WHERE user_id IS NOT NULL
+UNION ALL
+SELECT dst FROM ({FRIEND_EDGES}) e
+"""
+
+# Group sizes as read back from the written CSV folder: an empty label reads back as null.
+WRITTEN_GROUP_SIZES = f"""
+SELECT nullif(component, '') AS component, "count" FROM ({LARGEST_FRIEND_GROUPS}) g
+"""
+
+WRITTEN_RANKING = f"""
+SELECT nullif(user_id, '') AS user_id, "count" FROM ({HARBINGER_RANKING}) h
+"""

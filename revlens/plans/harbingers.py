@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import storage
+from revlens.functions.reviews import is_bad
 from revlens.operators import harbingers as ops
 from revlens.sources import raw, tables
-from revlens.sources.files import HARBINGERS_CSV, write_csv
+from revlens.sources.files import HARBINGERS_CSV, RANKING_SCHEMA, read_result_csv, write_csv
 
 SOURCES = ("files", "tables")
 
@@ -82,6 +83,30 @@ def harbingers_of_closure(
     return ranking
 
 
+def written_ranking(spark: SparkSession, input_path: str, *, output_path: str | None = None) -> DataFrame:
+    """Write the ranking as ``harbingers.csv`` and read the written folder back."""
+    if output_path is None:
+        output_path = storage.new_run_folder(spark, "harbingers")
+    harbingers_of_closure(spark, input_path, output_path=output_path, preview=False)
+    return read_result_csv(spark, f"{output_path.rstrip('/')}/{HARBINGERS_CSV}", RANKING_SCHEMA)
+
+
+def project_reviews(spark: SparkSession, input_path: str) -> DataFrame:
+    """The raw review columns a stored review table keeps."""
+    return raw.read_reviews(spark, input_path).select("stars", "business_id", "user_id", "review_id")
+
+
+def project_businesses(spark: SparkSession, input_path: str) -> DataFrame:
+    """The raw business columns a stored business table keeps."""
+    return raw.read_businesses(spark, input_path).select("is_open", "business_id", "name")
+
+
+def closures_per_user(spark: SparkSession, input_path: str) -> DataFrame:
+    """Matched closed listings per user, unsorted."""
+    businesses, reviews = load_inputs(spark, input_path)
+    return ops.closures_per_user(ops.closed_business_reviewers(businesses, reviews))
+
+
 def top_harbingers(spark: SparkSession, input_path: str, *, k: int = 20) -> DataFrame:
     """The first ``k`` rows of the ranking (20 by default)."""
     return ops.top_harbingers(harbinger_ranking(spark, input_path), k)
@@ -127,7 +152,7 @@ def approx_harbinger_users(spark: SparkSession, input_path: str, *, rsd: float =
     """
     businesses, reviews = load_inputs(spark, input_path)
     closed_ids = ops.closed_businesses(businesses).select("business_id")
-    bad = reviews.where(F.col("stars") < 3).join(closed_ids, "business_id", "left_semi")
+    bad = reviews.where(is_bad(F.col("stars"))).join(closed_ids, "business_id", "left_semi")
     return bad.agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
     )
@@ -140,7 +165,7 @@ def approx_bad_reviewers_per_business(
     businesses, reviews = load_inputs(spark, input_path)
     closed_ids = ops.closed_businesses(businesses).select("business_id").distinct()
     sketches = (
-        reviews.where(F.col("stars") < 3)
+        reviews.where(is_bad(F.col("stars")))
         .join(closed_ids, "business_id", "left_semi")
         .groupBy("business_id")
         .agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))

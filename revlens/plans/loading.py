@@ -126,6 +126,18 @@ def load_tables_setting_aside(
     return database
 
 
+def stored_reviews(spark: SparkSession, input_path: str, *, database: str | None = None) -> DataFrame:
+    """The keyed review table loaded from the raw files, read back from the catalog."""
+    database = load_tables_setting_aside(spark, input_path, database=database)
+    return tables.read_table(spark, "reviews_table", database)
+
+
+def stored_businesses(spark: SparkSession, input_path: str, *, database: str | None = None) -> DataFrame:
+    """The keyed business table loaded from the raw files, read back from the catalog."""
+    database = load_tables_setting_aside(spark, input_path, database=database)
+    return tables.read_table(spark, "businesses_table", database)
+
+
 def harbingers_from_tables(
     spark: SparkSession,
     input_path: str,

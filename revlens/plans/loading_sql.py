@@ -168,3 +168,11 @@ SELECT * FROM stored WHERE review_id NOT IN (SELECT review_id FROM applied)
 UNION ALL
 SELECT * FROM applied
 """
+
+PROJECT_REVIEWS = """
+SELECT stars, business_id, user_id, review_id FROM reviews
+"""
+
+PROJECT_BUSINESSES = """
+SELECT is_open, business_id, name FROM businesses
+"""
