@@ -214,6 +214,16 @@ def test_largest_clique_matches_brute_force(spark, seed):
         (groups.largest_group_members, groups_sql.LARGEST_GROUP_MEMBERS, False),
         (groups.harbingers_by_friend_group, groups_sql.HARBINGERS_BY_FRIEND_GROUP, False),
         (groups.harbinger_friends, groups_sql.HARBINGER_FRIENDS, False),
+        (groups.user_adjacency, groups_sql.USER_ADJACENCY, False),
+        (groups.friend_tokens, groups_sql.FRIEND_TOKENS, False),
+        (groups.trimmed_friend_tokens, groups_sql.TRIMMED_FRIEND_TOKENS, False),
+        (groups.kept_friend_tokens, groups_sql.KEPT_FRIEND_TOKENS, False),
+        (groups.token_space_flags, groups_sql.TOKEN_SPACE_FLAGS, False),
+        (groups.edge_endpoints, groups_sql.EDGE_ENDPOINTS, False),
+        (groups.vertex_ids_with_repeats, groups_sql.VERTEX_IDS_WITH_REPEATS, False),
+        (groups.friend_group_sizes, groups_sql.LARGEST_FRIEND_GROUPS, False),
+        (groups.sorted_group_sizes, groups_sql.LARGEST_FRIEND_GROUPS, True),
+        (groups.written_group_sizes, groups_sql.WRITTEN_GROUP_SIZES, False),
     ],
 )
 def test_matches_reference_sql(spark, data, job, sql, ordered):

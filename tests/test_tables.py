@@ -8,7 +8,7 @@ from conftest import data_dir, duck, rows
 
 from revlens.operators import quality
 from revlens.plans import harbingers, loading, loading_sql
-from revlens.sources import tables
+from revlens.sources import raw, tables
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date")
 
@@ -169,6 +169,13 @@ def test_quarantine_job_writes_two_outputs(spark, tmp_path):
         (loading.harbingers_from_tables, loading_sql.HARBINGERS_FROM_TABLES, True),
         (loading.append_review_delivery, loading_sql.APPEND_REVIEW_DELIVERY, False),
         (loading.upsert_review_delivery, loading_sql.UPSERT_REVIEW_DELIVERY, False),
+        (loading.stored_reviews, loading_sql.STORED_REVIEWS, False),
+        (loading.stored_businesses, loading_sql.STORED_BUSINESSES, False),
+        (harbingers.project_reviews, loading_sql.PROJECT_REVIEWS, False),
+        (harbingers.project_businesses, loading_sql.PROJECT_BUSINESSES, False),
+        (raw.scan_reviews, loading_sql.SCAN_REVIEWS, False),
+        (raw.scan_users, loading_sql.SCAN_USERS, False),
+        (raw.scan_businesses, loading_sql.SCAN_BUSINESSES, False),
     ],
 )
 def test_matches_reference_sql(spark, data, job, sql, ordered):
