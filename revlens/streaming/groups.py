@@ -5,8 +5,9 @@ user to itself so that users without friends still become vertices, and de-dupli
 them in streaming state (a repeated user row adds nothing). Each micro-batch then merges
 its new edges into the group labels: the previous labels, taken as star edges from every
 member to its label, together with the new edges go through the connected-components
-job, which converges in a few rounds because the old groups are already stars. Groups
-therefore only ever merge.
+job, which converges in a few rounds because the old groups are already stars. Only the
+groups a batch touches are recomputed; the others keep their labels. Groups therefore
+only ever merge.
 
 Every micro-batch writes a complete, committed label version named after its batch id.
 A batch reads the newest committed version of an earlier batch, so a batch replayed
@@ -34,6 +35,25 @@ def _labels_before(spark: SparkSession, labels_root: str, batch_id: int) -> Data
     return spark.read.parquet(earlier[-1]) if earlier else None
 
 
+def merge_new_edges(labels: DataFrame, new_edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> DataFrame:
+    """Group labels after adding ``new_edges`` to the graph that ``labels`` describes.
+
+    Only the groups the new edges touch are recomputed: their members, as star edges to
+    their labels, plus the new edges go through connected components; every other group
+    keeps its label. New vertices enter as they appear in the new edges.
+    """
+    ends = new_edges.select(F.col("src").alias("id")).unionByName(new_edges.select(F.col("dst").alias("id")))
+    touched = labels.join(ends.distinct(), "id", "left_semi").select("component").distinct()
+    affected = labels.join(touched, "component", "left_semi")
+    kept = labels.join(touched, "component", "left_anti")
+    edges = new_edges.select("src", "dst").unionByName(
+        affected.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    )
+    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    merged = cc.connected_components(vertices, edges, state_dir, max_rounds=max_rounds)
+    return kept.select("id", "component").unionByName(merged)
+
+
 def start_friend_group_stream(
     spark: SparkSession,
     users_folder: str,
@@ -62,12 +82,11 @@ def start_friend_group_stream(
         # re-running the streaming plan.
         landed = f"{state_dir}/edges/{tag}"
         batch.select("src", "dst").write.parquet(landed)
-        edges = session.read.parquet(landed)
+        new = session.read.parquet(landed)
         previous = _labels_before(session, labels_root, batch_id)
-        if previous is not None:
-            edges = edges.unionByName(previous.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-        vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-        labels = cc.connected_components(vertices, edges, f"{state_dir}/rounds/{tag}", max_rounds=max_rounds)
+        if previous is None:
+            previous = session.createDataFrame([], _LABELS_SCHEMA)
+        labels = merge_new_edges(previous, new, f"{state_dir}/rounds/{tag}", max_rounds=max_rounds)
         labels.write.parquet(target)
 
     writer = new_edges.writeStream.outputMode("append").foreachBatch(merge_batch)

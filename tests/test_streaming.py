@@ -102,3 +102,22 @@ def test_streaming_harbingers_any_split(spark, tmp_path, pieces):
     _arrive(raw.read_reviews(spark, folder), landing, pieces, 11)
     got = rows(harbinger_stream.streaming_harbingers(spark, landing, raw.read_businesses(spark, folder)))
     assert got == duck(folder).execute(harbingers_sql.HARBINGER_RANKING).fetchall()
+
+
+def test_merge_touches_only_affected_groups(spark, tmp_path):
+    import random
+
+    from revlens.operators import components as cc
+
+    rnd = random.Random(3)
+    ids = [f"v{i:03d}" for i in range(60)]
+    first = [(rnd.choice(ids), rnd.choice(ids)) for _ in range(40)] + [(v, v) for v in ids]
+    second = [(rnd.choice(ids), f"w{i}") for i in range(5)] + [(rnd.choice(ids), rnd.choice(ids)) for _ in range(5)]
+    schema = "src string, dst string"
+    e1, e2 = spark.createDataFrame(first, schema), spark.createDataFrame(second, schema)
+    v1 = e1.select("src").withColumnRenamed("src", "id")
+    labels = cc.connected_components(v1, e1, str(tmp_path / "a"))
+    merged = dict(rows(group_stream.merge_new_edges(labels, e2, str(tmp_path / "b"))))
+    everything = spark.createDataFrame(first + second, schema)
+    vertices = everything.selectExpr("src AS id").unionByName(everything.selectExpr("dst AS id"))
+    assert merged == dict(rows(cc.connected_components(vertices, everything, str(tmp_path / "c"))))
