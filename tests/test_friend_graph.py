@@ -233,3 +233,17 @@ def test_matches_reference_sql(spark, data, job, sql, ordered):
     if not ordered:
         got, want = sorted(got, key=str), sorted(want, key=str)
     assert got == want
+
+
+def test_hops_resume_after_stop(spark, tmp_path):
+    chain = {f"p{i:02d}": f"p{i + 1:02d}" for i in range(12)}
+    users = _users(spark, {**chain, "q": "None"})
+    graph = groups.build_graph(users, str(tmp_path / "g"))
+    membership = groups.membership_of(graph)
+    state = str(tmp_path / "h")
+    with pytest.raises(RuntimeError):
+        cc.hops_from_labels(membership, graph.edges, state, max_levels=3)
+    resumed = sorted(rows(cc.hops_from_labels(membership, graph.edges, state)))
+    fresh = sorted(rows(cc.hops_from_labels(membership, graph.edges, str(tmp_path / "h2"))))
+    assert resumed == fresh
+    assert dict((i, h) for i, _, h in fresh)["p12"] == 12
