@@ -174,3 +174,37 @@ def approx_bad_reviewers_per_business(
         "business_id",
         F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("bad_reviewers_estimate"),
     )
+
+
+def closures_by_city(spark: SparkSession, input_path: str) -> DataFrame:
+    """Where closures and their warning reviews concentrate, per city.
+
+    Cities are compared case-insensitively with surrounding spaces removed (the raw
+    names vary in case). Per city: distinct businesses listed, distinct businesses with
+    a closed listing, distinct users who rated one of those below three stars, and the
+    share of listed businesses that are closed. All counts are grouped aggregations;
+    the only join is bad pairs to closed (business, city) pairs.
+    """
+    businesses = raw.read_businesses(spark, input_path).select(
+        "business_id", "is_open", F.lower(F.trim(F.col("city"))).alias("city")
+    ).where(F.col("business_id").isNotNull())
+    per_city = businesses.groupBy("city").agg(
+        F.count_distinct("business_id").alias("businesses"),
+        F.count_distinct(F.when(F.col("is_open") == 0, F.col("business_id"))).alias("closed_businesses"),
+    )
+    closed = businesses.where(F.col("is_open") == 0).select("business_id", "city").distinct()
+    warned = (
+        ops.bad_reviews(raw.read_reviews(spark, input_path))
+        .where(F.col("user_id").isNotNull())
+        .join(closed, "business_id")
+        .groupBy(F.col("city").alias("__city"))
+        .agg(F.count_distinct("user_id").alias("harbingers"))
+    )
+    # A business without a city forms its own (null) city, so the match is null-safe.
+    return per_city.join(warned, F.col("city").eqNullSafe(F.col("__city")), "left").select(
+        "city",
+        F.col("businesses").cast("bigint").alias("businesses"),
+        F.col("closed_businesses").cast("bigint").alias("closed_businesses"),
+        F.coalesce("harbingers", F.lit(0)).cast("bigint").alias("harbingers"),
+        (F.col("closed_businesses") / F.col("businesses")).alias("closed_share"),
+    )

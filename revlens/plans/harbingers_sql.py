@@ -36,3 +36,18 @@ FROM (SELECT DISTINCT business_id FROM businesses WHERE is_open = 0) c
 LEFT JOIN ({BAD_REVIEW_PAIRS}) r ON r.business_id = c.business_id
 GROUP BY c.business_id
 """
+
+CLOSURES_BY_CITY = f"""
+WITH b AS (SELECT business_id, is_open, lower(trim(city, ' ')) AS city FROM businesses
+           WHERE business_id IS NOT NULL),
+per_city AS (SELECT city, count(DISTINCT business_id) AS businesses,
+                    count(DISTINCT CASE WHEN is_open = 0 THEN business_id END) AS closed_businesses
+             FROM b GROUP BY city),
+closed AS (SELECT DISTINCT business_id, city FROM b WHERE is_open = 0),
+warned AS (SELECT c.city, count(DISTINCT r.user_id) AS harbingers
+           FROM ({BAD_REVIEW_PAIRS}) r JOIN closed c ON c.business_id = r.business_id
+           WHERE r.user_id IS NOT NULL GROUP BY c.city)
+SELECT p.city, p.businesses, p.closed_businesses, coalesce(w.harbingers, 0) AS harbingers,
+       p.closed_businesses / p.businesses AS closed_share
+FROM per_city p LEFT JOIN warned w ON w.city IS NOT DISTINCT FROM p.city
+"""

@@ -126,6 +126,7 @@ def test_scan_pushes_filters_and_prunes_columns(spark):
         (harbingers.closed_business_reviewers, harbingers_sql.CLOSED_BUSINESS_REVIEWERS, False),
         (harbingers.closure_bad_reviewer_counts, harbingers_sql.CLOSED_BUSINESS_BAD_REVIEWER_COUNTS, False),
         (harbingers.closures_per_user, harbingers_sql.HARBINGER_RANKING, False),
+        (harbingers.closures_by_city, harbingers_sql.CLOSURES_BY_CITY, False),
     ],
 )
 def test_matches_reference_sql(spark, data, job, sql, ordered):
