@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revlens import storage
@@ -232,9 +232,13 @@ def hops_from_labels(
         levels = [_Step(0, first, token)]
     by_number = {s.number: s for s in levels}
     current = levels[-1]
+    # Row count of the current frontier: observed while its level was written, or read
+    # from the Parquet footers for a level written before a restart.
+    size = None
     while True:
         frontier = spark.read.parquet(current.folder)
-        size = frontier.count()
+        if size is None:
+            size = frontier.count()
         if size == 0:
             break
         if current.number >= max_levels:
@@ -252,9 +256,11 @@ def hops_from_labels(
             seen = seen.unionByName(spark.read.parquet(before.folder).select("id"))
         nxt_number = current.number + 1
         nxt = _Step(nxt_number, _step_folder(state_dir, _LEVEL_PREFIX, nxt_number, token), token)
+        written = Observation(f"level-{token}-{nxt_number}")
         reached.join(seen, "id", "left_anti").select(
             "id", "component", F.lit(nxt_number).cast("bigint").alias("hops")
-        ).write.parquet(nxt.folder)
+        ).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(nxt.folder)
+        size = written.get["rows"]
         by_number[nxt_number] = nxt
         current = nxt
     folders = [by_number[n].folder for n in sorted(by_number)]
