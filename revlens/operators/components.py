@@ -107,29 +107,48 @@ def is_star_forest(edges: DataFrame) -> bool:
     return offending.limit(1).count() == 0
 
 
-def edge_fingerprint(edges: DataFrame) -> tuple[int, str]:
-    """Order-independent fingerprint of an edge list: row count and a hash sum."""
-    row = edges.agg(
+def _fingerprint_columns(*cols: str):
+    return (
         F.count(F.lit(1)).alias("n"),
         F.coalesce(
-            F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")
+            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")
         ).cast("string").alias("h"),
-    ).first()
+    )
+
+
+def edge_fingerprint(edges: DataFrame) -> tuple[int, str]:
+    """Order-independent fingerprint of an edge list: row count and a hash sum."""
+    row = edges.agg(*_fingerprint_columns("src", "dst")).first()
     return int(row["n"]), str(row["h"])
 
 
-def _check_or_store_fingerprint(spark, state_dir: str, fingerprint: tuple[int, str], resuming: bool) -> None:
-    folder = f"{state_dir}/fingerprint"
-    wanted = {"n": fingerprint[0], "h": fingerprint[1]}
-    if resuming and storage.is_committed(spark, folder):
+def check_fingerprint(spark, folder: str, fingerprint: tuple[int, str]) -> None:
+    """Raise unless ``folder`` holds the same fingerprint; store it when it holds none."""
+    if storage.is_committed(spark, folder):
         stored = spark.read.json(folder).first()
-        if stored is None or int(stored["n"]) != wanted["n"] or str(stored["h"]) != wanted["h"]:
-            raise ValueError(
-                f"{state_dir} holds the state of another graph; pass a fresh state folder"
-            )
+        if stored is None or (int(stored["n"]), str(stored["h"])) != (int(fingerprint[0]), str(fingerprint[1])):
+            raise ValueError(f"{folder} belongs to another input; pass a fresh state folder")
         return
-    if not storage.is_committed(spark, folder):
-        spark.createDataFrame([(wanted["n"], wanted["h"])], "n long, h string").coalesce(1).write.json(folder)
+    spark.createDataFrame([(int(fingerprint[0]), str(fingerprint[1]))], "n long, h string").coalesce(
+        1
+    ).write.json(folder)
+
+
+def observed_fingerprint(df: DataFrame, name: str, *cols: str) -> tuple[DataFrame, Observation]:
+    """``df`` with its fingerprint collected by whatever action runs it next."""
+    observation = Observation(name)
+    return df.observe(observation, *_fingerprint_columns(*cols)), observation
+
+
+def fingerprint_of(observation: Observation, df: DataFrame, *cols: str) -> tuple[int, str]:
+    """The observed fingerprint, or one computed by its own pass when the action could
+    not report it (Spark folds small in-memory inputs into the plan)."""
+    try:
+        got = observation.get
+        return int(got["n"]), str(got["h"])
+    except Exception:
+        row = df.agg(*_fingerprint_columns(*cols)).first()
+        return int(row["n"]), str(row["h"])
 
 
 def connected_components(
@@ -143,11 +162,16 @@ def connected_components(
     spark = vertices.sparkSession
     token = uuid.uuid4().hex[:8]
     state_dir = state_dir.rstrip("/")
+    marker = f"{state_dir}/fingerprint"
     done = _committed_steps(spark, state_dir, _ROUND_PREFIX)
-    _check_or_store_fingerprint(spark, state_dir, edge_fingerprint(edges), resuming=bool(done))
-    if not done:
+    if done:
+        check_fingerprint(spark, marker, edge_fingerprint(edges))
+    else:
+        # A fresh start takes the input's fingerprint from the pass that writes round 0.
         first = _step_folder(state_dir, _ROUND_PREFIX, 0, token)
-        orient_edges(edges).write.parquet(first)
+        observed, fingerprint = observed_fingerprint(edges, f"edges-{token}", "src", "dst")
+        orient_edges(observed).write.parquet(first)
+        check_fingerprint(spark, marker, fingerprint_of(fingerprint, edges, "src", "dst"))
         done = [_Step(0, first, token)]
     current = done[-1]
     while True:
@@ -260,7 +284,10 @@ def hops_from_labels(
         reached.join(seen, "id", "left_anti").select(
             "id", "component", F.lit(nxt_number).cast("bigint").alias("hops")
         ).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(nxt.folder)
-        size = written.get["rows"]
+        try:
+            size = int(written.get["rows"])
+        except Exception:
+            size = None
         by_number[nxt_number] = nxt
         current = nxt
     folders = [by_number[n].folder for n in sorted(by_number)]

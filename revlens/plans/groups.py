@@ -13,6 +13,7 @@ another input's state.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,36 +34,27 @@ class FriendGraph:
     state_dir: str
 
 
-def _users_fingerprint(users: DataFrame) -> tuple[int, str]:
-    row = users.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(
-            F.sum(F.xxhash64("user_id", F.to_json(F.struct("friends"))).cast("decimal(38,0)")),
-            F.lit(0).cast("decimal(38,0)"),
-        ).cast("string").alias("h"),
-    ).first()
-    return int(row["n"]), str(row["h"])
-
-
 def build_graph(users: DataFrame, state_dir: str | None = None) -> FriendGraph:
     """Parse friend lists into edges and vertices and persist both under ``state_dir``.
 
-    ``users`` needs ``user_id`` and ``friends`` (text or array of raw tokens).
+    ``users`` needs ``user_id`` and ``friends`` (text or array of raw tokens). The users'
+    fingerprint is taken while the edges are written and checked on every restart.
     """
     spark = users.sparkSession
     state_dir = (state_dir or storage.new_run_folder(spark, "friend-graph")).rstrip("/")
     users = users.select("user_id", "friends")
+    hashed = users.withColumn("__friends_json", F.to_json(F.struct("friends")))
     marker = f"{state_dir}/input"
-    n, h = _users_fingerprint(users)
-    if storage.is_committed(spark, marker):
-        stored = spark.read.json(marker).first()
-        if stored is None or int(stored["n"]) != n or str(stored["h"]) != h:
-            raise ValueError(f"{state_dir} holds the state of other users; pass a fresh state folder")
-    else:
-        spark.createDataFrame([(n, h)], "n long, h string").coalesce(1).write.json(marker)
     edges_dir, vertices_dir = f"{state_dir}/edges", f"{state_dir}/vertices"
-    if not storage.is_committed(spark, edges_dir):
-        fr.friend_edges(users).write.parquet(edges_dir)
+    if storage.is_committed(spark, edges_dir):
+        row = hashed.agg(*cc._fingerprint_columns("user_id", "__friends_json")).first()
+        cc.check_fingerprint(spark, marker, (row["n"], row["h"]))
+    else:
+        observed, fingerprint = cc.observed_fingerprint(
+            hashed, f"users-{uuid.uuid4().hex[:8]}", "user_id", "__friends_json"
+        )
+        fr.friend_edges(observed.drop("__friends_json")).write.parquet(edges_dir)
+        cc.check_fingerprint(spark, marker, cc.fingerprint_of(fingerprint, hashed, "user_id", "__friends_json"))
     edges = spark.read.parquet(edges_dir)
     if not storage.is_committed(spark, vertices_dir):
         fr.friend_vertices(users, edges).write.parquet(vertices_dir)
