@@ -129,9 +129,8 @@ def check_fingerprint(spark, folder: str, fingerprint: tuple[int, str]) -> None:
         if stored is None or (int(stored["n"]), str(stored["h"])) != (int(fingerprint[0]), str(fingerprint[1])):
             raise ValueError(f"{folder} belongs to another input; pass a fresh state folder")
         return
-    spark.createDataFrame([(int(fingerprint[0]), str(fingerprint[1]))], "n long, h string").coalesce(
-        1
-    ).write.json(folder)
+    stored = spark.createDataFrame([(int(fingerprint[0]), str(fingerprint[1]))], "n long, h string")
+    stored.coalesce(1).write.json(folder)
 
 
 def observed_fingerprint(df: DataFrame, name: str, *cols: str) -> tuple[DataFrame, Observation]:
