@@ -151,3 +151,18 @@ def test_approximate_counts_within_five_percent(spark, data):
     ).fetchall()[0][0]
     (guess,) = rows(harbingers.approx_harbinger_users(spark, folder))[0]
     assert abs(guess - users) <= 0.05 * users
+
+
+def test_closures_by_city_normalises_names(spark, tmp_path):
+    folder = str(tmp_path / "cities")
+    spark.createDataFrame(
+        [("b1", 0, " Ardenvale"), ("b1", 0, "ardenvale"), ("b2", 1, "ARDENVALE "), ("b3", 0, None), ("b4", 1, "Oak")],
+        "business_id string, is_open long, city string",
+    ).write.parquet(f"{folder}/businesses.parquet")
+    spark.createDataFrame(
+        [("r1", "u1", "b1", 1.0), ("r2", "u2", "b1", 2.0), ("r3", "u1", "b1", 1.0), ("r4", "u3", "b3", 2.5),
+         ("r5", None, "b3", 1.0), ("r6", "u4", "b4", 1.0)],
+        "review_id string, user_id string, business_id string, stars double",
+    ).write.parquet(f"{folder}/reviews.parquet")
+    got = sorted(rows(harbingers.closures_by_city(spark, folder)), key=str)
+    assert got == sorted([("ardenvale", 2, 1, 2, 0.5), (None, 1, 1, 1, 1.0), ("oak", 1, 0, 0, 0.0)], key=str)
