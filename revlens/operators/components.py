@@ -225,7 +225,7 @@ def hops_from_labels(
     edges: DataFrame,
     state_dir: str,
     *,
-    broadcast_frontier_rows: int = 2_000_000,
+    broadcast_frontier_rows: int = 500_000,
     max_levels: int = 1_000_000,
 ) -> DataFrame:
     """For every vertex: its component label and the fewest hops from that label to it.
@@ -237,7 +237,8 @@ def hops_from_labels(
     Parquet folder, and a restart resumes after the last committed level.
 
     The frontier is broadcast to the adjacency scan only while its measured row count is
-    at most ``broadcast_frontier_rows``; larger frontiers use a shuffled join.
+    at most ``broadcast_frontier_rows`` (two short ids per row, so the default bounds it
+    near 50 MB); larger frontiers use a shuffled join.
     """
     spark = membership.sparkSession
     token = uuid.uuid4().hex[:8]

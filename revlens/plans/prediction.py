@@ -10,7 +10,10 @@ Features per business, all built with grouped aggregations over the raw reviews:
 * ``harbinger_share`` - among its bad reviewers, the share who also rated *another*
   closed business badly, and ``harbinger_depth`` - their mean number of such other
   closures. Each reviewer's count leaves the scored business itself out, so a business's
-  own closure never leaks into its features.
+  own closure never leaks into its features;
+* ``harsh_share`` - among its bad reviewers with a profile, the share whose average
+  rating is below three stars (habitually harsh reviewers say less about a business),
+  and ``reviewer_fans`` - their mean log(1 + fans).
 
 A business counts as closed when any of its listings says so; businesses whose status is
 unknown are scored but not trained on. A logistic regression (Spark ML) is trained on a
@@ -24,20 +27,22 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.reviews import is_bad
 from revlens.sources import raw
 
-FEATURES = ("log_reviews", "bad_share", "avg_stars", "log_bad_reviewers", "harbinger_share", "harbinger_depth")
+FEATURES = (
+    "log_reviews", "bad_share", "avg_stars", "log_bad_reviewers", "harbinger_share", "harbinger_depth",
+    "harsh_share", "reviewer_fans",
+)
 
 # One in this many labelled businesses (by id hash) is held out from training.
 HOLDOUT_EVERY = 5
 
 
-def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+def business_features(businesses: DataFrame, reviews: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """One row per business id: closure label (1, 0 or null) and the model features."""
     listings = businesses.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.max(F.when(F.col("is_open") == 0, 1).when(F.col("is_open").isNotNull(), 0)).alias("closed"),
@@ -57,14 +62,23 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
         .withColumn("closed_listings", F.coalesce("closed_listings", F.lit(0)))
     )
     per_user = pairs.groupBy("user_id").agg(F.sum("closed_listings").alias("user_closures"))
+    if users is None:
+        users = reviews.sparkSession.createDataFrame([], "user_id string, average_stars double, fans long")
+    # Repeated user rows are exact copies, so one row per id keeps every profile value.
+    profiles = users.select("user_id", "average_stars", "fans").where(F.col("user_id").isNotNull()).dropDuplicates(
+        ["user_id"]
+    )
     reviewer_signal = (
         pairs.join(per_user, "user_id")
+        .join(profiles, "user_id", "left")
         .withColumn("elsewhere", F.col("user_closures") - F.col("closed_listings"))
         .groupBy("business_id")
         .agg(
             F.count(F.lit(1)).alias("bad_reviewers"),
             F.avg((F.col("elsewhere") > 0).cast("double")).alias("harbinger_share"),
             F.avg("elsewhere").alias("harbinger_depth"),
+            F.avg((F.col("average_stars") < 3).cast("double")).alias("harsh_share"),
+            F.avg(F.log1p(F.greatest(F.col("fans"), F.lit(0)))).alias("reviewer_fans"),
         )
     )
     return (
@@ -79,6 +93,8 @@ def business_features(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
             F.log1p(F.coalesce("bad_reviewers", F.lit(0))).alias("log_bad_reviewers"),
             F.coalesce("harbinger_share", F.lit(0.0)).alias("harbinger_share"),
             F.coalesce("harbinger_depth", F.lit(0.0)).cast("double").alias("harbinger_depth"),
+            F.coalesce("harsh_share", F.lit(0.0)).alias("harsh_share"),
+            F.coalesce("reviewer_fans", F.lit(0.0)).alias("reviewer_fans"),
         )
     )
 
@@ -92,18 +108,25 @@ def score_closures(features: DataFrame) -> DataFrame:
     """Train on the labelled training split and score every business.
 
     Columns: business_id, closed (label or null), closure_probability, predicted_closed
-    (probability at least the training base rate of closures), split.
+    (probability at least the training base rate of closures), split. Scoring is a
+    plain column expression of the fitted coefficients (a logistic of a weighted sum),
+    so it runs in generated code and ships no model object to the tasks.
     """
     data = _split(features)
     train = data.where((F.col("split") == "train") & F.col("closed").isNotNull())
     base_rate = train.agg(F.avg("closed")).first()[0] or 0.0
-    model = Pipeline(
+    fitted = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(labelCol="closed", featuresCol="features", maxIter=50, regParam=0.01),
         ]
     ).fit(train)
-    scored = model.transform(data).withColumn("closure_probability", vector_to_array("probability")[1])
+    model = fitted.stages[-1]
+    weighted = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray()):
+        weighted = weighted + F.lit(float(weight)) * F.col(name)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-weighted))
+    scored = data.withColumn("closure_probability", probability)
     return scored.select(
         "business_id",
         "closed",
@@ -123,5 +146,7 @@ def holdout_auc(scored: DataFrame) -> float:
 
 def closure_prediction(spark: SparkSession, input_path: str) -> DataFrame:
     """Closure probability for every listed business, from its reviews and reviewers."""
-    features = business_features(raw.read_businesses(spark, input_path), raw.read_reviews(spark, input_path))
+    features = business_features(
+        raw.read_businesses(spark, input_path), raw.read_reviews(spark, input_path), raw.read_users(spark, input_path)
+    )
     return score_closures(features)

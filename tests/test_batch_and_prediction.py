@@ -63,13 +63,16 @@ def _features_by_pandas(folder):
 
 def test_prediction_features_and_scores(spark):
     folder = data_dir("sf0.01")
-    features = prediction.business_features(raw.read_businesses(spark, folder), raw.read_reviews(spark, folder))
+    features = prediction.business_features(
+        raw.read_businesses(spark, folder), raw.read_reviews(spark, folder), raw.read_users(spark, folder)
+    )
     got = {r["business_id"]: r for r in features.collect()}
     share, depth = _features_by_pandas(folder)
     for business, value in share.items():
         if business in got:
             assert math.isclose(got[business]["harbinger_share"], value, abs_tol=1e-9)
             assert math.isclose(got[business]["harbinger_depth"], depth[business], abs_tol=1e-9)
+    assert features.where("harsh_share < 0 OR harsh_share > 1 OR reviewer_fans < 0").count() == 0
     scored = prediction.score_closures(features).cache()
     listed = spark.read.parquet(f"{folder}/businesses.parquet").where("business_id IS NOT NULL")
     assert scored.count() == listed.select("business_id").distinct().count()
