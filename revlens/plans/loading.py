@@ -234,13 +234,17 @@ def upsert_reviews(
     quarantine_path: str | None = None,
     buckets: int = schemas.DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Apply one review delivery to ``reviews_table`` in ``database`` (see above)."""
-    decisions = merge.delivery_decisions(delivery)
+    """Apply one review delivery to ``reviews_table`` in ``database`` (see above).
+
+    The per-row decisions are written once; the quarantine and the merge both read them,
+    so the delivery is scanned and de-duplicated a single time.
+    """
     if quarantine_path is None:
         quarantine_path = storage.new_run_folder(spark, "quarantine")
-    decisions.where(F.col("reason").isNotNull()).write.parquet(
-        f"{quarantine_path.rstrip('/')}/review_delivery"
-    )
+    out = quarantine_path.rstrip("/")
+    merge.delivery_decisions(delivery).write.parquet(f"{out}/review_delivery_decisions")
+    decisions = spark.read.parquet(f"{out}/review_delivery_decisions")
+    decisions.where(F.col("reason").isNotNull()).write.parquet(f"{out}/review_delivery")
     stored = tables.read_table(spark, "reviews_table", database)
     tables.replace_keyed_table(
         spark, merge.merge_delivery(stored, decisions), "reviews_table", schemas.REVIEWS_KEY,

@@ -137,12 +137,16 @@ def refresh_upserted_table(
 ) -> DataFrame:
     """Apply the whole landed delivery to the base table version; returns the new table.
 
-    Delivery rows not applied are written, with their reason, to a fresh quarantine
-    folder under ``state_dir``.
+    Delivery rows not applied are written, with their reason, to a fresh ``quarantine``
+    folder under ``state_dir/refresh``.
     """
     base = spark.read.parquet(_base_version(spark, state_dir, database))
-    decisions = merge.delivery_decisions(_landed(spark, _landing(state_dir, "delivery"), _KEYED_SCHEMA))
-    decisions.where(F.col("reason").isNotNull()).write.parquet(common.batch_folder(_landing(state_dir, "quarantine"), 0))
+    refresh = common.batch_folder(_landing(state_dir, "refresh"), 0)
+    merge.delivery_decisions(_landed(spark, _landing(state_dir, "delivery"), _KEYED_SCHEMA)).write.parquet(
+        f"{refresh}/decisions"
+    )
+    decisions = spark.read.parquet(f"{refresh}/decisions")
+    decisions.where(F.col("reason").isNotNull()).write.parquet(f"{refresh}/quarantine")
     tables.replace_keyed_table(
         spark, merge.merge_delivery(base, decisions), "reviews_table", schemas.REVIEWS_KEY,
         database=database, buckets=buckets,
