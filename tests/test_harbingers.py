@@ -72,6 +72,7 @@ def _write_json(folder, name, records):
 
 
 def test_json_source_with_nested_fields_and_bad_line(spark, tmp_path):
+    # Made-up deliveries; the last review line is deliberately broken JSON.
     folder = str(tmp_path / "json-input")
     _write_json(folder, "businesses", [
         {"business_id": "b1", "name": "One", "is_open": 0, "categories": ["Food"],
