@@ -5,8 +5,12 @@ Connected components use the alternating large-star / small-star method (Kiveris
 logarithmic in the graph size rather than one round per hop of the longest chain. Each
 round is a handful of DataFrame aggregations and equi-joins; nothing is collected.
 
-Ids are compared directly as strings, so every component ends up labelled by its smallest
-member id in binary order, with no id mapping and no hash collisions.
+Before the rounds, every id is numbered once in its binary string order (a global sort,
+then ``monotonically_increasing_id``, which increases across the range-sorted partitions).
+The rounds then shuffle 8-byte numbers instead of 22-character strings, and because the
+numbering keeps the order, the smallest number in a component is its smallest id: every
+component ends up labelled by its smallest member id, with no hash collisions. The
+numbering is written to the state folder, so a recomputed task cannot change it.
 
 Durability: every round's edge set is written as Parquet into its own folder under
 ``state_dir``; a folder counts only once Spark's commit marker is in it. A job stopped
@@ -150,6 +154,22 @@ def fingerprint_of(observation: Observation, df: DataFrame, *cols: str) -> tuple
         return int(row["n"]), str(row["h"])
 
 
+def number_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, vid, is_vertex)`` for every vertex and edge end, ``vid`` increasing with ``id``.
+
+    One range-partitioned sort; nothing is collected.
+    """
+    ends = (
+        vertices.select("id", F.lit(True).alias("v"))
+        .unionByName(edges.select(F.col("src").alias("id"), F.lit(False).alias("v")))
+        .unionByName(edges.select(F.col("dst").alias("id"), F.lit(False).alias("v")))
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max("v").alias("is_vertex"))
+    )
+    return ends.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid"), "is_vertex")
+
+
 def connected_components(
     vertices: DataFrame, edges: DataFrame, state_dir: str, *, max_rounds: int = 100
 ) -> DataFrame:
@@ -161,16 +181,24 @@ def connected_components(
     spark = vertices.sparkSession
     token = uuid.uuid4().hex[:8]
     state_dir = state_dir.rstrip("/")
-    marker = f"{state_dir}/fingerprint"
+    marker, ids_dir = f"{state_dir}/fingerprint", f"{state_dir}/ids"
     done = _committed_steps(spark, state_dir, _ROUND_PREFIX)
     if done:
         check_fingerprint(spark, marker, edge_fingerprint(edges))
     else:
-        # A fresh start takes the input's fingerprint from the pass that writes round 0.
-        first = _step_folder(state_dir, _ROUND_PREFIX, 0, token)
         observed, fingerprint = observed_fingerprint(edges, f"edges-{token}", "src", "dst")
-        orient_edges(observed).write.parquet(first)
+        if not storage.is_committed(spark, ids_dir):
+            number_ids(vertices, observed).write.parquet(ids_dir)
         check_fingerprint(spark, marker, fingerprint_of(fingerprint, edges, "src", "dst"))
+        ids = spark.read.parquet(ids_dir)
+        # Round 0: the distinct undirected edges as numbers. The numbering keeps the id
+        # order, so an edge oriented as strings stays oriented as numbers.
+        oriented = orient_edges(edges)
+        numbered = oriented.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")), "src").join(
+            ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")), "dst"
+        )
+        first = _step_folder(state_dir, _ROUND_PREFIX, 0, token)
+        numbered.select(F.col("__s").alias("src"), F.col("__d").alias("dst")).write.parquet(first)
         done = [_Step(0, first, token)]
     current = done[-1]
     while True:
@@ -187,13 +215,17 @@ def connected_components(
         if current.token == token:
             storage.remove_own_folder(spark, current.folder)
         current = nxt
-    stars = spark.read.parquet(current.folder).select(
-        F.col("src").alias("__leaf"), F.col("dst").alias("__centre")
-    )
-    ids = vertices.where(F.col("id").isNotNull()).select("id").distinct()
-    return ids.join(stars, F.col("id") == F.col("__leaf"), "left").select(
-        "id", F.coalesce("__centre", "id").alias("component")
+    ids = spark.read.parquet(ids_dir)
+    stars = spark.read.parquet(current.folder).select(F.col("src").alias("__leaf"), F.col("dst").alias("__centre"))
+    # Each vertex finds its centre by its own number (one row per key on both sides);
+    # the centre's number is then turned back into its id.
+    centres = (
+        ids.where(F.col("is_vertex"))
+        .join(stars, F.col("vid") == F.col("__leaf"), "left")
+        .select("id", F.coalesce("__centre", "vid").alias("__centre"))
     )
+    names = ids.select(F.col("vid").alias("__centre"), F.col("id").alias("component"))
+    return centres.join(names, "__centre").select("id", "component")
 
 
 def rounds_used(spark, state_dir: str) -> int:
