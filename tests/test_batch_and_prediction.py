@@ -79,3 +79,25 @@ def test_prediction_features_and_scores(spark):
     assert scored.where("closure_probability < 0 OR closure_probability > 1").count() == 0
     auc = prediction.holdout_auc(scored)
     assert 0.0 <= auc <= 1.0
+
+
+def test_command_line_end_to_end(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    out = tmp_path / "out"
+    env = dict(os.environ)
+    env["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__)))]
+                                        + [p for p in [env.get("PYTHONPATH")] if p])
+    done = subprocess.run(
+        [sys.executable, "-m", "revlens", "groups", "harbingers", "-i", data_dir("sf0.001"), "-o", str(out),
+         "-c", str(tmp_path / "state")],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    parts = lambda d: [p for p in os.listdir(out / d) if p.startswith("part-")]
+    assert parts("cliques.csv") and parts("harbingers.csv")
+    lines = "".join(open(out / "harbingers.csv" / p).read() for p in sorted(parts("harbingers.csv")))
+    first = duck(data_dir("sf0.001")).execute(harbingers_sql.HARBINGER_RANKING).fetchall()[0]
+    assert lines.splitlines()[0] == f"{first[0]},{first[1]}"
