@@ -270,7 +270,8 @@ def hops_from_labels(
 
     The frontier is broadcast to the adjacency scan only while its measured row count is
     at most ``broadcast_frontier_rows`` (two short ids per row, so the default bounds it
-    near 50 MB); larger frontiers use a shuffled join.
+    near 50 MB), and so are the ids of the last two levels for the anti join; larger
+    levels use shuffled joins.
     """
     spark = membership.sparkSession
     token = uuid.uuid4().hex[:8]
@@ -288,28 +289,37 @@ def hops_from_labels(
         levels = [_Step(0, first, token)]
     by_number = {s.number: s for s in levels}
     current = levels[-1]
-    # Row count of the current frontier: observed while its level was written, or read
-    # from the Parquet footers for a level written before a restart.
-    size = None
+    # Row counts of the levels: observed while each level was written, or read from the
+    # Parquet footers for a level written before a restart.
+    sizes: dict[int, int] = {}
+
+    def level_size(step: _Step) -> int:
+        if step.number not in sizes:
+            sizes[step.number] = spark.read.parquet(step.folder).count()
+        return sizes[step.number]
+
     while True:
-        frontier = spark.read.parquet(current.folder)
-        if size is None:
-            size = frontier.count()
+        size = level_size(current)
         if size == 0:
             break
         if current.number >= max_levels:
             raise RuntimeError(f"breadth-first search passed {max_levels} levels")
+        frontier = spark.read.parquet(current.folder)
+        before = by_number.get(current.number - 1)
+        seen = frontier.select("id")
+        seen_rows = size
+        if before is not None:
+            seen = seen.unionByName(spark.read.parquet(before.folder).select("id"))
+            seen_rows += level_size(before)
         if size <= broadcast_frontier_rows:
             frontier = F.broadcast(frontier)
+        if seen_rows <= broadcast_frontier_rows:
+            seen = F.broadcast(seen)
         reached = (
             frontier.join(adjacency, F.col("id") == F.col("src"))
             .select(F.col("dst").alias("id"), "component")
             .dropDuplicates(["id"])
         )
-        seen = frontier.select("id")
-        before = by_number.get(current.number - 1)
-        if before is not None:
-            seen = seen.unionByName(spark.read.parquet(before.folder).select("id"))
         nxt_number = current.number + 1
         nxt = _Step(nxt_number, _step_folder(state_dir, _LEVEL_PREFIX, nxt_number, token), token)
         written = Observation(f"level-{token}-{nxt_number}")
@@ -317,9 +327,9 @@ def hops_from_labels(
             "id", "component", F.lit(nxt_number).cast("bigint").alias("hops")
         ).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(nxt.folder)
         try:
-            size = int(written.get["rows"])
+            sizes[nxt_number] = int(written.get["rows"])
         except Exception:
-            size = None
+            sizes.pop(nxt_number, None)
         by_number[nxt_number] = nxt
         current = nxt
     folders = [by_number[n].folder for n in sorted(by_number)]
