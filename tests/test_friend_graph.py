@@ -247,3 +247,38 @@ def test_hops_resume_after_stop(spark, tmp_path):
     fresh = sorted(rows(cc.hops_from_labels(membership, graph.edges, str(tmp_path / "h2"))))
     assert resumed == fresh
     assert dict((i, h) for i, _, h in fresh)["p12"] == 12
+
+
+def _edges_by_rules(users):
+    out = set()
+    for user, friends in users:
+        if user is None or friends is None:
+            continue
+        for token in friends.split(","):
+            if token != "None":
+                out.add((user, token.strip(" ")))
+    return out
+
+
+def test_parsing_matches_rules_on_generated_lists(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    piece = st.sampled_from(["a", "b", "None", " None", "None ", "", " ", "\t", "a b", "Ab", ",", ", "])
+    friends = st.one_of(st.none(), st.lists(piece, max_size=8).map("".join))
+    users = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), friends), max_size=6)
+    batches = []
+
+    @settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(users)
+    def collect(sample):
+        batches.append(sample)
+
+    collect()
+    # One Spark job over every generated sample, each tagged with its index.
+    flat = [(f"{i}|{u}" if u is not None else None, f) for i, s in enumerate(batches) for u, f in s]
+    got = set(rows(fr.friend_edges(_users(spark, flat))))
+    want = set()
+    for i, sample in enumerate(batches):
+        want |= {(f"{i}|{u}", d) for u, d in _edges_by_rules(sample)}
+    assert got == want
