@@ -167,3 +167,36 @@ def test_closures_by_city_normalises_names(spark, tmp_path):
     ).write.parquet(f"{folder}/reviews.parquet")
     got = sorted(rows(harbingers.closures_by_city(spark, folder)), key=str)
     assert got == sorted([("ardenvale", 2, 1, 2, 0.5), (None, 1, 1, 1, 1.0), ("oak", 1, 0, 0, 0.0)], key=str)
+
+
+def _ranking_by_rules(businesses, reviews):
+    closed = [b for b, is_open in businesses if is_open == 0 and b is not None]
+    pairs = {(b, u) for u, b, s in reviews if s is not None and s < 3}
+    counts = {}
+    for b, u in pairs:
+        if b is None:
+            continue
+        matches = closed.count(b)
+        if matches:
+            counts[u] = counts.get(u, 0) + matches
+    return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))
+
+
+def test_ranking_matches_rules_on_generated_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    ids = st.sampled_from(["b", "B", "b ", "c", None])
+    users = st.sampled_from(["u", "U", "v", None])
+    stars = st.sampled_from([1.0, 2.0, 2.5, 3.0, 5.0, None])
+    samples = []
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(ids, st.sampled_from([0, 1, None])), max_size=5),
+           st.lists(st.tuples(users, ids, stars), max_size=8))
+    def collect(businesses, reviews):
+        samples.append((businesses, reviews))
+
+    collect()
+    for businesses, reviews in samples[:12]:
+        assert _rank(spark, businesses, reviews) == _ranking_by_rules(businesses, reviews)
