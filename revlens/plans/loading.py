@@ -33,8 +33,10 @@ DELIVERY_REPORT_SCHEMA = T.StructType(REPORT_SCHEMA.fields[1:])
 
 
 def prepare_database(spark: SparkSession, database: str | None) -> str:
-    """The database to hold the stored tables; a fresh one under the shared folder if None."""
+    """The database to hold the stored tables, created in the session's warehouse if it
+    does not exist yet; a fresh one under the shared checkpoint folder if None."""
     if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         return database
     name = f"revlens_{uuid.uuid4().hex[:12]}"
     return tables.create_database(spark, name, storage.new_run_folder(spark, "tables"))

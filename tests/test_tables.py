@@ -185,3 +185,11 @@ def test_matches_reference_sql(spark, data, job, sql, ordered):
     if not ordered:
         got, want = sorted(got, key=str), sorted(want, key=str)
     assert got == want
+
+
+def test_named_database_is_created(spark, tmp_path):
+    name = f"named_{uuid.uuid4().hex[:8]}"
+    folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS)
+    assert rows(loading.load_tables(spark, folder, database=name)) == []
+    assert spark.catalog.databaseExists(name)
+    assert len(rows(tables.read_table(spark, "reviews_table", name))) == 3
