@@ -144,22 +144,30 @@ def quarantine_reasons(reviews: DataFrame) -> DataFrame:
     )
 
 
-def keyed_review_rows(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conflicting_review_ids(reviews: DataFrame) -> DataFrame:
+    """Review ids carrying more than one distinct usable row (``review_id`` only)."""
+    usable = reviews.select(*KEYED_REVIEW_COLUMNS).where(is_usable(KEYED_REVIEW_COLUMNS))
+    return key_violations(usable.distinct(), "review_id").select("review_id")
+
+
+def keyed_review_rows(
+    reviews: DataFrame, conflicting: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split review rows into those a keyed table keeps and those it sets aside.
 
     Kept: usable rows (every keyed column set, whole stars) whose review id carries
     exactly one distinct usable row once rows equal in the four keyed columns are
     counted as one; stars become BIGINT. Set aside, with a reason: unusable rows
     (``null_field`` / ``fractional_stars``) and every row of an id with several distinct
-    usable rows (``conflicting_key``).
+    usable rows (``conflicting_key``). ``conflicting`` may pass those ids ready-made
+    (for instance read back from where a job wrote them once).
     """
     rows = reviews.select(*KEYED_REVIEW_COLUMNS)
     usable = rows.where(is_usable(KEYED_REVIEW_COLUMNS))
-    distinct_usable = usable.distinct()
-    conflicting = key_violations(distinct_usable, "review_id").select(
-        F.col("review_id").alias("__conflict_id")
-    )
-    kept = distinct_usable.join(
+    if conflicting is None:
+        conflicting = conflicting_review_ids(reviews)
+    conflicting = conflicting.select(F.col("review_id").alias("__conflict_id"))
+    kept = usable.distinct().join(
         conflicting, F.col("review_id") == F.col("__conflict_id"), "left_anti"
     ).select(
         "review_id", "user_id", "business_id", F.col("stars").cast("bigint").alias("stars")

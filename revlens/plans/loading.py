@@ -115,10 +115,14 @@ def load_tables_setting_aside(
     """
     database = prepare_database(spark, database)
     businesses = quality.keyed_business_rows(_business_rows(spark, input_path, fmt))
-    kept, refused = quality.keyed_review_rows(raw.read_reviews(spark, input_path, fmt))
+    reviews = raw.read_reviews(spark, input_path, fmt)
     if quarantine_path is None:
         quarantine_path = storage.new_run_folder(spark, "quarantine")
-    refused.write.parquet(f"{quarantine_path.rstrip('/')}/reviews")
+    out = quarantine_path.rstrip("/")
+    # The conflicting ids are few; written once, both outputs below read them.
+    quality.conflicting_review_ids(reviews).write.parquet(f"{out}/conflicting_review_ids")
+    kept, refused = quality.keyed_review_rows(reviews, spark.read.parquet(f"{out}/conflicting_review_ids"))
+    refused.write.parquet(f"{out}/reviews")
     tables.replace_keyed_table(
         spark, businesses, "businesses_table", schemas.BUSINESSES_KEY, database=database, buckets=buckets
     )
