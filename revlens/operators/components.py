@@ -72,23 +72,34 @@ def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m"))
 
 
-def star_round(edges: DataFrame) -> DataFrame:
-    """One large-star step followed by one small-star step over oriented edges."""
+def star_round(edges: DataFrame, progress: Observation | None = None) -> DataFrame:
+    """One large-star step followed by one small-star step over oriented edges.
+
+    With ``progress``, the write of the result also reports ``moved`` (edges the
+    large-star step re-pointed) and ``leaves`` (edges the small-star step re-pointed).
+    Both are zero exactly when the input already was a forest of stars centred on their
+    smallest members, which is then also the output: the fixed point.
+    """
     # Large-star: each edge (v, u) with v > u is re-pointed at m(u), the smallest of u and
     # its neighbours; u's own smaller neighbours give m(u) and are re-pointed by them.
     # It maps every edge to exactly one edge, so its output is never larger than its
     # input and needs no de-duplication of its own.
     low = _smallest_lower_neighbour(edges)
     large = edges.join(low, F.col("dst") == F.col("__u"), "left").select(
-        "src", F.coalesce("__m", "dst").alias("dst")
+        "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("__moved")
     )
     # Small-star: each vertex u links itself and its smaller neighbours to the smallest
     # of them.
-    low2 = _smallest_lower_neighbour(large)
-    leaves = (
-        large.join(low2, F.col("src") == F.col("__u"), "inner")
-        .where(F.col("dst") != F.col("__m"))
-        .select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
+    low2 = _smallest_lower_neighbour(large.select("src", "dst"))
+    joined = large.join(low2, F.col("src") == F.col("__u"), "inner")
+    if progress is not None:
+        joined = joined.observe(
+            progress,
+            F.count_if(F.col("__moved")).alias("moved"),
+            F.count_if(F.col("dst") != F.col("__m")).alias("leaves"),
+        )
+    leaves = joined.where(F.col("dst") != F.col("__m")).select(
+        F.col("dst").alias("src"), F.col("__m").alias("dst")
     )
     centres = low2.select(F.col("__u").alias("src"), F.col("__m").alias("dst"))
     return leaves.unionByName(centres).distinct()
@@ -202,19 +213,25 @@ def connected_components(
         done = [_Step(0, first, token)]
     current = done[-1]
     while True:
-        star_edges = spark.read.parquet(current.folder)
-        if is_star_forest(star_edges):
-            break
         if current.number >= max_rounds:
             raise RuntimeError(
                 f"connected components did not converge in {max_rounds} rounds; "
                 f"state kept in {state_dir}"
             )
+        star_edges = spark.read.parquet(current.folder)
         nxt = _Step(current.number + 1, _step_folder(state_dir, _ROUND_PREFIX, current.number + 1, token), token)
-        star_round(star_edges).write.parquet(nxt.folder)
+        progress = Observation(f"round-{token}-{nxt.number}")
+        star_round(star_edges, progress).write.parquet(nxt.folder)
+        try:
+            seen = progress.get
+            converged = int(seen["moved"]) == 0 and int(seen["leaves"]) == 0
+        except Exception:
+            converged = is_star_forest(star_edges)
         if current.token == token:
             storage.remove_own_folder(spark, current.folder)
         current = nxt
+        if converged:
+            break
     ids = spark.read.parquet(ids_dir)
     stars = spark.read.parquet(current.folder).select(F.col("src").alias("__leaf"), F.col("dst").alias("__centre"))
     # Each vertex finds its centre by its own number (one row per key on both sides);
@@ -229,7 +246,8 @@ def connected_components(
 
 
 def rounds_used(spark, state_dir: str) -> int:
-    """How many star rounds the last committed state of ``state_dir`` took."""
+    """How many star rounds the last committed state of ``state_dir`` took (the last
+    one confirms that nothing moved any more)."""
     steps = _committed_steps(spark, state_dir.rstrip("/"), _ROUND_PREFIX)
     return steps[-1].number if steps else 0
 
