@@ -3,7 +3,9 @@
 Connected components use the alternating large-star / small-star method (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014), which needs a number of rounds
 logarithmic in the graph size rather than one round per hop of the longest chain. Each
-round is a handful of DataFrame aggregations and equi-joins; nothing is collected.
+round is a handful of DataFrame aggregations and equi-joins; nothing is collected. Each
+round's write also reports how many edges it re-pointed; a round that re-points none
+confirms the fixed point, so convergence needs no pass of its own.
 
 Before the rounds, every id is numbered once in its binary string order (a global sort,
 then ``monotonically_increasing_id``, which increases across the range-sorted partitions).
