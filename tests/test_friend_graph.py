@@ -282,3 +282,17 @@ def test_parsing_matches_rules_on_generated_lists(spark):
     for i, sample in enumerate(batches):
         want |= {(f"{i}|{u}", d) for u, d in _edges_by_rules(sample)}
     assert got == want
+
+
+def test_numbering_keeps_string_order_across_partitions(spark):
+    import random
+
+    rnd = random.Random(9)
+    alphabet = "aAzZ09-_ \té"
+    ids = {"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(3000)}
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string").repartition(16)
+    edges = spark.createDataFrame([], "src string, dst string")
+    numbered = cc.number_ids(vertices, edges).collect()
+    by_vid = [r["id"] for r in sorted(numbered, key=lambda r: r["vid"])]
+    assert by_vid == sorted(ids)
+    assert len({r["vid"] for r in numbered}) == len(ids)
