@@ -5,7 +5,9 @@ pair seen, so a pair re-sent later, or a late-dated review, never counts twice)
 stream-static join with the closed listings (not deduplicated) -> running count per
 user (streaming aggregation state). Each micro-batch writes the users whose count changed;
 counts only grow, so the current ranking is the largest count written for each user, and
-a replayed batch that writes its rows twice changes nothing.
+a replayed batch that writes its rows twice changes nothing. Each run ends by folding the
+updates into a snapshot, so reading the ranking touches one snapshot plus the updates
+written since.
 
 For large state, run the session with the RocksDB state store provider.
 """
@@ -51,13 +53,39 @@ def start_harbinger_stream(
     return common.start(writer, f"{state_dir.rstrip('/')}/checkpoint", available_now=available_now)
 
 
+def _latest_counts(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int]:
+    """Largest count per user over the newest snapshot and the updates written after it,
+    with the last batch id they cover (-1 when nothing has been written)."""
+    root = state_dir.rstrip("/")
+    snapshots = common.committed_batches(spark, f"{root}/snapshots")
+    covered = snapshots[-1][0] if snapshots else -1
+    folders = [f for n, f in common.committed_batches(spark, f"{root}/updates") if n > covered]
+    if snapshots:
+        folders.append(snapshots[-1][1])
+    if not folders:
+        return None, covered
+    last = max([covered] + [n for n, _ in common.committed_batches(spark, f"{root}/updates")])
+    counts = spark.read.schema(RANKING_SCHEMA).parquet(*folders).groupBy("user_id").agg(
+        F.max("count").cast("bigint").alias("count")
+    )
+    return counts, last
+
+
+def compact_updates(spark: SparkSession, state_dir: str) -> None:
+    """Fold every committed update into a new snapshot, so later reads stay bounded by
+    one snapshot plus the updates written after it. Safe to run at any time: counts only
+    grow, so the snapshot is the largest count per user seen so far."""
+    counts, last = _latest_counts(spark, state_dir)
+    if counts is not None:
+        counts.write.parquet(common.batch_folder(f"{state_dir.rstrip('/')}/snapshots", last))
+
+
 def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ranking as of the last committed micro-batch, largest first."""
-    folders = [f for _, f in common.committed_batches(spark, f"{state_dir.rstrip('/')}/updates")]
-    if not folders:
+    counts, _ = _latest_counts(spark, state_dir)
+    if counts is None:
         return spark.createDataFrame([], RANKING_SCHEMA)
-    latest = spark.read.parquet(*folders).groupBy("user_id").agg(F.max("count").cast("bigint").alias("count"))
-    return ops.sort_ranking(latest)
+    return ops.sort_ranking(counts)
 
 
 def streaming_harbingers(
@@ -73,4 +101,5 @@ def streaming_harbingers(
     common.finish(
         start_harbinger_stream(spark, reviews_folder, businesses, state_dir, files_per_trigger=files_per_trigger)
     )
+    compact_updates(spark, state_dir)
     return current_ranking(spark, state_dir)
