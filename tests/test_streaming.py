@@ -121,3 +121,15 @@ def test_merge_touches_only_affected_groups(spark, tmp_path):
     everything = spark.createDataFrame(first + second, schema)
     vertices = everything.selectExpr("src AS id").unionByName(everything.selectExpr("dst AS id"))
     assert merged == dict(rows(cc.connected_components(vertices, everything, str(tmp_path / "c"))))
+
+
+def test_compaction_changes_nothing(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    landing = str(tmp_path / "landing")
+    _arrive(raw.read_reviews(spark, folder), landing, 3, 5)
+    state = str(tmp_path / "state")
+    first = rows(harbinger_stream.streaming_harbingers(spark, landing, raw.read_businesses(spark, folder), state_dir=state))
+    harbinger_stream.compact_updates(spark, state)
+    harbinger_stream.compact_updates(spark, state)
+    assert rows(harbinger_stream.current_ranking(spark, state)) == first
+    assert first == duck(folder).execute(harbingers_sql.HARBINGER_RANKING).fetchall()
