@@ -3,22 +3,23 @@
 Connected components use the alternating large-star / small-star method (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014), which needs a number of rounds
 logarithmic in the graph size rather than one round per hop of the longest chain. Each
-round is a handful of DataFrame aggregations and equi-joins; nothing is collected. Each
-round's write also reports how many edges it re-pointed; a round that re-points none
-confirms the fixed point, so convergence needs no pass of its own.
+round is a handful of DataFrame aggregations and equi-joins; nothing is collected.
 
-Before the rounds, every id is numbered once in its binary string order (a global sort,
-then ``monotonically_increasing_id``, which increases across the range-sorted partitions).
-The rounds then shuffle 8-byte numbers instead of 22-character strings, and because the
-numbering keeps the order, the smallest number in a component is its smallest id: every
-component ends up labelled by its smallest member id, with no hash collisions. The
-numbering is written to the state folder, so a recomputed task cannot change it.
+Text ids are numbered once in binary string order (a global sort, then
+``monotonically_increasing_id``, which increases across the range-sorted partitions). The
+rounds then shuffle 8-byte numbers, and because the numbering keeps the order, the
+smallest number in a component is its smallest id.
+
+Hot vertices: in late rounds most edges of a giant component point at one root. The
+minimum per vertex is therefore written to files before each join, so that both join
+sides come straight from a shuffle and adaptive execution can split the root's partition.
 
 Durability: every round's edge set is written as Parquet into its own folder under
 ``state_dir``; a folder counts only once Spark's commit marker is in it. A job stopped
 part-way resumes from the last committed round when it is started again with the same
-``state_dir`` and the same input graph (checked with a fingerprint of the input edges).
-Lineage never grows beyond one round, and a lost executor costs at most one round.
+``state_dir`` and the same input graph. The input's fingerprint is stored before anything
+it guards, so a stop at any point leaves a state that only the same input can resume.
+Lineage never grows beyond one step, and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import storage
@@ -42,7 +43,7 @@ class _Step:
     token: str
 
 
-def _committed_steps(spark, state_dir: str, prefix: str) -> list[_Step]:
+def _committed_steps(spark: SparkSession, state_dir: str, prefix: str) -> list[_Step]:
     steps = []
     for name in storage.list_subfolders(spark, state_dir):
         if not name.startswith(prefix):
@@ -68,103 +69,93 @@ def orient_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
-    # For every vertex with a smaller neighbour: the smallest of them (partial aggregation
-    # first, so a hub with many neighbours costs one row per task before the shuffle).
-    return edges.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m"))
-
-
-def star_round(edges: DataFrame, progress: Observation | None = None) -> DataFrame:
+def star_round(edges: DataFrame, folder: str) -> DataFrame:
     """One large-star step followed by one small-star step over oriented edges.
 
-    With ``progress``, the write of the result also reports ``moved`` (edges the
-    large-star step re-pointed) and ``leaves`` (edges the small-star step re-pointed).
-    Both are zero exactly when the input already was a forest of stars centred on their
-    smallest members, which is then also the output: the fixed point.
+    Returns ``(src, dst, changed)``. No row is changed exactly when the input already was
+    a forest of stars centred on their smallest members, which is then also the output.
+    The steps in between are written under ``folder``.
     """
-    # Large-star: each edge (v, u) with v > u is re-pointed at m(u), the smallest of u and
-    # its neighbours; u's own smaller neighbours give m(u) and are re-pointed by them.
-    # It maps every edge to exactly one edge, so its output is never larger than its
-    # input and needs no de-duplication of its own.
-    low = _smallest_lower_neighbour(edges)
-    large = edges.join(low, F.col("dst") == F.col("__u"), "left").select(
-        "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("__moved")
+    spark = edges.sparkSession
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Large-star: each edge (v, u) with v > u is re-pointed at the smallest neighbour of u,
+    # if u has a smaller one. Minima aggregate map-side first, so a hub with many
+    # neighbours costs one row per task before the shuffle.
+    nearest = written(edges.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m")), "nearest")
+    large = written(
+        edges.join(nearest, F.col("dst") == F.col("__u"), "left").select(
+            "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("changed")
+        ),
+        "large",
     )
-    # Small-star: each vertex u links itself and its smaller neighbours to the smallest
-    # of them.
-    low2 = _smallest_lower_neighbour(large.select("src", "dst"))
-    joined = large.join(low2, F.col("src") == F.col("__u"), "inner")
-    if progress is not None:
-        joined = joined.observe(
-            progress,
-            F.count_if(F.col("__moved")).alias("moved"),
-            F.count_if(F.col("dst") != F.col("__m")).alias("leaves"),
-        )
-    leaves = joined.where(F.col("dst") != F.col("__m")).select(
-        F.col("dst").alias("src"), F.col("__m").alias("dst")
+    # Small-star: each vertex links itself and its smaller neighbours to the smallest of them.
+    centres = written(
+        large.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m"), F.max("changed").alias("changed")),
+        "centres",
     )
-    centres = low2.select(F.col("__u").alias("src"), F.col("__m").alias("dst"))
-    return leaves.unionByName(centres).distinct()
-
-
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour and no centre is a leaf.
-
-    Such an edge set is a forest of stars, each centred on its smallest member; the
-    alternating steps leave it unchanged, so it is the fixed point.
-    """
-    ends = edges.select(
-        F.col("src").alias("x"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")
-    ).unionByName(edges.select(F.col("dst").alias("x"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))
-    offending = (
-        ends.groupBy("x")
-        .agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
-        .where((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("centre") == 1)))
-    )
-    return offending.limit(1).count() == 0
-
-
-def _fingerprint_columns(*cols: str):
-    return (
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(
-            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")
-        ).cast("string").alias("h"),
+    leaves = (
+        large.select("src", "dst")
+        .join(centres.select("__u", "__m"), F.col("src") == F.col("__u"))
+        .where(F.col("dst") != F.col("__m"))
+        .select(F.col("dst").alias("src"), F.col("__m").alias("dst"), F.lit(True).alias("changed"))
     )
+    stars = centres.select(F.col("__u").alias("src"), F.col("__m").alias("dst"), "changed")
+    return leaves.unionByName(stars).groupBy("src", "dst").agg(F.max("changed").alias("changed"))
 
 
-def edge_fingerprint(edges: DataFrame) -> tuple[int, str]:
-    """Order-independent fingerprint of an edge list: row count and a hash sum."""
-    row = edges.agg(*_fingerprint_columns("src", "dst")).first()
-    return int(row["n"]), str(row["h"])
-
+def star_forest(edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> DataFrame:
+    """``(src, dst)``: every vertex that has an edge and is not the smallest of its
+    component, with that smallest member.
 
-def check_fingerprint(spark, folder: str, fingerprint: tuple[int, str]) -> None:
-    """Raise unless ``folder`` holds the same fingerprint; store it when it holds none."""
-    if storage.is_committed(spark, folder):
-        stored = spark.read.json(folder).first()
-        if stored is None or (int(stored["n"]), str(stored["h"])) != (int(fingerprint[0]), str(fingerprint[1])):
-            raise ValueError(f"{folder} belongs to another input; pass a fresh state folder")
-        return
-    stored = spark.createDataFrame([(int(fingerprint[0]), str(fingerprint[1]))], "n long, h string")
-    stored.coalesce(1).write.json(folder)
+    ``edges`` are ``(src, dst)`` with ids of any ordered type; direction, repeats, loops and
+    nulls do not matter. Resumes after the last committed round of ``state_dir``. Raises
+    rather than return partial labels when ``max_rounds`` is reached.
+    """
+    spark = edges.sparkSession
+    token = uuid.uuid4().hex[:8]
+    done = _committed_steps(spark, state_dir, _ROUND_PREFIX)
+    if done:
+        current = done[-1]
+    else:
+        current = _Step(0, _step_folder(state_dir, _ROUND_PREFIX, 0, token), token)
+        orient_edges(edges).withColumn("changed", F.lit(True)).write.parquet(current.folder)
+    while True:
+        stars = spark.read.parquet(current.folder)
+        if stars.where("changed").limit(1).count() == 0:
+            return stars.select("src", "dst")
+        if current.number >= max_rounds:
+            raise RuntimeError(
+                f"connected components did not converge in {max_rounds} rounds; state kept in {state_dir}"
+            )
+        number = current.number + 1
+        following = _Step(number, _step_folder(state_dir, _ROUND_PREFIX, number, token), token)
+        work = _step_folder(state_dir, "work=", number, token)
+        star_round(stars.select("src", "dst"), work).write.parquet(following.folder)
+        storage.remove_own_folder(spark, work)
+        if current.token == token:
+            storage.remove_own_folder(spark, current.folder)
+        current = following
 
 
-def observed_fingerprint(df: DataFrame, name: str, *cols: str) -> tuple[DataFrame, Observation]:
-    """``df`` with its fingerprint collected by whatever action runs it next."""
-    observation = Observation(name)
-    return df.observe(observation, *_fingerprint_columns(*cols)), observation
+def fingerprint(frame: DataFrame, *cols: str) -> tuple[int, str]:
+    """Order-independent fingerprint of a frame's columns: row count and a hash sum."""
+    row = frame.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string").alias("h")
+    ).first()
+    return int(row["n"]), str(row["h"] or 0)
 
 
-def fingerprint_of(observation: Observation, df: DataFrame, *cols: str) -> tuple[int, str]:
-    """The observed fingerprint, or one computed by its own pass when the action could
-    not report it (Spark folds small in-memory inputs into the plan)."""
-    try:
-        got = observation.get
-        return int(got["n"]), str(got["h"])
-    except Exception:
-        row = df.agg(*_fingerprint_columns(*cols)).first()
-        return int(row["n"]), str(row["h"])
+def check_fingerprint(spark: SparkSession, state_dir: str, found: tuple[int, str]) -> None:
+    """Raise unless ``state_dir`` was begun with the same fingerprint; store it when it is new."""
+    kept = storage.kept_frame(
+        spark, state_dir, "fingerprint", lambda: spark.createDataFrame([found], "n long, h string").coalesce(1)
+    ).first()
+    if (int(kept["n"]), str(kept["h"])) != found:
+        raise ValueError(f"{state_dir} belongs to another input; pass a fresh state folder")
 
 
 def number_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -183,6 +174,13 @@ def number_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return ends.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid"), "is_vertex")
 
 
+def _numbered(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Edges with both ends as numbers; an edge naming an unnumbered id is dropped."""
+    return edges.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")), "src").join(
+        ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")), "dst"
+    ).select(F.col("__s").alias("src"), F.col("__d").alias("dst"))
+
+
 def connected_components(
     vertices: DataFrame, edges: DataFrame, state_dir: str, *, max_rounds: int = 100
 ) -> DataFrame:
@@ -192,50 +190,12 @@ def connected_components(
     dropped. Raises rather than return partial labels when ``max_rounds`` is reached.
     """
     spark = vertices.sparkSession
-    token = uuid.uuid4().hex[:8]
     state_dir = state_dir.rstrip("/")
-    marker, ids_dir = f"{state_dir}/fingerprint", f"{state_dir}/ids"
-    done = _committed_steps(spark, state_dir, _ROUND_PREFIX)
-    if done:
-        check_fingerprint(spark, marker, edge_fingerprint(edges))
-    else:
-        observed, fingerprint = observed_fingerprint(edges, f"edges-{token}", "src", "dst")
-        if not storage.is_committed(spark, ids_dir):
-            number_ids(vertices, observed).write.parquet(ids_dir)
-        check_fingerprint(spark, marker, fingerprint_of(fingerprint, edges, "src", "dst"))
-        ids = spark.read.parquet(ids_dir)
-        # Round 0: the distinct undirected edges as numbers. The numbering keeps the id
-        # order, so an edge oriented as strings stays oriented as numbers.
-        oriented = orient_edges(edges)
-        numbered = oriented.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")), "src").join(
-            ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")), "dst"
-        )
-        first = _step_folder(state_dir, _ROUND_PREFIX, 0, token)
-        numbered.select(F.col("__s").alias("src"), F.col("__d").alias("dst")).write.parquet(first)
-        done = [_Step(0, first, token)]
-    current = done[-1]
-    while True:
-        if current.number >= max_rounds:
-            raise RuntimeError(
-                f"connected components did not converge in {max_rounds} rounds; "
-                f"state kept in {state_dir}"
-            )
-        star_edges = spark.read.parquet(current.folder)
-        nxt = _Step(current.number + 1, _step_folder(state_dir, _ROUND_PREFIX, current.number + 1, token), token)
-        progress = Observation(f"round-{token}-{nxt.number}")
-        star_round(star_edges, progress).write.parquet(nxt.folder)
-        try:
-            seen = progress.get
-            converged = int(seen["moved"]) == 0 and int(seen["leaves"]) == 0
-        except Exception:
-            converged = is_star_forest(star_edges)
-        if current.token == token:
-            storage.remove_own_folder(spark, current.folder)
-        current = nxt
-        if converged:
-            break
-    ids = spark.read.parquet(ids_dir)
-    stars = spark.read.parquet(current.folder).select(F.col("src").alias("__leaf"), F.col("dst").alias("__centre"))
+    check_fingerprint(spark, state_dir, fingerprint(edges, "src", "dst"))
+    ids = storage.kept_frame(spark, state_dir, "ids", lambda: number_ids(vertices, edges))
+    stars = star_forest(_numbered(orient_edges(edges), ids), state_dir, max_rounds=max_rounds).select(
+        F.col("src").alias("__leaf"), F.col("dst").alias("__centre")
+    )
     # Each vertex finds its centre by its own number (one row per key on both sides);
     # the centre's number is then turned back into its id.
     centres = (
@@ -247,7 +207,7 @@ def connected_components(
     return centres.join(names, "__centre").select("id", "component")
 
 
-def rounds_used(spark, state_dir: str) -> int:
+def rounds_used(spark: SparkSession, state_dir: str) -> int:
     """How many star rounds the last committed state of ``state_dir`` took (the last
     one confirms that nothing moved any more)."""
     steps = _committed_steps(spark, state_dir.rstrip("/"), _ROUND_PREFIX)
@@ -264,93 +224,69 @@ def sort_components(sizes: DataFrame) -> DataFrame:
     return sizes.orderBy(F.col("count").desc(), F.col("component").asc())
 
 
-def symmetric_edges(edges: DataFrame) -> DataFrame:
-    """Both directions of every non-loop edge, deduplicated."""
-    oriented = orient_edges(edges)
-    return oriented.unionByName(
-        oriented.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-
-
-def hops_from_labels(
-    membership: DataFrame,
-    edges: DataFrame,
-    state_dir: str,
-    *,
-    broadcast_frontier_rows: int = 500_000,
-    max_levels: int = 1_000_000,
-) -> DataFrame:
+def hops_from_labels(membership: DataFrame, edges: DataFrame, state_dir: str) -> DataFrame:
     """For every vertex: its component label and the fewest hops from that label to it.
 
     A breadth-first search from all labels at once (each vertex is reachable only from
-    its own label). In an undirected graph every neighbour of a level-k vertex lies on
-    level k-1, k or k+1, so a new level is the neighbours of level k minus levels k and
-    k-1; no growing visited set is joined. Each level is written as its own committed
-    Parquet folder, and a restart resumes after the last committed level.
-
-    The frontier is broadcast to the adjacency scan only while its measured row count is
-    at most ``broadcast_frontier_rows`` (two short ids per row, so the default bounds it
-    near 50 MB), and so are the ids of the last two levels for the anti join; larger
-    levels use shuffled joins.
+    its own label), on numbered ids. In an undirected graph every neighbour of a level-k
+    vertex lies on level k-1, k or k+1, so a new level is the neighbours of level k minus
+    levels k and k-1; no growing visited set is joined.
+
+    Edges into settled vertices are spent. The adjacency list is rewritten without them
+    whenever half of the vertices it still led to have been settled, so a long chain's last
+    levels read a short list. Each level is its own committed folder, and a restart resumes
+    after the last one.
     """
     spark = membership.sparkSession
     token = uuid.uuid4().hex[:8]
     state_dir = state_dir.rstrip("/")
-    adjacency_dir = f"{state_dir}/adjacency"
-    if not storage.is_committed(spark, adjacency_dir):
-        symmetric_edges(edges).write.parquet(adjacency_dir)
-    adjacency = spark.read.parquet(adjacency_dir)
+    check_fingerprint(spark, state_dir, fingerprint(edges, "src", "dst"))
+    ids = storage.kept_frame(
+        spark,
+        state_dir,
+        "ids",
+        lambda: membership.select("id", "component", F.monotonically_increasing_id().alias("vid")),
+    )
+
+    def both_ways() -> DataFrame:
+        one_way = _numbered(orient_edges(edges), ids)
+        return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+    adjacency, adjacency_own = storage.kept_frame(spark, state_dir, "adjacency", both_ways), ""
     levels = _committed_steps(spark, state_dir, _LEVEL_PREFIX)
     if not levels:
         first = _step_folder(state_dir, _LEVEL_PREFIX, 0, token)
-        membership.where(F.col("id") == F.col("component")).select(
-            "id", "component", F.lit(0).cast("bigint").alias("hops")
-        ).write.parquet(first)
+        ids.where(F.col("id") == F.col("component")).select("vid", F.lit(0).cast("bigint").alias("hops")).write.parquet(
+            first
+        )
         levels = [_Step(0, first, token)]
-    by_number = {s.number: s for s in levels}
-    current = levels[-1]
-    # Row counts of the levels: observed while each level was written, or read from the
-    # Parquet footers for a level written before a restart.
-    sizes: dict[int, int] = {}
 
-    def level_size(step: _Step) -> int:
-        if step.number not in sizes:
-            sizes[step.number] = spark.read.parquet(step.folder).count()
-        return sizes[step.number]
+    def settled(steps: list[_Step]) -> DataFrame:
+        return spark.read.parquet(*[s.folder for s in steps])
 
+    open_vertices, since = ids.count(), settled(levels).count()
     while True:
-        size = level_size(current)
-        if size == 0:
-            break
-        if current.number >= max_levels:
-            raise RuntimeError(f"breadth-first search passed {max_levels} levels")
-        frontier = spark.read.parquet(current.folder)
-        before = by_number.get(current.number - 1)
-        seen = frontier.select("id")
-        seen_rows = size
-        if before is not None:
-            seen = seen.unionByName(spark.read.parquet(before.folder).select("id"))
-            seen_rows += level_size(before)
-        if size <= broadcast_frontier_rows:
-            frontier = F.broadcast(frontier)
-        if seen_rows <= broadcast_frontier_rows:
-            seen = F.broadcast(seen)
+        if 2 * since >= open_vertices:
+            target = f"{state_dir}/left={len(levels):05d}.{token}"
+            spent = settled(levels).select(F.col("vid").alias("dst"))
+            adjacency.join(spent, "dst", "left_anti").write.parquet(target)
+            if adjacency_own:
+                storage.remove_own_folder(spark, adjacency_own)
+            adjacency, adjacency_own = spark.read.parquet(target), target
+            open_vertices, since = open_vertices - since, 0
+        number = levels[-1].number + 1
+        folder = _step_folder(state_dir, _LEVEL_PREFIX, number, token)
         reached = (
-            frontier.join(adjacency, F.col("id") == F.col("src"))
-            .select(F.col("dst").alias("id"), "component")
-            .dropDuplicates(["id"])
+            adjacency.join(settled(levels[-1:]).select(F.col("vid").alias("src")), "src", "left_semi")
+            .select(F.col("dst").alias("vid"))
+            .distinct()
         )
-        nxt_number = current.number + 1
-        nxt = _Step(nxt_number, _step_folder(state_dir, _LEVEL_PREFIX, nxt_number, token), token)
-        written = Observation(f"level-{token}-{nxt_number}")
-        reached.join(seen, "id", "left_anti").select(
-            "id", "component", F.lit(nxt_number).cast("bigint").alias("hops")
-        ).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(nxt.folder)
-        try:
-            sizes[nxt_number] = int(written.get["rows"])
-        except Exception:
-            sizes.pop(nxt_number, None)
-        by_number[nxt_number] = nxt
-        current = nxt
-    folders = [by_number[n].folder for n in sorted(by_number)]
-    return spark.read.parquet(*folders)
+        reached.join(settled(levels[-2:]), "vid", "left_anti").select(
+            "vid", F.lit(number).cast("bigint").alias("hops")
+        ).write.parquet(folder)
+        found = spark.read.schema("vid long, hops long").parquet(folder).count()
+        if not found:
+            break
+        levels.append(_Step(number, folder, token))
+        since += found
+    return ids.join(settled(levels), "vid").select("id", "component", "hops")

@@ -13,7 +13,6 @@ another input's state.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,27 +37,16 @@ def build_graph(users: DataFrame, state_dir: str | None = None) -> FriendGraph:
     """Parse friend lists into edges and vertices and persist both under ``state_dir``.
 
     ``users`` needs ``user_id`` and ``friends`` (text or array of raw tokens). The users'
-    fingerprint is taken while the edges are written and checked on every restart.
+    fingerprint is stored before the edges are written and checked on every restart.
     """
     spark = users.sparkSession
     state_dir = (state_dir or storage.new_run_folder(spark, "friend-graph")).rstrip("/")
     users = users.select("user_id", "friends")
-    hashed = users.withColumn("__friends_json", F.to_json(F.struct("friends")))
-    marker = f"{state_dir}/input"
-    edges_dir, vertices_dir = f"{state_dir}/edges", f"{state_dir}/vertices"
-    if storage.is_committed(spark, edges_dir):
-        row = hashed.agg(*cc._fingerprint_columns("user_id", "__friends_json")).first()
-        cc.check_fingerprint(spark, marker, (row["n"], row["h"]))
-    else:
-        observed, fingerprint = cc.observed_fingerprint(
-            hashed, f"users-{uuid.uuid4().hex[:8]}", "user_id", "__friends_json"
-        )
-        fr.friend_edges(observed.drop("__friends_json")).write.parquet(edges_dir)
-        cc.check_fingerprint(spark, marker, cc.fingerprint_of(fingerprint, hashed, "user_id", "__friends_json"))
-    edges = spark.read.parquet(edges_dir)
-    if not storage.is_committed(spark, vertices_dir):
-        fr.friend_vertices(users, edges).write.parquet(vertices_dir)
-    return FriendGraph(spark.read.parquet(vertices_dir), edges, state_dir)
+    hashed = users.select("user_id", F.to_json(F.struct("friends")).alias("friends_json"))
+    cc.check_fingerprint(spark, f"{state_dir}/input", cc.fingerprint(hashed, "user_id", "friends_json"))
+    edges = storage.kept_frame(spark, state_dir, "edges", lambda: fr.friend_edges(users))
+    vertices = storage.kept_frame(spark, state_dir, "vertices", lambda: fr.friend_vertices(users, edges))
+    return FriendGraph(vertices, edges, state_dir)
 
 
 def membership_of(graph: FriendGraph, *, max_rounds: int = 100) -> DataFrame:

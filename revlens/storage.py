@@ -8,8 +8,9 @@ folder that every executor and a restarted driver can see.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_state_root(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def shared_state_root(spark: SparkSession) -> str:
     Jobs that need durable scratch space (per-round graph state, stream checkpoints,
     result folders when the caller names none) put it under this folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: jobs keep their durable state there; "
@@ -56,6 +57,20 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def kept_frame(spark: SparkSession, parent: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The frame kept under ``parent`` as ``name``, made and written first when it is not there.
+
+    Each attempt writes its own folder, so one that was stopped half-way is never read,
+    overwritten or removed.
+    """
+    for found in list_subfolders(spark, parent):
+        if found.startswith(f"{name}.") and is_committed(spark, f"{parent}/{found}"):
+            return spark.read.parquet(f"{parent}/{found}")
+    folder = f"{parent}/{name}.{uuid.uuid4().hex[:8]}"
+    make().write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the direct subfolders of ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, folder)
