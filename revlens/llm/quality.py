@@ -36,6 +36,7 @@ def features(text: str | None) -> np.ndarray:
     units = _UNIT.findall((text or "").encode("utf-8", "surrogatepass"))
     one = np.fromiter(map(zlib.crc32, units), dtype=np.uint64, count=len(units))
     two = one[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ one[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    two[one[:-1] == one[1:]] = 0  # a repeated word is the same feature for every word
     return np.concatenate((one, two >> np.uint64(20))) % np.uint64(BUCKETS)
 
 
