@@ -154,7 +154,8 @@ def contamination(
         .groupBy("id")
         .agg(F.collect_list(F.struct("item_id", "item", "shift", "firsts")).alias("found"))
     )
-    words = named.join(kept(candidates, "phrase-candidates"), "id", "left").select(
+    # Texts meet their candidates in a shuffle at every size, not in a broadcast at some.
+    words = named.join(kept(candidates, "phrase-candidates").hint("merge"), "id", "left").select(
         "id", words_of(F.col("text")).alias("words"), F.coalesce("found", F.array()).alias("found")
     )
 
