@@ -163,9 +163,9 @@ def contamination(
         """The windows of a candidate that the document holds word for word."""
 
         def same(first: Column) -> Column:
-            start = c["shift"] + first
+            start, length = c["shift"] + first, F.least(F.size(c["item"]), F.lit(window))
             return (start >= 0) & (
-                F.slice("words", F.greatest(start, F.lit(0)) + 1, window) == F.slice(c["item"], first + 1, window)
+                F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.slice(c["item"], first + 1, length)
             )
 
         return F.struct(
