@@ -69,6 +69,13 @@ def orient_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def repointed(edges: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Each edge (v, u), v > u, re-pointed at the smallest neighbour of u if u has a smaller one."""
+    return edges.join(nearest, F.col("dst") == F.col("__u"), "left").select(
+        "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("changed")
+    )
+
+
 def star_round(edges: DataFrame, folder: str) -> DataFrame:
     """One large-star step followed by one small-star step over oriented edges.
 
@@ -82,16 +89,10 @@ def star_round(edges: DataFrame, folder: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # Large-star: each edge (v, u) with v > u is re-pointed at the smallest neighbour of u,
-    # if u has a smaller one. Minima aggregate map-side first, so a hub with many
+    # Large-star. Minima aggregate map-side first, so a hub with many
     # neighbours costs one row per task before the shuffle.
     nearest = written(edges.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m")), "nearest")
-    large = written(
-        edges.join(nearest, F.col("dst") == F.col("__u"), "left").select(
-            "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("changed")
-        ),
-        "large",
-    )
+    large = written(repointed(edges, nearest), "large")
     # Small-star: each vertex links itself and its smaller neighbours to the smallest of them.
     centres = written(
         large.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m"), F.max("changed").alias("changed")),

@@ -126,22 +126,13 @@ def quarantine_reasons(reviews: DataFrame) -> DataFrame:
             is_fractional(F.col("stars")), F.lit("fractional_stars")
         ),
     )
-    repeated = (
-        key_violations(staged.where(F.col("__early").isNull()), "review_id")
-        .select(F.col("review_id").alias("__repeated_id"))
-    )
-    joined = staged.join(
-        repeated,
-        (F.col("review_id") == F.col("__repeated_id")) & F.col("__early").isNull(),
-        "left",
-    )
-    return joined.select(
-        *KEYED_REVIEW_COLUMNS,
-        F.coalesce(
-            F.col("__early"),
-            F.when(F.col("__repeated_id").isNotNull(), F.lit("repeated_key")),
-        ).alias("reason"),
+    early, passed = staged.where(F.col("__early").isNotNull()), staged.where(F.col("__early").isNull())
+    repeated = key_violations(passed, "review_id").select(F.col("review_id").alias("__repeated_id"))
+    # Only rows that passed are joined: the many rows without an id would meet in one task.
+    checked = passed.join(repeated, F.col("review_id") == F.col("__repeated_id"), "left").select(
+        *KEYED_REVIEW_COLUMNS, F.when(F.col("__repeated_id").isNotNull(), F.lit("repeated_key")).alias("reason")
     )
+    return early.withColumnRenamed("__early", "reason").unionByName(checked)
 
 
 def conflicting_review_ids(reviews: DataFrame) -> DataFrame:

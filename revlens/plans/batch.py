@@ -24,6 +24,8 @@ from revlens.plans import groups, harbingers, loading
 from revlens.sources import tables
 
 JOBS = ("load", "groups", "harbingers")
+#: The stored tables' database unless another one is named.
+DATABASE = "revlens"
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -42,7 +44,7 @@ def run_jobs(
     output_path: str | None = None,
     checkpoint_dir: str | None = None,
     source: str = "files",
-    database: str | None = None,
+    database: str = DATABASE,
     fmt: str = "parquet",
     preview: bool = True,
 ) -> DataFrame:
@@ -61,8 +63,6 @@ def run_jobs(
     if output_path is None:
         output_path = storage.new_run_folder(spark, "batch")
     if "load" in chosen:
-        if database is None and source == "tables":
-            database = loading.prepare_database(spark, None)
         report = loading.load_tables(spark, input_path, database=database, fmt=fmt)
         if preview:
             report.show(truncate=False)
@@ -74,7 +74,7 @@ def run_jobs(
             )
     if "groups" in chosen:
         state_dir = f"{checkpoint_dir.rstrip('/')}/groups" if checkpoint_dir else None
-        sizes = groups.largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir)
+        sizes = groups.largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir, fmt=fmt)
         parts.append(sizes.select(F.lit("groups").alias("job"), F.col("component").alias("id"), "count"))
     if "harbingers" in chosen:
         ranking = harbingers.harbingers_of_closure(
@@ -128,7 +128,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "-s", "--source", choices=("files", "tables"), default="files",
         help="read the harbinger inputs from raw files or from the stored tables",
     )
-    parser.add_argument("--database", default=None, help="catalog database of the stored tables")
+    parser.add_argument("--database", default=DATABASE, help="database of the stored tables, in the session's warehouse")
     parser.add_argument("--format", default="parquet", choices=("parquet", "json"), help="raw file format")
     return parser.parse_args(argv)
 

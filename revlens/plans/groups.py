@@ -60,8 +60,8 @@ def groups_from_users(users: DataFrame, state_dir: str | None = None, *, max_rou
     return cc.sort_components(cc.component_sizes(membership_of(build_graph(users, state_dir), max_rounds=max_rounds)))
 
 
-def _users(spark: SparkSession, input_path: str) -> DataFrame:
-    return raw.scan_users(spark, input_path)
+def _users(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
+    return raw.scan_users(spark, input_path, fmt)
 
 
 def friend_group_membership(
@@ -78,6 +78,7 @@ def largest_friend_groups(
     output_path: str | None = None,
     state_dir: str | None = None,
     max_rounds: int = 100,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Size of every friend group, largest first, also written as ``cliques.csv``.
 
@@ -85,7 +86,7 @@ def largest_friend_groups(
     exists) and the returned frame both read that checkpoint.
     """
     storage.ensure_checkpoint_dir(spark)
-    sizes = groups_from_users(_users(spark, input_path), state_dir, max_rounds=max_rounds)
+    sizes = groups_from_users(_users(spark, input_path, fmt), state_dir, max_rounds=max_rounds)
     sizes = sizes.checkpoint(eager=True)
     if output_path is None:
         output_path = storage.new_run_folder(spark, "groups")
@@ -247,12 +248,17 @@ def harbingers_by_friend_group(
 def harbinger_friends(spark: SparkSession, input_path: str) -> DataFrame:
     """For each user, how many of the friends they list (other than themselves) are harbingers."""
     edges = fr.friend_edges(_users(spark, input_path)).where(F.col("src") != F.col("dst"))
-    harbingers = (
-        hb.closures_per_user(
+    # Read from files, the harbingers are shuffled like the edges, so that the partition of
+    # a friend whom everybody lists can be split.
+    harbingers = storage.kept_frame(
+        spark,
+        storage.new_run_folder(spark, "harbinger-friends"),
+        "harbingers",
+        lambda: hb.closures_per_user(
             hb.closed_business_reviewers(raw.read_businesses(spark, input_path), raw.read_reviews(spark, input_path))
         )
         .where(F.col("user_id").isNotNull())
-        .select("user_id")
+        .select("user_id"),
     )
     return (
         edges.join(harbingers, F.col("dst") == F.col("user_id"), "left_semi")

@@ -142,6 +142,8 @@ def closure_bad_reviewer_counts(spark: SparkSession, input_path: str) -> DataFra
 # Relative standard deviation asked of the HyperLogLog++ sketches: 1% keeps every
 # estimate well inside a 5% error band (5 standard deviations).
 APPROX_RSD = 0.01
+# Two to this power registers per business: a standard deviation below 1%.
+SKETCH_BITS = 14
 
 
 def approx_harbinger_users(spark: SparkSession, input_path: str, *, rsd: float = APPROX_RSD) -> DataFrame:
@@ -159,16 +161,19 @@ def approx_harbinger_users(spark: SparkSession, input_path: str, *, rsd: float =
 
 
 def approx_bad_reviewers_per_business(
-    spark: SparkSession, input_path: str, *, rsd: float = APPROX_RSD
+    spark: SparkSession, input_path: str, *, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Estimated distinct bad reviewers for each closed business (0 when there are none)."""
+    """Estimated distinct bad reviewers for each closed business (0 when there are none).
+
+    The sketches stay small, and all but exact, for businesses with few reviewers.
+    """
     businesses, reviews = load_inputs(spark, input_path)
     closed_ids = ops.closed_businesses(businesses).select("business_id").distinct()
     sketches = (
         reviews.where(is_bad(F.col("stars")))
         .join(closed_ids, "business_id", "left_semi")
         .groupBy("business_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("estimate"))
     )
     return closed_ids.join(sketches, "business_id", "left").select(
         "business_id",

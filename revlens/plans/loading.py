@@ -67,6 +67,20 @@ def _as_stored_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _replace_both(
+    spark: SparkSession, businesses: DataFrame, reviews: DataFrame, database: str, buckets: int
+) -> None:
+    """Write both tables, then switch to both: a failed write changes neither."""
+    versions = [
+        tables.write_version(spark, rows, name, key, database=database, buckets=buckets)
+        for rows, name, key in (
+            (businesses, "businesses_table", schemas.BUSINESSES_KEY),
+            (reviews, "reviews_table", schemas.REVIEWS_KEY),
+        )
+    ]
+    tables.switch_to(spark, versions, database)
+
+
 def load_tables(
     spark: SparkSession,
     input_path: str,
@@ -87,13 +101,7 @@ def load_tables(
     reviews = _review_rows(raw.read_reviews(spark, input_path, fmt))
     found = load_report(businesses, reviews).collect()
     if not found:
-        tables.replace_keyed_table(
-            spark, businesses, "businesses_table", schemas.BUSINESSES_KEY, database=database, buckets=buckets
-        )
-        tables.replace_keyed_table(
-            spark, _as_stored_reviews(reviews), "reviews_table", schemas.REVIEWS_KEY,
-            database=database, buckets=buckets,
-        )
+        _replace_both(spark, businesses, _as_stored_reviews(reviews), database, buckets)
     return spark.createDataFrame(found, REPORT_SCHEMA)
 
 
@@ -123,12 +131,7 @@ def load_tables_setting_aside(
     quality.conflicting_review_ids(reviews).write.parquet(f"{out}/conflicting_review_ids")
     kept, refused = quality.keyed_review_rows(reviews, spark.read.parquet(f"{out}/conflicting_review_ids"))
     refused.write.parquet(f"{out}/reviews")
-    tables.replace_keyed_table(
-        spark, businesses, "businesses_table", schemas.BUSINESSES_KEY, database=database, buckets=buckets
-    )
-    tables.replace_keyed_table(
-        spark, kept, "reviews_table", schemas.REVIEWS_KEY, database=database, buckets=buckets
-    )
+    _replace_both(spark, businesses, kept, database, buckets)
     return database
 
 
@@ -189,21 +192,12 @@ def delivery_report(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.unionByName(clash)
 
 
-def append_review_delivery(
-    spark: SparkSession,
-    input_path: str,
-    *,
-    database: str | None = None,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Append the later review delivery to ``reviews_table``, or refuse it whole.
+def append_review_delivery(spark: SparkSession, input_path: str, *, database: str, fmt: str = "parquet") -> DataFrame:
+    """Append the later review delivery to the stored ``reviews_table``, or refuse it whole.
 
-    The stored table is first loaded from the raw reviews (keeping the rows a keyed
-    table can hold). The delivery's columns are matched by name. If any check fails the
-    table is unchanged and the report lists why; an empty report means every delivery
-    row was appended.
+    The delivery's columns are matched by name. If any check fails the table is unchanged
+    and the report lists why; an empty report means every delivery row was appended.
     """
-    database = load_tables_setting_aside(spark, input_path, database=database, fmt=fmt)
     delivery = _review_rows(raw.read_review_updates(spark, input_path, fmt))
     stored = tables.read_table(spark, "reviews_table", database)
     found = delivery_report(delivery, stored).collect()
@@ -216,18 +210,17 @@ def upsert_review_delivery(
     spark: SparkSession,
     input_path: str,
     *,
-    database: str | None = None,
+    database: str,
     quarantine_path: str | None = None,
     buckets: int = schemas.DEFAULT_BUCKETS,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Merge the later review delivery into ``reviews_table`` and return the new table.
+    """Merge the later review delivery into the stored ``reviews_table``; returns the new table.
 
     Applied delivery rows insert new reviews or replace the stored row of their id;
     every other delivery row goes to the quarantine with its reason and leaves the
     stored row alone. Running the same delivery again changes nothing.
     """
-    database = load_tables_setting_aside(spark, input_path, database=database, fmt=fmt, buckets=buckets)
     delivery = raw.read_review_updates(spark, input_path, fmt)
     return upsert_reviews(spark, delivery, database=database, quarantine_path=quarantine_path, buckets=buckets)
 
@@ -264,16 +257,15 @@ def quarantine_reviews(
 ) -> DataFrame:
     """Split raw reviews into rows a keyed load accepts and rows it refuses.
 
-    Accepted rows go to ``accepted`` and refused rows, each with its first failing
-    reason, to ``refused`` under ``output_path``; the returned frame reads both back.
+    Accepted rows go to ``outcome=accepted`` and refused rows, each with its first failing
+    reason, to ``outcome=refused`` under ``output_path``; the returned frame reads both back.
     """
     labelled = quality.quarantine_reasons(raw.read_reviews(spark, input_path, fmt))
     if output_path is None:
         output_path = storage.new_run_folder(spark, "quarantine")
-    out = output_path.rstrip("/")
-    labelled.where(F.col("reason").isNull()).write.parquet(f"{out}/accepted")
-    labelled.where(F.col("reason").isNotNull()).write.parquet(f"{out}/refused")
-    return spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/refused"))
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("refused"))
+    labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(output_path)
+    return spark.read.schema(labelled.schema).parquet(output_path)
 
 
 def review_key_violations(spark: SparkSession, input_path: str) -> DataFrame:

@@ -116,6 +116,14 @@ WHERE review_id IN (
   GROUP BY review_id HAVING count(*) = 1)
 """
 
+# What a streamed ingest stores: ids whose distinct rows are exactly one usable row.
+INGESTED_REVIEWS = """
+WITH d AS (SELECT DISTINCT review_id, user_id, business_id, stars FROM reviews WHERE review_id IS NOT NULL)
+SELECT review_id, user_id, business_id, CAST(stars AS BIGINT) AS stars FROM d
+WHERE review_id IN (SELECT review_id FROM d GROUP BY review_id HAVING count(*) = 1)
+  AND user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL AND stars % 1 = 0
+"""
+
 STORED_BUSINESSES = """
 SELECT business_id, is_open, name
 FROM (SELECT DISTINCT business_id, is_open, name FROM businesses

@@ -30,6 +30,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import storage
 from revlens.functions.reviews import is_bad
 from revlens.sources import raw
 
@@ -149,4 +150,6 @@ def closure_prediction(spark: SparkSession, input_path: str) -> DataFrame:
     features = business_features(
         raw.read_businesses(spark, input_path), raw.read_reviews(spark, input_path), raw.read_users(spark, input_path)
     )
-    return score_closures(features)
+    # The base rate, the fit and the scores all read the features: they are written once.
+    folder = storage.new_run_folder(spark, "closure-features")
+    return score_closures(storage.kept_frame(spark, folder, "features", lambda: features))

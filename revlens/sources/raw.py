@@ -47,6 +47,11 @@ def read_users(spark: SparkSession, input_path: str, fmt: str = "parquet") -> Da
     return read_raw(spark, table_path(input_path, "users", fmt), schemas.USERS, fmt)
 
 
+def read_closures(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
+    """The log of closings, kept apart from the business listing."""
+    return read_raw(spark, table_path(input_path, "closures", fmt), "business_id string, closed_on string", fmt)
+
+
 def scan_reviews(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
     """Every raw review row with its nine declared columns, nothing dropped or cast away."""
     return read_reviews(spark, input_path, fmt).select(*schemas.REVIEWS.fieldNames())

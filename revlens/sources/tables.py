@@ -6,6 +6,11 @@ staging name, and only after that write has committed is the catalog name moved
 A failed write therefore leaves the old table readable and unchanged. Earlier version
 folders are left in place for the table's owner to expire.
 
+The catalog of a session may forget its tables when the session ends. Every switch is
+therefore also recorded next to the data, in a ``versions`` folder of the database, and a
+later session registers the recorded tables again when it first reads them. One record
+switches all tables written together.
+
 Inserts always match columns by name: the incoming frame is projected onto the table's
 own column order before the positional insert.
 """
@@ -14,10 +19,13 @@ from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import storage
+
 
 def qualified(table: str, database: str | None = None) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
@@ -38,7 +46,44 @@ def table_exists(spark: SparkSession, table: str, database: str | None = None) -
     return spark.catalog.tableExists(table, database)
 
 
+@dataclass(frozen=True)
+class Version:
+    """A written table version: where its files are and how they are laid out."""
+
+    table: str
+    folder: str
+    key: str
+    buckets: int
+    columns: str
+
+
+_VERSION_SCHEMA = "table string, folder string, key string, buckets int, columns string"
+
+
+def _recorded(spark: SparkSession, database: str | None) -> tuple[int, dict[str, Version]]:
+    """The number of the newest committed record and its tables."""
+    root = f"{database_location(spark, database)}/versions"
+    for name in reversed(storage.list_subfolders(spark, root)):
+        if storage.is_committed(spark, f"{root}/{name}"):
+            found = spark.read.schema(_VERSION_SCHEMA).json(f"{root}/{name}").collect()  # a row per table
+            return int(name.partition(".")[0]), {r["table"]: Version(**r.asDict()) for r in found}
+    return 0, {}
+
+
+def register_tables(spark: SparkSession, database: str) -> None:
+    """Make the tables that an earlier session recorded in ``database`` known to this one."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for v in _recorded(spark, database)[1].values():
+        if not table_exists(spark, v.table, database):
+            spark.sql(
+                f"CREATE TABLE {qualified(v.table, database)} ({v.columns}) USING parquet "
+                f"CLUSTERED BY (`{v.key}`) SORTED BY (`{v.key}`) INTO {v.buckets} BUCKETS LOCATION '{v.folder}'"
+            )
+
+
 def read_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    if database and not table_exists(spark, table, database):
+        register_tables(spark, database)
     return spark.table(qualified(table, database))
 
 
@@ -52,7 +97,7 @@ def _write_partitions(spark: SparkSession, buckets: int, files_per_bucket: int |
     return buckets * files_per_bucket
 
 
-def replace_keyed_table(
+def write_version(
     spark: SparkSession,
     df: DataFrame,
     table: str,
@@ -61,27 +106,47 @@ def replace_keyed_table(
     database: str | None = None,
     buckets: int = 3,
     files_per_bucket: int | None = None,
-) -> str:
-    """Replace ``table`` in full with ``df``, bucketed and sorted on ``key``.
+) -> Version:
+    """Write ``df`` as the next version of ``table``, bucketed and sorted on ``key``.
 
-    Returns the folder that now holds the table.
+    Readers keep seeing the current version until ``switch_to`` is called.
     """
-    root = database_location(spark, database)
     version = uuid.uuid4().hex[:12]
-    folder = f"{root}/{table}/v-{version}"
-    staging = f"{table}__incoming_{version}"
+    folder = f"{database_location(spark, database)}/{table}/v-{version}"
+    staging = qualified(f"{table}__incoming_{version}", database)
     (
         df.repartition(_write_partitions(spark, buckets, files_per_bucket), key)
         .write.format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", folder)
-        .saveAsTable(qualified(staging, database))
+        .saveAsTable(staging)
     )
-    # Both statements touch only the catalog; the data folders stay as they are.
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
-    return folder
+    spark.sql(f"DROP TABLE {staging}")  # the table is external: its files stay
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return Version(table, folder, key, buckets, columns)
+
+
+def switch_to(spark: SparkSession, versions: list[Version], database: str | None = None) -> None:
+    """Make ``versions`` the current ones of their tables, all with one record."""
+    name = database or spark.catalog.currentDatabase()
+    number, current = _recorded(spark, name)
+    current |= {v.table: v for v in versions}
+    record = f"{database_location(spark, name)}/versions/{number + 1:09d}.{uuid.uuid4().hex[:8]}"
+    rows = [tuple(asdict(v).values()) for v in current.values()]
+    spark.createDataFrame(rows, _VERSION_SCHEMA).coalesce(1).write.json(record)
+    for v in versions:  # only the catalog changes; the data folders stay as they are
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(v.table, name)}")
+    register_tables(spark, name)
+
+
+def replace_keyed_table(
+    spark: SparkSession, df: DataFrame, table: str, key: str, *, database: str | None = None, buckets: int = 3
+) -> str:
+    """Replace ``table`` in full with ``df``; returns the folder that now holds it."""
+    version = write_version(spark, df, table, key, database=database, buckets=buckets)
+    switch_to(spark, [version], database)
+    return version.folder
 
 
 def insert_by_name(spark: SparkSession, df: DataFrame, table: str, database: str | None = None) -> None:

@@ -50,14 +50,19 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:09d}.{uuid.uuid4().hex[:8]}"
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(batch id, folder)`` of every committed per-batch output under ``root``, in order."""
-    found = []
-    for name in storage.list_subfolders(spark, root):
-        if not name.startswith(BATCH_PREFIX):
-            continue
-        number = name[len(BATCH_PREFIX):].partition(".")[0]
-        folder = f"{root.rstrip('/')}/{name}"
-        if number.isdigit() and storage.is_committed(spark, folder):
-            found.append((int(number), folder))
-    return sorted(found)
+def _batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    names = [n for n in storage.list_subfolders(spark, root) if n.startswith(BATCH_PREFIX)]
+    return sorted((int(n[len(BATCH_PREFIX):].partition(".")[0]), f"{root.rstrip('/')}/{n}") for n in names)
+
+
+def committed_batches(spark: SparkSession, root: str, *, after: int = -1) -> list[tuple[int, str]]:
+    """``(batch id, folder)`` of the committed per-batch outputs past batch ``after``, in order."""
+    return [(n, f) for n, f in _batches(spark, root) if n > after and storage.is_committed(spark, f)]
+
+
+def newest_batch(spark: SparkSession, root: str, *, before: int | None = None) -> tuple[int, str] | None:
+    """The last committed output, of a batch earlier than ``before`` if given."""
+    for n, folder in reversed(_batches(spark, root)):
+        if (before is None or n < before) and storage.is_committed(spark, folder):
+            return n, folder
+    return None

@@ -1,8 +1,8 @@
 """Streaming friend groups: group sizes kept current while user rows arrive.
 
 The stream parses each arriving user row into friend edges, plus a marker edge from the
-user to itself so that users without friends still become vertices, and de-duplicates
-them in streaming state (a repeated user row adds nothing). Each micro-batch then merges
+user to itself so that users without friends still become vertices. A repeated user row
+adds nothing, so the stream keeps no state of its own. Each micro-batch then merges
 its new edges into the group labels: the previous labels, taken as star edges from every
 member to its label, together with the new edges go through the connected-components
 job, which converges in a few rounds because the old groups are already stars. Only the
@@ -31,8 +31,8 @@ _LABELS_SCHEMA = "id string, component string"
 
 
 def _labels_before(spark: SparkSession, labels_root: str, batch_id: int) -> DataFrame | None:
-    earlier = [f for n, f in common.committed_batches(spark, labels_root) if n < batch_id]
-    return spark.read.parquet(earlier[-1]) if earlier else None
+    earlier = common.newest_batch(spark, labels_root, before=batch_id)
+    return spark.read.parquet(earlier[1]) if earlier else None
 
 
 def merge_new_edges(labels: DataFrame, new_edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> DataFrame:
@@ -71,7 +71,7 @@ def start_friend_group_stream(
     markers = users.where(F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("src"), F.col("user_id").alias("dst")
     )
-    new_edges = fr.edge_rows(users).unionByName(markers).dropDuplicates(["src", "dst"])
+    new_edges = fr.edge_rows(users).unionByName(markers)
     labels_root = f"{state_dir}/labels"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +81,7 @@ def start_friend_group_stream(
         # Land the batch's new edges once, so the rounds below read files rather than
         # re-running the streaming plan.
         landed = f"{state_dir}/edges/{tag}"
-        batch.select("src", "dst").write.parquet(landed)
+        batch.select("src", "dst").distinct().write.parquet(landed)
         new = session.read.parquet(landed)
         previous = _labels_before(session, labels_root, batch_id)
         if previous is None:
@@ -95,10 +95,10 @@ def start_friend_group_stream(
 
 def current_groups(spark: SparkSession, state_dir: str) -> DataFrame:
     """Group sizes as of the last committed micro-batch, largest first."""
-    versions = common.committed_batches(spark, f"{state_dir.rstrip('/')}/labels")
-    if not versions:
+    version = common.newest_batch(spark, f"{state_dir.rstrip('/')}/labels")
+    if version is None:
         return spark.createDataFrame([], GROUPS_SCHEMA)
-    labels = spark.read.schema(_LABELS_SCHEMA).parquet(versions[-1][1])
+    labels = spark.read.schema(_LABELS_SCHEMA).parquet(version[1])
     return cc.sort_components(cc.component_sizes(labels))
 
 

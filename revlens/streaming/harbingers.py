@@ -57,14 +57,14 @@ def _latest_counts(spark: SparkSession, state_dir: str) -> tuple[DataFrame | Non
     """Largest count per user over the newest snapshot and the updates written after it,
     with the last batch id they cover (-1 when nothing has been written)."""
     root = state_dir.rstrip("/")
-    snapshots = common.committed_batches(spark, f"{root}/snapshots")
-    covered = snapshots[-1][0] if snapshots else -1
-    folders = [f for n, f in common.committed_batches(spark, f"{root}/updates") if n > covered]
-    if snapshots:
-        folders.append(snapshots[-1][1])
+    snapshot = common.newest_batch(spark, f"{root}/snapshots")
+    covered = snapshot[0] if snapshot else -1
+    # Listed once: a batch that lands meanwhile is in neither the counts nor the mark.
+    updates = common.committed_batches(spark, f"{root}/updates", after=covered)
+    folders = [f for _, f in updates] + ([snapshot[1]] if snapshot else [])
     if not folders:
         return None, covered
-    last = max([covered] + [n for n, _ in common.committed_batches(spark, f"{root}/updates")])
+    last = updates[-1][0] if updates else covered
     counts = spark.read.schema(RANKING_SCHEMA).parquet(*folders).groupBy("user_id").agg(
         F.max("count").cast("bigint").alias("count")
     )

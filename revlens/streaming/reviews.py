@@ -1,29 +1,26 @@
 """Streaming review ingest and streaming delivery upserts into the keyed review table.
 
 Both jobs land the stream exactly once with Spark's own Parquet file sink (its commit
-log means a restarted job neither loses nor doubles a file), keep the de-duplication
-of rows in streaming state, and then refresh the keyed, bucketed ``reviews_table`` from
-what has landed. Parquet tables have no row-level MERGE, so the refresh writes a new
-table version and moves the catalog name to it; it can run after every run of the
-stream, or on any schedule, and gives the same table however often it runs.
-
-Ingest: usable rows (every keyed column set, whole stars) are de-duplicated on the keyed
-columns; a review id with exactly one such row is stored, and every row of an id with
-several is set aside as ``conflicting_key``. Unusable rows are set aside as
-``null_field`` or ``fractional_stars``.
-
-Upsert: delivery rows are de-duplicated on the keyed columns; the refresh applies the
-whole landed delivery to the table version that was current when the stream first
-started, so an id that becomes conflicting later is reverted to its stored row.
+log means a restarted job neither loses nor doubles a file), and then refresh the keyed,
+bucketed ``reviews_table`` from what has landed. Parquet tables have no row-level MERGE, so
+the refresh writes a new table version and moves the catalog name to it; it can run after
+every run of the stream, or on any schedule, and gives the same table however often it runs.
+
+A review id is stored when all its landed rows, counting rows equal in the keyed columns as
+one, are a single usable row. Every other row is written to a quarantine with its reason.
+
+An ingest replaces the table by what has landed. An upsert changes only the ids whose landed
+rows changed since its last refresh, so what other jobs write to the table stays. It keeps
+the row that each id had before, and puts it back if the id turns out to be conflicting.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from revlens import storage
-from revlens.functions.reviews import any_null, is_usable
 from revlens.operators import merge, quality
 from revlens.sources import schemas, tables
 from revlens.streaming import common
@@ -35,62 +32,69 @@ def _landing(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
-def start_review_ingest(
-    spark: SparkSession, reviews_folder: str, state_dir: str, *, files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Start landing a review stream: accepted rows and refused rows, each exactly once."""
-    rows = common.file_stream(spark, reviews_folder, schemas.REVIEWS, files_per_trigger=files_per_trigger).select(*KEYED)
-    usable = rows.where(is_usable(KEYED)).dropDuplicates(KEYED)
-    refused = rows.where(~is_usable(KEYED)).withColumn(
-        "reason", F.when(any_null(KEYED), F.lit("null_field")).otherwise(F.lit("fractional_stars"))
-    )
-    accepted_q = common.start(
-        usable.writeStream.format("parquet").outputMode("append").option("path", _landing(state_dir, "usable")),
-        _landing(state_dir, "checkpoints/usable"),
-        available_now=available_now,
-    )
-    refused_q = common.start(
-        refused.writeStream.format("parquet").outputMode("append").option("path", _landing(state_dir, "refused")),
-        _landing(state_dir, "checkpoints/refused"),
-        available_now=available_now,
-    )
-    return [accepted_q, refused_q]
-
-
-def _landed(spark: SparkSession, folder: str, schema) -> DataFrame:
-    if storage.path_exists(spark, f"{folder}/_spark_metadata"):
-        return spark.read.schema(schema).parquet(folder)
-    return spark.createDataFrame([], schema)
+_KEYED_SCHEMA = "review_id string, user_id string, business_id string, stars double"
+_STORED_SCHEMA = "review_id string, user_id string, business_id string, stars long"
+
+
+def start_landing(
+    spark: SparkSession, folder: str, state_dir: str, *, files_per_trigger: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start landing a review stream under ``state_dir``, every row exactly once."""
+    rows = common.file_stream(spark, folder, schemas.REVIEWS, files_per_trigger=files_per_trigger).select(*KEYED)
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", _landing(state_dir, "landed"))
+    return common.start(writer, _landing(state_dir, "checkpoint"), available_now=available_now)
+
+
+def _decided(spark: SparkSession, state_dir: str, refresh: str) -> DataFrame:
+    """Decisions on the distinct landed rows, written under ``refresh`` with the quarantine."""
+    landed = _landing(state_dir, "landed")
+    if storage.path_exists(spark, f"{landed}/_spark_metadata"):
+        rows = spark.read.schema(_KEYED_SCHEMA).parquet(landed)
+    else:
+        rows = spark.createDataFrame([], _KEYED_SCHEMA)
+    merge.delivery_decisions(rows).write.parquet(f"{refresh}/decisions")
+    decisions = spark.read.parquet(f"{refresh}/decisions")
+    decisions.where(F.col("reason").isNotNull()).write.parquet(f"{refresh}/quarantine")
+    return decisions
 
 
-_KEYED_SCHEMA = "review_id string, user_id string, business_id string, stars double"
+def _next_refresh(spark: SparkSession, state_dir: str) -> str:
+    done = common.newest_batch(spark, _landing(state_dir, "refreshed"))
+    return common.batch_folder(_landing(state_dir, "refresh"), done[0] + 1 if done else 0)
+
+
+def _finish_refresh(spark: SparkSession, state_dir: str, refresh: str) -> None:
+    number = int(refresh.rsplit("=", 1)[1].partition(".")[0])
+    marker = spark.createDataFrame([(refresh,)], "refresh string").coalesce(1)
+    marker.write.json(common.batch_folder(_landing(state_dir, "refreshed"), number))
+
+
+def _last_refresh(spark: SparkSession, state_dir: str) -> str | None:
+    done = common.newest_batch(spark, _landing(state_dir, "refreshed"))
+    return spark.read.json(done[1]).first()["refresh"] if done else None
+
+
+def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The distinct landed rows that the last refresh didn't store, each with its reason."""
+    return spark.read.parquet(f"{_last_refresh(spark, state_dir)}/quarantine")
+
+
+def _applied(decisions: DataFrame) -> DataFrame:
+    usable = decisions.where(F.col("reason").isNull())
+    return usable.select("review_id", "user_id", "business_id", F.col("stars").cast("bigint").alias("stars"))
 
 
 def refresh_ingested_table(
     spark: SparkSession, state_dir: str, *, database: str, buckets: int = schemas.DEFAULT_BUCKETS
 ) -> DataFrame:
     """Rebuild ``reviews_table`` from the landed rows; returns the stored table."""
-    usable = _landed(spark, _landing(state_dir, "usable"), _KEYED_SCHEMA)
-    conflicting = quality.key_violations(usable, "review_id").select(F.col("review_id").alias("__id"))
-    kept = usable.join(conflicting, F.col("review_id") == F.col("__id"), "left_anti").select(
-        "review_id", "user_id", "business_id", F.col("stars").cast("bigint").alias("stars")
-    )
+    refresh = _next_refresh(spark, state_dir)
+    kept = _applied(_decided(spark, state_dir, refresh))
     tables.replace_keyed_table(spark, kept, "reviews_table", schemas.REVIEWS_KEY, database=database, buckets=buckets)
+    _finish_refresh(spark, state_dir, refresh)
     return tables.read_table(spark, "reviews_table", database)
 
 
-def ingest_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every landed row the keyed table does not hold, with its reason."""
-    usable = _landed(spark, _landing(state_dir, "usable"), _KEYED_SCHEMA)
-    refused = _landed(spark, _landing(state_dir, "refused"), _KEYED_SCHEMA + ", reason string")
-    conflicting = quality.key_violations(usable, "review_id").select(F.col("review_id").alias("__id"))
-    clashes = usable.join(conflicting, F.col("review_id") == F.col("__id"), "left_semi").withColumn(
-        "reason", F.lit("conflicting_key")
-    )
-    return refused.unionByName(clashes)
-
-
 def streaming_review_ingest(
     spark: SparkSession,
     reviews_folder: str,
@@ -103,54 +107,34 @@ def streaming_review_ingest(
     from revlens.plans.loading import prepare_database
 
     state_dir = state_dir or storage.new_run_folder(spark, "review-ingest")
-    for q in start_review_ingest(spark, reviews_folder, state_dir, files_per_trigger=files_per_trigger):
-        common.finish(q)
+    common.finish(start_landing(spark, reviews_folder, state_dir, files_per_trigger=files_per_trigger))
     return refresh_ingested_table(spark, state_dir, database=prepare_database(spark, database))
 
 
-def start_delivery_stream(
-    spark: SparkSession, delivery_folder: str, state_dir: str, *, files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Start landing a review delivery stream, de-duplicated on the keyed columns."""
-    rows = common.file_stream(spark, delivery_folder, schemas.REVIEWS, files_per_trigger=files_per_trigger)
-    distinct_rows = rows.select(*KEYED).dropDuplicates(KEYED)
-    return common.start(
-        distinct_rows.writeStream.format("parquet").outputMode("append").option("path", _landing(state_dir, "delivery")),
-        _landing(state_dir, "checkpoints/delivery"),
-        available_now=available_now,
-    )
-
-
-def _base_version(spark: SparkSession, state_dir: str, database: str) -> str:
-    """The table folder current when this delivery stream first ran (recorded once)."""
-    marker = _landing(state_dir, "base")
-    if not storage.is_committed(spark, marker):
-        info = spark.sql(f"DESCRIBE TABLE EXTENDED {tables.qualified('reviews_table', database)}")
-        location = info.where(F.col("col_name") == "Location").first()["data_type"]
-        spark.createDataFrame([(location,)], "location string").coalesce(1).write.json(marker)
-    return spark.read.json(marker).first()["location"]
-
-
 def refresh_upserted_table(
     spark: SparkSession, state_dir: str, *, database: str, buckets: int = schemas.DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Apply the whole landed delivery to the base table version; returns the new table.
-
-    Delivery rows not applied are written, with their reason, to a fresh ``quarantine``
-    folder under ``state_dir/refresh``.
-    """
-    base = spark.read.parquet(_base_version(spark, state_dir, database))
-    refresh = common.batch_folder(_landing(state_dir, "refresh"), 0)
-    merge.delivery_decisions(_landed(spark, _landing(state_dir, "delivery"), _KEYED_SCHEMA)).write.parquet(
-        f"{refresh}/decisions"
-    )
-    decisions = spark.read.parquet(f"{refresh}/decisions")
-    decisions.where(F.col("reason").isNotNull()).write.parquet(f"{refresh}/quarantine")
-    tables.replace_keyed_table(
-        spark, merge.merge_delivery(base, decisions), "reviews_table", schemas.REVIEWS_KEY,
-        database=database, buckets=buckets,
-    )
+    """Apply what changed in the landed delivery to ``reviews_table``; returns the new table."""
+    stored = tables.read_table(spark, "reviews_table", database).select(*KEYED)
+    last, refresh = _last_refresh(spark, state_dir), _next_refresh(spark, state_dir)
+    now = _applied(_decided(spark, state_dir, refresh))
+    before = _applied(spark.read.parquet(f"{last}/decisions")) if last else spark.createDataFrame([], _STORED_SCHEMA)
+    changed, gone = now.exceptAll(before), before.join(now, "review_id", "left_anti")
+
+    # The row each id had before this stream first touched it, null fields if it had none. A
+    # refresh that was stopped has left its own here, so the earliest one counts.
+    root = _landing(state_dir, "originals")
+    kept = [folder for _, folder in common.committed_batches(spark, root)]
+    known = spark.read.parquet(*kept) if kept else spark.createDataFrame([], _STORED_SCHEMA)
+    first_seen = changed.select("review_id").join(known, "review_id", "left_anti").join(stored, "review_id", "left")
+    number = int(refresh.rsplit("=", 1)[1].partition(".")[0])
+    first_seen.select(*KEYED).write.parquet(common.batch_folder(root, number))
+
+    restored = known.join(gone, "review_id", "left_semi").where(F.col("user_id").isNotNull())
+    touched = changed.select("review_id").unionByName(gone.select("review_id"))
+    merged = stored.join(touched, "review_id", "left_anti").unionByName(changed).unionByName(restored.select(*KEYED))
+    tables.replace_keyed_table(spark, merged, "reviews_table", schemas.REVIEWS_KEY, database=database, buckets=buckets)
+    _finish_refresh(spark, state_dir, refresh)
     return tables.read_table(spark, "reviews_table", database)
 
 
@@ -164,6 +148,5 @@ def streaming_upsert_reviews(
 ) -> DataFrame:
     """Land every delivery file that has arrived and apply the delivery to the table."""
     state_dir = state_dir or storage.new_run_folder(spark, "review-upsert")
-    _base_version(spark, state_dir, database)
-    common.finish(start_delivery_stream(spark, delivery_folder, state_dir, files_per_trigger=files_per_trigger))
+    common.finish(start_landing(spark, delivery_folder, state_dir, files_per_trigger=files_per_trigger))
     return refresh_upserted_table(spark, state_dir, database=database)

@@ -1,10 +1,11 @@
 """The batch entry point, its command line, and closure prediction."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
-from conftest import data_dir, duck, rows
+from reference import data_dir, duck, rows
 
 from revlens.plans import batch, groups_sql, harbingers_sql, prediction
 from revlens.sources import raw
@@ -77,8 +78,29 @@ def test_prediction_features_and_scores(spark):
     listed = spark.read.parquet(f"{folder}/businesses.parquet").where("business_id IS NOT NULL")
     assert scored.count() == listed.select("business_id").distinct().count()
     assert scored.where("closure_probability < 0 OR closure_probability > 1").count() == 0
-    auc = prediction.holdout_auc(scored)
-    assert 0.0 <= auc <= 1.0
+
+
+def test_prediction_finds_a_planted_signal(spark):
+    # Made up for the test: businesses that close get mostly bad reviews.
+    rng = random.Random(4)
+    businesses = [(f"b{i}", int(i % 3 > 0)) for i in range(600)]
+    reviews = [
+        (f"u{rng.randrange(300)}", b, float(rng.choice([1, 2, 2, 4] if not is_open else [3, 4, 5, 2])))
+        for b, is_open in businesses
+        for _ in range(8)
+    ]
+    features = prediction.business_features(
+        spark.createDataFrame(businesses, "business_id string, is_open long"),
+        spark.createDataFrame(reviews, "user_id string, business_id string, stars double"),
+    )
+    assert prediction.holdout_auc(prediction.score_closures(features.checkpoint())) > 0.85
+
+
+def test_groups_from_json_equal_those_from_parquet(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    raw.read_users(spark, folder).write.json(f"{tmp_path}/users.json")
+    from_json = batch.run_jobs(spark, str(tmp_path), jobs=["groups"], fmt="json", preview=False)
+    assert rows(from_json) == rows(batch.run_jobs(spark, folder, jobs=["groups"], preview=False))
 
 
 def test_command_line_end_to_end(tmp_path):

@@ -3,7 +3,8 @@
 import random
 
 import pytest
-from conftest import data_dir, duck, rows
+from pyspark.sql import functions as F
+from reference import data_dir, duck, rows
 
 from revlens.operators import cliques, components as cc, friends as fr
 from revlens.plans import groups, groups_sql
@@ -137,6 +138,59 @@ def test_components_resume_after_stop(spark, tmp_path):
         cc.connected_components(vdf, other, state)
 
 
+class _Stopped(Exception):
+    """Raised in place of a write, as if the job had been stopped there."""
+
+
+def _stop_at_write(monkeypatch, nth):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    write, count = DataFrameWriter.parquet, iter(range(1, 10_000))
+
+    def parquet(self, path, *args, **kwargs):
+        if next(count) == nth:
+            raise _Stopped
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("nth", [1, 2, 3, 4, 6, 9])
+def test_components_resume_after_a_stop_at_any_write(spark, tmp_path, monkeypatch, nth):
+    edges = [(f"p{i:02d}", f"p{i + 1:02d}") for i in range(40)]
+    vdf = spark.createDataFrame([(v,) for e in edges for v in e], "id string")
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    with monkeypatch.context() as patched, pytest.raises(_Stopped):
+        _stop_at_write(patched, nth)
+        cc.connected_components(vdf, edf, str(tmp_path / "cc"))
+    got = dict(rows(cc.connected_components(vdf, edf, str(tmp_path / "cc"))))
+    assert set(got.values()) == {"p00"} and len(got) == 41
+
+
+def test_a_hub_is_split_over_tasks(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = spark.range(2, 60_000).selectExpr("id AS src", "if(id % 10 = 0, id - 1, 1) AS dst")
+        pairs.repartition(8).write.parquet(str(tmp_path / "edges"))
+        edges = spark.read.parquet(str(tmp_path / "edges"))
+        edges.groupBy(F.col("src").alias("__u")).agg(F.min("dst").alias("__m")).write.parquet(str(tmp_path / "nearest"))
+        moved = cc.repointed(edges, spark.read.parquet(str(tmp_path / "nearest")))
+        assert moved.groupBy().count().first()[0] == 59_998
+        moved.collect()
+        assert "skew" in moved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_hops_are_shortest_paths(spark, tmp_path):
     users = _users(spark, {"a": "b, c", "b": "d", "d": "e", "c": "e", "f": "None", "e": "a"})
     graph = groups.build_graph(users, str(tmp_path / "g"))
@@ -235,14 +289,15 @@ def test_matches_reference_sql(spark, data, job, sql, ordered):
     assert got == want
 
 
-def test_hops_resume_after_stop(spark, tmp_path):
+def test_hops_resume_after_stop(spark, tmp_path, monkeypatch):
     chain = {f"p{i:02d}": f"p{i + 1:02d}" for i in range(12)}
     users = _users(spark, {**chain, "q": "None"})
     graph = groups.build_graph(users, str(tmp_path / "g"))
     membership = groups.membership_of(graph)
     state = str(tmp_path / "h")
-    with pytest.raises(RuntimeError):
-        cc.hops_from_labels(membership, graph.edges, state, max_levels=3)
+    with monkeypatch.context() as patched, pytest.raises(_Stopped):
+        _stop_at_write(patched, 8)
+        cc.hops_from_labels(membership, graph.edges, state)
     resumed = sorted(rows(cc.hops_from_labels(membership, graph.edges, state)))
     fresh = sorted(rows(cc.hops_from_labels(membership, graph.edges, str(tmp_path / "h2"))))
     assert resumed == fresh

@@ -4,7 +4,7 @@ import json
 import os
 
 import pytest
-from conftest import data_dir, duck, rows
+from reference import data_dir, duck, rows
 
 from revlens.operators import harbingers as ops
 from revlens.plans import harbingers, harbingers_sql
@@ -200,3 +200,14 @@ def test_ranking_matches_rules_on_generated_rows(spark):
     collect()
     for businesses, reviews in samples[:12]:
         assert _rank(spark, businesses, reviews) == _ranking_by_rules(businesses, reviews)
+
+
+def test_estimates_of_small_businesses_are_close(spark, tmp_path):
+    businesses = spark.range(3000).selectExpr("concat('b', id) AS business_id", "cast(id AS string) AS name", "0L AS is_open")
+    businesses.write.parquet(str(tmp_path / "businesses.parquet"))
+    spark.range(3000).selectExpr("concat('b', id) AS business_id", "explode(sequence(0L, id % 19)) AS n").selectExpr(
+        "business_id", "concat(business_id, 'u', n) AS user_id", "1.0D AS stars"
+    ).write.parquet(str(tmp_path / "reviews.parquet"))
+    for business, guess in rows(harbingers.approx_bad_reviewers_per_business(spark, str(tmp_path))):
+        exact = int(business[1:]) % 19 + 1
+        assert abs(guess - exact) <= 0.05 * exact

@@ -3,10 +3,10 @@
 import os
 
 import pytest
-from conftest import data_dir, duck, rows
+from reference import data_dir, duck, rows
 
 from revlens.plans import groups_sql, harbingers_sql, loading, loading_sql
-from revlens.sources import raw
+from revlens.sources import raw, tables
 from revlens.streaming import groups as group_stream
 from revlens.streaming import harbingers as harbinger_stream
 from revlens.streaming import reviews as review_stream
@@ -61,14 +61,40 @@ def test_streaming_ingest_restart(spark, tmp_path):
     review_stream.streaming_review_ingest(spark, landing, state_dir=state)
     rest()
     got = rows(review_stream.streaming_review_ingest(spark, landing, state_dir=state))
-    assert _sorted(got) == _sorted(duck(folder).execute(loading_sql.STORED_REVIEWS).fetchall())
+    assert _sorted(got) == _sorted(duck(folder).execute(loading_sql.INGESTED_REVIEWS).fetchall())
     stored_rows = {(r[0], r[1], r[2], float(r[3])) for r in got}
-    quarantined = review_stream.ingest_quarantine(spark, state)
-    assert not stored_rows & {tuple(r)[:4] for r in quarantined.collect()}
-    assert len({r[0] for r in got}) == len(got)
-    total = spark.read.parquet(os.path.join(folder, "reviews.parquet")).count()
-    landed = spark.read.parquet(f"{state}/usable").count() + spark.read.parquet(f"{state}/refused").count()
-    assert landed <= total
+    refused = {tuple(r)[:4] for r in review_stream.quarantine(spark, state).collect()}
+    everything = spark.read.parquet(os.path.join(folder, "reviews.parquet"))
+    assert stored_rows.isdisjoint(refused)
+    assert stored_rows | refused == {tuple(r) for r in everything.select(*review_stream.KEYED).collect()}
+
+
+def _land_reviews(spark, landing, name, found):
+    schema = "review_id string, user_id string, business_id string, stars double"
+    spark.createDataFrame(found, schema).write.parquet(os.path.join(landing, name))
+
+
+def test_ingest_sets_aside_an_id_with_a_usable_and_an_unusable_row(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land_reviews(spark, landing, "a", [("r1", "u", "b", 2.0), ("r1", "u", None, 2.0), ("r2", "u", "b", 4.0)])
+    state = str(tmp_path / "state")
+    assert rows(review_stream.streaming_review_ingest(spark, landing, state_dir=state)) == [("r2", "u", "b", 4)]
+    reasons = {tuple(r)[2:] for r in review_stream.quarantine(spark, state).collect()}
+    assert reasons == {("b", 2.0, "conflicting_key"), (None, 2.0, "null_field")}
+
+
+def test_upsert_stream_keeps_other_jobs_rows_and_restores_conflicting_ids(spark, tmp_path):
+    database = loading.prepare_database(spark, None)
+    schema = "review_id string, user_id string, business_id string, stars long"
+    start = spark.createDataFrame([("r1", "u", "b", 1), ("r2", "u", "b", 2)], schema)
+    tables.replace_keyed_table(spark, start, "reviews_table", "review_id", database=database)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    run = lambda: sorted(rows(review_stream.streaming_upsert_reviews(spark, landing, database=database, state_dir=state)))
+    _land_reviews(spark, landing, "a", [("r1", "u", "b", 5.0), ("r3", "u", "b", 3.0)])
+    assert run() == [("r1", "u", "b", 5), ("r2", "u", "b", 2), ("r3", "u", "b", 3)]
+    tables.insert_by_name(spark, spark.createDataFrame([("r9", "u", "b", 4)], schema), "reviews_table", database)
+    _land_reviews(spark, landing, "b", [("r1", "u", "b", 4.0), ("r3", "v", "b", 3.0)])
+    assert run() == [("r1", "u", "b", 1), ("r2", "u", "b", 2), ("r9", "u", "b", 4)]
 
 
 def test_streaming_friend_groups_restart(spark, tmp_path):

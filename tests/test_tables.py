@@ -1,13 +1,15 @@
 """Keyed stored tables: checked loads, appends, upserts, quarantine and quality reports."""
 
 import os
+import subprocess
+import sys
 import uuid
 
 import pytest
-from conftest import data_dir, duck, rows
+from reference import data_dir, duck, rows
 
 from revlens.operators import quality
-from revlens.plans import harbingers, loading, loading_sql
+from revlens.plans import closure_warnings, closure_warnings_sql, harbingers, loading, loading_sql
 from revlens.sources import raw, tables
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date")
@@ -79,9 +81,46 @@ def test_refused_load_leaves_old_tables(spark, tmp_path, businesses, reviews, ex
     assert sorted(rows(tables.read_table(spark, "businesses_table", db))) == [("b1", 0, "One"), ("b2", 1, None)]
 
 
+def test_deliveries_add_up_and_a_refused_one_changes_nothing(spark, tmp_path):
+    db = _db(spark, tmp_path)
+    first = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=[("r4", "u4", "b2", 2.0)])
+    second = _delivery(tmp_path, spark, [], [], updates=[("r5", "u5", "b2", 4.0)])
+    clashing = _delivery(tmp_path, spark, [], [], updates=[("r5", "u5", "b2", 1.0), ("r6", "u6", "b2", 1.0)])
+    loading.load_tables(spark, first, database=db)
+    assert rows(loading.append_review_delivery(spark, first, database=db)) == []
+    assert rows(loading.append_review_delivery(spark, second, database=db)) == []
+    assert rows(loading.append_review_delivery(spark, clashing, database=db)) == [("stored_key", "review_id", 1)]
+    ids = lambda: sorted(r[0] for r in rows(tables.read_table(spark, "reviews_table", db)))
+    assert ids() == ["r1", "r2", "r3", "r4", "r5"]
+    loading.upsert_review_delivery(spark, clashing, database=db)
+    assert ids() == ["r1", "r2", "r3", "r4", "r5", "r6"]
+
+
+def test_another_process_ranks_from_the_stored_tables(spark, tmp_path):
+    folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS)
+
+    def run(*args):
+        done = subprocess.run(
+            [sys.executable, "-m", "revlens", *args, "-i", folder, "-o", str(tmp_path / args[0])],
+            env=os.environ
+            | {
+                "PYTHONPATH": os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), *sys.path]),
+                "PYSPARK_SUBMIT_ARGS": f"--conf spark.sql.warehouse.dir={tmp_path}/warehouse --conf spark.ui.enabled=false "
+                f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell",
+            },
+            cwd=tmp_path, capture_output=True, text=True, timeout=300,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]
+
+    run("load")
+    run("harbingers", "--source", "tables")
+    assert rows(spark.read.csv(str(tmp_path / "harbingers/harbingers.csv"))) == [("u1", "1")]
+
+
 def test_append_matches_columns_by_name(spark, tmp_path):
     folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=[("r4", "u4", "b2", 2.0)])
     db = _db(spark, tmp_path)
+    loading.load_tables(spark, folder, database=db)
     assert rows(loading.append_review_delivery(spark, folder, database=db)) == []
     assert ("r4", "u4", "b2", 2) in rows(tables.read_table(spark, "reviews_table", db))
 
@@ -91,6 +130,7 @@ def test_append_refused_on_stored_key(spark, tmp_path):
         tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=[("r1", "u1", "b1", 4.0), ("r5", None, "b1", 1.5)]
     )
     db = _db(spark, tmp_path)
+    loading.load_tables(spark, folder, database=db)
     report = sorted(rows(loading.append_review_delivery(spark, folder, database=db)))
     assert report == [("fractional", "stars", 1), ("null", "user_id", 1), ("stored_key", "review_id", 1)]
     assert len(rows(tables.read_table(spark, "reviews_table", db))) == 3
@@ -106,6 +146,7 @@ def test_upsert_is_idempotent(spark, tmp_path):
     folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=updates)
     db = _db(spark, tmp_path)
     quarantine = str(tmp_path / "q1")
+    loading.load_tables(spark, folder, database=db)
     first = sorted(rows(loading.upsert_review_delivery(spark, folder, database=db, quarantine_path=quarantine)))
     assert first == [("r1", "u1", "b1", 4), ("r2", "u2", "b1", 5), ("r3", "u1", "b2", 1), ("r9", "u9", "b2", 1)]
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{quarantine}/review_delivery").collect())
@@ -145,13 +186,17 @@ def test_keyed_rows_split(spark):
 def test_quarantine_job_writes_two_outputs(spark, tmp_path):
     out = str(tmp_path / "quarantine")
     got = rows(loading.quarantine_reviews(spark, data_dir("odd"), output_path=out))
-    accepted = spark.read.parquet(f"{out}/accepted")
+    accepted = spark.read.parquet(f"{out}/outcome=accepted")
     assert accepted.where("reason IS NOT NULL").count() == 0
     assert accepted.count() == accepted.select("review_id").distinct().count()
-    assert spark.read.parquet(f"{out}/refused").where("reason IS NULL").count() == 0
+    assert spark.read.parquet(f"{out}/outcome=refused").where("reason IS NULL").count() == 0
     assert len(got) == spark.read.parquet(os.path.join(data_dir("odd"), "reviews.parquet")).count()
 
 
+def _on_loaded_tables(job):
+    return lambda spark, folder: job(spark, folder, database=loading.load_tables_setting_aside(spark, folder))
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job,sql,ordered",
@@ -167,10 +212,13 @@ def test_quarantine_job_writes_two_outputs(spark, tmp_path):
         (loading.quarantine_reviews, loading_sql.QUARANTINE_REVIEWS, False),
         (loading.load_tables, loading_sql.LOAD_TABLES, False),
         (loading.harbingers_from_tables, loading_sql.HARBINGERS_FROM_TABLES, True),
-        (loading.append_review_delivery, loading_sql.APPEND_REVIEW_DELIVERY, False),
-        (loading.upsert_review_delivery, loading_sql.UPSERT_REVIEW_DELIVERY, False),
+        (_on_loaded_tables(loading.append_review_delivery), loading_sql.APPEND_REVIEW_DELIVERY, False),
+        (_on_loaded_tables(loading.upsert_review_delivery), loading_sql.UPSERT_REVIEW_DELIVERY, False),
         (loading.stored_reviews, loading_sql.STORED_REVIEWS, False),
         (loading.stored_businesses, loading_sql.STORED_BUSINESSES, False),
+        (closure_warnings.harbinger_lead_time, closure_warnings_sql.LEAD_TIMES, False),
+        (closure_warnings.closure_watchlist, closure_warnings_sql.WATCHLIST, True),
+        (closure_warnings.harbinger_hit_rates, closure_warnings_sql.HIT_RATES, False),
         (harbingers.project_reviews, loading_sql.PROJECT_REVIEWS, False),
         (harbingers.project_businesses, loading_sql.PROJECT_BUSINESSES, False),
         (raw.scan_reviews, loading_sql.SCAN_REVIEWS, False),
