@@ -265,7 +265,7 @@ def quarantine_reviews(
         output_path = storage.new_run_folder(spark, "quarantine")
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("refused"))
     labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(output_path)
-    return spark.read.schema(labelled.schema).parquet(output_path)
+    return spark.read.parquet(output_path).select(*labelled.columns)
 
 
 def review_key_violations(spark: SparkSession, input_path: str) -> DataFrame:

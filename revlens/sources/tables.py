@@ -43,7 +43,7 @@ def database_location(spark: SparkSession, database: str | None) -> str:
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
 
 
 @dataclass(frozen=True)
