@@ -9,6 +9,7 @@ between; each counts once per text.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,7 +44,7 @@ class Ftrl:
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 12.0
     l2: float = 1.0
     epochs: int = 3
 
@@ -52,12 +53,19 @@ class Ftrl:
         return np.where(np.abs(z) <= self.l1, 0.0, shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2))
 
     def train(self, texts: list[np.ndarray], labels: list[int]) -> np.ndarray:
-        """Weights of all buckets after ``epochs`` passes over the examples in order."""
+        """Weights of all buckets after ``epochs`` passes over the examples in order.
+
+        The rarer label counts more, by the root of how much rarer it is: else the penalty
+        leaves many of its texts just short of a probability of one half.
+        """
         z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        ones = sum(labels)
+        rarity = math.sqrt((len(labels) - ones) / ones) if 0 < ones < len(labels) else 1.0
+        importance = (max(1 / rarity, 1.0), max(rarity, 1.0))
         for _ in range(self.epochs):
             for active, label in zip(texts, labels):
                 w = self.weights(z[active], n[active])
-                gradient = probability(w.sum()) - label
+                gradient = (probability(w.sum()) - label) * importance[label]
                 rate = (np.sqrt(n[active] + gradient**2) - np.sqrt(n[active])) / self.alpha
                 z[active] += gradient - rate * w
                 n[active] += gradient**2
