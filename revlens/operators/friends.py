@@ -25,8 +25,11 @@ from revlens.functions.friends import (
 )
 
 
-def raw_tokens(users: DataFrame, friends: str = "friends") -> DataFrame:
-    """``(user_id, tokens)``: the raw tokens of each list, whatever type the list arrived in."""
+def raw_tokens(users: DataFrame, *carried: str, friends: str = "friends") -> DataFrame:
+    """``(user_id, tokens)``: the raw tokens of each list, whatever type the list arrived in.
+
+    Columns named in ``carried`` come first, as they are.
+    """
     dtype = users.schema[friends].dataType
     if isinstance(dtype, T.ArrayType):
         tokens = F.col(friends)
@@ -34,7 +37,7 @@ def raw_tokens(users: DataFrame, friends: str = "friends") -> DataFrame:
         tokens = split_friends(F.col(friends))
     else:
         raise TypeError(f"friend lists must be text or an array of text, not {dtype.simpleString()}")
-    return users.select("user_id", tokens.alias("tokens"))
+    return users.select(*carried, "user_id", tokens.alias("tokens"))
 
 
 def user_adjacency(users: DataFrame) -> DataFrame:
@@ -46,13 +49,16 @@ def user_adjacency(users: DataFrame) -> DataFrame:
     return raw_tokens(users).withColumnRenamed("tokens", "friends")
 
 
-def edge_rows(users: DataFrame) -> DataFrame:
-    """One ``(src, dst)`` row per surviving token, repeats included (no shuffle)."""
-    tokens = raw_tokens(users).where(F.col("user_id").isNotNull())
+def edge_rows(users: DataFrame, *carried: str) -> DataFrame:
+    """One ``(src, dst)`` row per surviving token, repeats included (no shuffle).
+
+    Columns named in ``carried`` come first, as they are.
+    """
+    tokens = raw_tokens(users, *carried).where(F.col("user_id").isNotNull())
     return (
-        tokens.select("user_id", F.explode("tokens").alias("token"))
+        tokens.select(*carried, "user_id", F.explode("tokens").alias("token"))
         .where(keep_token(F.col("token")))
-        .select(F.col("user_id").alias("src"), trim_spaces(F.col("token")).alias("dst"))
+        .select(*carried, F.col("user_id").alias("src"), trim_spaces(F.col("token")).alias("dst"))
     )
 
 

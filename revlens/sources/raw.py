@@ -47,6 +47,13 @@ def read_users(spark: SparkSession, input_path: str, fmt: str = "parquet") -> Da
     return read_raw(spark, table_path(input_path, "users", fmt), schemas.USERS, fmt)
 
 
+def read_user_updates(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
+    """Later deliveries of user rows, stacked and numbered by ``delivery``."""
+    return read_raw(
+        spark, table_path(input_path, "user_updates", fmt), "delivery long, user_id string, friends string", fmt
+    )
+
+
 def read_closures(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
     """The log of closings, kept apart from the business listing."""
     return read_raw(spark, table_path(input_path, "closures", fmt), "business_id string, closed_on string", fmt)

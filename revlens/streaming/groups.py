@@ -35,25 +35,6 @@ def _labels_before(spark: SparkSession, labels_root: str, batch_id: int) -> Data
     return spark.read.parquet(earlier[1]) if earlier else None
 
 
-def merge_new_edges(labels: DataFrame, new_edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> DataFrame:
-    """Group labels after adding ``new_edges`` to the graph that ``labels`` describes.
-
-    Only the groups the new edges touch are recomputed: their members, as star edges to
-    their labels, plus the new edges go through connected components; every other group
-    keeps its label. New vertices enter as they appear in the new edges.
-    """
-    ends = new_edges.select(F.col("src").alias("id")).unionByName(new_edges.select(F.col("dst").alias("id")))
-    touched = labels.join(ends.distinct(), "id", "left_semi").select("component").distinct()
-    affected = labels.join(touched, "component", "left_semi")
-    kept = labels.join(touched, "component", "left_anti")
-    edges = new_edges.select("src", "dst").unionByName(
-        affected.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-    )
-    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-    merged = cc.connected_components(vertices, edges, state_dir, max_rounds=max_rounds)
-    return kept.select("id", "component").unionByName(merged)
-
-
 def start_friend_group_stream(
     spark: SparkSession,
     users_folder: str,
@@ -86,7 +67,7 @@ def start_friend_group_stream(
         previous = _labels_before(session, labels_root, batch_id)
         if previous is None:
             previous = session.createDataFrame([], _LABELS_SCHEMA)
-        labels = merge_new_edges(previous, new, f"{state_dir}/rounds/{tag}", max_rounds=max_rounds)
+        labels = cc.merge_new_edges(previous, new, f"{state_dir}/rounds/{tag}", max_rounds=max_rounds)
         labels.write.parquet(target)
 
     writer = new_edges.writeStream.outputMode("append").foreachBatch(merge_batch)

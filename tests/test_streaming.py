@@ -143,7 +143,7 @@ def test_merge_touches_only_affected_groups(spark, tmp_path):
     e1, e2 = spark.createDataFrame(first, schema), spark.createDataFrame(second, schema)
     v1 = e1.select("src").withColumnRenamed("src", "id")
     labels = cc.connected_components(v1, e1, str(tmp_path / "a"))
-    merged = dict(rows(group_stream.merge_new_edges(labels, e2, str(tmp_path / "b"))))
+    merged = dict(rows(cc.merge_new_edges(labels, e2, str(tmp_path / "b"))))
     everything = spark.createDataFrame(first + second, schema)
     vertices = everything.selectExpr("src AS id").unionByName(everything.selectExpr("dst AS id"))
     assert merged == dict(rows(cc.connected_components(vertices, everything, str(tmp_path / "c"))))
