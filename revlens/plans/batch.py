@@ -4,6 +4,7 @@ Jobs:
 
 * ``load`` - full refresh of the keyed stored tables from the raw files (runs first, so
   a harbinger ranking from tables in the same call sees the fresh tables);
+* ``merge`` - a later review delivery merged into the stored reviews as they are;
 * ``groups`` - friend-group sizes, written as ``cliques.csv`` under the output folder;
 * ``harbingers`` - the harbinger ranking, written as ``harbingers.csv``.
 
@@ -23,7 +24,7 @@ from revlens import storage
 from revlens.plans import groups, harbingers, loading
 from revlens.sources import tables
 
-JOBS = ("load", "groups", "harbingers")
+JOBS = ("load", "merge", "groups", "harbingers")
 #: The stored tables' database unless another one is named.
 DATABASE = "revlens"
 
@@ -46,12 +47,15 @@ def run_jobs(
     source: str = "files",
     database: str = DATABASE,
     fmt: str = "parquet",
+    set_aside: bool = False,
     preview: bool = True,
 ) -> DataFrame:
     """Run ``jobs`` and return their results stacked as ``(job, id, count)``.
 
     Group rows carry the group label as ``id``; harbinger rows carry the user id. Each
-    part is also written, in its own order, to its CSV folder under ``output_path``.
+    part is also written, in its own order, to its CSV folder under ``output_path``. Rows
+    that a load with ``set_aside`` or a merge does not apply go, with a reason, to its
+    ``quarantine`` folder; any other load is refused whole if a check fails.
     """
     chosen = [j for j in JOBS if j in set(jobs)]
     unknown = set(jobs) - set(JOBS)
@@ -62,7 +66,11 @@ def run_jobs(
         return spark.createDataFrame([], RESULT_SCHEMA)
     if output_path is None:
         output_path = storage.new_run_folder(spark, "batch")
-    if "load" in chosen:
+    if "load" in chosen and set_aside:
+        loading.load_tables_setting_aside(
+            spark, input_path, database=database, quarantine_path=f"{output_path.rstrip('/')}/quarantine", fmt=fmt
+        )
+    elif "load" in chosen:
         report = loading.load_tables(spark, input_path, database=database, fmt=fmt)
         if preview:
             report.show(truncate=False)
@@ -72,6 +80,10 @@ def run_jobs(
                 "the load was refused and no earlier stored tables exist to rank from: "
                 + ", ".join(f"{r['table_name']}.{r['column_name']} {r['check']}={r['violations']}" for r in refused)
             )
+    if "merge" in chosen:
+        loading.upsert_review_delivery(
+            spark, input_path, database=database, quarantine_path=f"{output_path.rstrip('/')}/quarantine", fmt=fmt
+        )
     if "groups" in chosen:
         state_dir = f"{checkpoint_dir.rstrip('/')}/groups" if checkpoint_dir else None
         sizes = groups.largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir, fmt=fmt)
@@ -129,6 +141,10 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
         help="read the harbinger inputs from raw files or from the stored tables",
     )
     parser.add_argument("--database", default=DATABASE, help="database of the stored tables, in the session's warehouse")
+    parser.add_argument(
+        "--set-aside", action="store_true",
+        help="load the rows that a keyed table can hold and set the rest aside, instead of refusing the load",
+    )
     parser.add_argument("--format", default="parquet", choices=("parquet", "json"), help="raw file format")
     return parser.parse_args(argv)
 
@@ -139,7 +155,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         run_jobs(
             spark, args.input, jobs=args.jobs, output_path=args.output, checkpoint_dir=args.checkpoint,
-            source=args.source, database=args.database, fmt=args.format,
+            source=args.source, database=args.database, fmt=args.format, set_aside=args.set_aside,
         )
     finally:
         spark.stop()

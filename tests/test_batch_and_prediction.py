@@ -5,10 +5,10 @@ import random
 
 import pandas as pd
 import pytest
-from reference import data_dir, duck, rows
+from reference import data_dir, duck, rows, same_multiset
 
-from revlens.plans import batch, groups_sql, harbingers_sql, prediction
-from revlens.sources import raw
+from revlens.plans import batch, groups_sql, harbingers_sql, loading, loading_sql, prediction
+from revlens.sources import raw, tables
 
 
 def test_parse_args():
@@ -123,3 +123,22 @@ def test_command_line_end_to_end(tmp_path):
     lines = "".join(open(out / "harbingers.csv" / p).read() for p in sorted(parts("harbingers.csv")))
     first = duck(data_dir("sf0.001")).execute(harbingers_sql.HARBINGER_RANKING).fetchall()[0]
     assert lines.splitlines()[0] == f"{first[0]},{first[1]}"
+
+
+def test_merge_keeps_what_earlier_runs_stored(spark, tmp_path):
+    folder = data_dir("odd")
+    database = loading.prepare_database(spark, None)
+
+    def run(name, job, **options):
+        return batch.run_jobs(
+            spark, folder, jobs=[job], output_path=str(tmp_path / name), database=database, preview=False, **options
+        )
+
+    run("load", "load", set_aside=True)
+    run("merge", "merge")
+    wanted = duck(folder).execute(loading_sql.UPSERT_REVIEW_DELIVERY).fetchall()
+    assert same_multiset(rows(tables.read_table(spark, "reviews_table", database)), wanted)
+    run("again", "merge")
+    assert same_multiset(rows(tables.read_table(spark, "reviews_table", database)), wanted)
+    refused = spark.read.parquet(str(tmp_path / "merge/quarantine/review_delivery"))
+    assert refused.count() and not refused.where("reason IS NULL").count()
