@@ -32,3 +32,8 @@ def all_present(columns) -> Column:
 def is_usable(required=("review_id", "user_id", "business_id", "stars")) -> Column:
     """A row a keyed review table can hold: every required column set, a whole rating."""
     return all_present(required) & ~is_fractional(F.col("stars"))
+
+
+def as_day(text: Column) -> Column:
+    """A ``yyyy-MM-dd`` text as a date; null when it is no calendar date."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))

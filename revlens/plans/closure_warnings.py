@@ -5,19 +5,14 @@ All of them read the raw reviews and businesses; the lead times also read the lo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.reviews import is_bad
+from revlens.functions.reviews import as_day, is_bad
 from revlens.operators import harbingers as ops
 from revlens.sources import raw
 
 
-def _day(text: Column) -> Column:
-    """A ``yyyy-MM-dd`` text as a date; null when it is no calendar date."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def harbinger_lead_time(spark: SparkSession, input_path: str) -> DataFrame:
     """How many days before each closing a user's bad reviews of the business came.
 
@@ -26,7 +21,7 @@ def harbinger_lead_time(spark: SparkSession, input_path: str) -> DataFrame:
     closed = ops.closed_businesses(raw.read_businesses(spark, input_path)).select("business_id").distinct()
     closings = (
         raw.read_closures(spark, input_path)
-        .select("business_id", _day(F.col("closed_on")).alias("day"))
+        .select("business_id", as_day(F.col("closed_on")).alias("day"))
         .where(F.col("day").isNotNull())
         .join(closed, "business_id", "left_semi")
         .groupBy("business_id")
@@ -34,7 +29,7 @@ def harbinger_lead_time(spark: SparkSession, input_path: str) -> DataFrame:
     )
     reviews = raw.read_reviews(spark, input_path)
     warnings = reviews.where(is_bad(F.col("stars")) & F.col("user_id").isNotNull()).select(
-        "user_id", "business_id", _day(F.col("date")).alias("warned")
+        "user_id", "business_id", as_day(F.col("date")).alias("warned")
     )
     return (
         warnings.join(closings, "business_id")

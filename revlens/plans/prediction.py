@@ -1,4 +1,4 @@
-"""Closure prediction: score every business by how likely it is to be closed, from the bad
+"""Closure prediction: how likely each business that is still open is to close, from the bad
 reviews it receives and from who writes them.
 
 Features per business, all built with grouped aggregations over the raw reviews:
@@ -15,14 +15,18 @@ Features per business, all built with grouped aggregations over the raw reviews:
   rating is below three stars (habitually harsh reviewers say less about a business),
   and ``reviewer_fans`` - their mean log(1 + fans).
 
-A business counts as closed when any of its listings says so; businesses whose status is
-unknown are scored but not trained on. A logistic regression (Spark ML) is trained on a
-stable 80% of the labelled businesses, chosen by a hash of the business id, and the other
-20% are held out to measure it. Every business is scored.
+What there is to learn is in the log of closings, which runs on after the last review: an open
+business counts as closing when the log has a closing of it after that day. Whether a
+business had closed before says little about who closes next, so closed ones are left out; a
+business is closed when any of its listings says so. Those of unknown status are scored but
+not trained on. A logistic regression (Spark ML) is trained on a stable 80% of the labelled
+businesses, chosen by a hash of the business id, and the other 20% are held out to measure it.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import storage
-from revlens.functions.reviews import is_bad
+from revlens.functions.reviews import as_day, is_bad
 from revlens.sources import raw
 
 FEATURES = (
@@ -44,7 +48,7 @@ HOLDOUT_EVERY = 5
 
 
 def business_features(businesses: DataFrame, reviews: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """One row per business id: closure label (1, 0 or null) and the model features."""
+    """One row per business id: whether it is closed (1, 0 or null) and the model features."""
     listings = businesses.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.max(F.when(F.col("is_open") == 0, 1).when(F.col("is_open").isNotNull(), 0)).alias("closed"),
         F.count_if(F.col("is_open") == 0).alias("closed_listings"),
@@ -100,22 +104,37 @@ def business_features(businesses: DataFrame, reviews: DataFrame, users: DataFram
     )
 
 
+def closings_to_come(features: DataFrame, closures: DataFrame, last_day: date | None) -> DataFrame:
+    """The businesses of ``features`` that aren't closed yet, with ``closed`` telling whether the
+    log ``(business_id, closed_on)`` has them close after ``last_day``."""
+    later = (
+        closures.where(as_day(F.col("closed_on")) > F.lit(last_day))
+        .select("business_id", F.lit(1.0).alias("later"))
+        .distinct()
+    )
+    to_come = F.when(F.col("closed") == 0, F.coalesce("later", F.lit(0.0)))
+    return (
+        features.where(F.col("closed").isNull() | (F.col("closed") == 0))
+        .join(later, "business_id", "left")
+        .select("business_id", to_come.alias("closed"), *FEATURES)
+    )
+
+
 def _split(df: DataFrame) -> DataFrame:
     holdout = F.pmod(F.xxhash64("business_id"), F.lit(HOLDOUT_EVERY)) == 0
     return df.withColumn("split", F.when(holdout, F.lit("holdout")).otherwise(F.lit("train")))
 
 
 def score_closures(features: DataFrame) -> DataFrame:
-    """Train on the labelled training split and score every business.
+    """Train on the labelled training split and score every row of ``features``.
 
     Columns: business_id, closed (label or null), closure_probability, predicted_closed
-    (probability at least the training base rate of closures), split. Scoring is a
+    (probability at least one half), split. Scoring is a
     plain column expression of the fitted coefficients (a logistic of a weighted sum),
     so it runs in generated code and ships no model object to the tasks.
     """
     data = _split(features)
     train = data.where((F.col("split") == "train") & F.col("closed").isNotNull())
-    base_rate = train.agg(F.avg("closed")).first()[0] or 0.0
     fitted = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -132,7 +151,7 @@ def score_closures(features: DataFrame) -> DataFrame:
         "business_id",
         "closed",
         "closure_probability",
-        (F.col("closure_probability") >= F.lit(base_rate)).alias("predicted_closed"),
+        (F.col("closure_probability") >= 0.5).alias("predicted_closed"),
         "split",
     )
 
@@ -146,10 +165,14 @@ def holdout_auc(scored: DataFrame) -> float:
 
 
 def closure_prediction(spark: SparkSession, input_path: str) -> DataFrame:
-    """Closure probability for every listed business, from its reviews and reviewers."""
-    features = business_features(
-        raw.read_businesses(spark, input_path), raw.read_reviews(spark, input_path), raw.read_users(spark, input_path)
+    """Closure probability for every business still open, from its reviews and reviewers."""
+    reviews = raw.read_reviews(spark, input_path)
+    last_day = reviews.agg(F.max(as_day(F.col("date")))).first()[0]
+    features = closings_to_come(
+        business_features(raw.read_businesses(spark, input_path), reviews, raw.read_users(spark, input_path)),
+        raw.read_closures(spark, input_path),
+        last_day,
     )
-    # The base rate, the fit and the scores all read the features: they are written once.
+    # The fit and the scores both read the features: they are written once.
     folder = storage.new_run_folder(spark, "closure-features")
     return score_closures(storage.kept_frame(spark, folder, "features", lambda: features))

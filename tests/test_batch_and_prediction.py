@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -80,6 +81,34 @@ def test_prediction_features_and_scores(spark):
     assert scored.where("closure_probability < 0 OR closure_probability > 1").count() == 0
 
 
+def test_prediction_foresees_the_logged_closings(spark):
+    folder = data_dir("sf0.1")
+    scored = prediction.closure_prediction(spark, folder).cache()
+    still_open = duck(folder).execute(
+        "SELECT count(*) FROM (SELECT business_id FROM businesses GROUP BY 1 "
+        "HAVING count(*) FILTER (WHERE is_open = 0) = 0)"
+    ).fetchone()[0]
+    assert scored.count() == still_open
+    assert prediction.holdout_auc(scored) > 0.85
+    held = scored.where("split = 'holdout' AND closed IS NOT NULL")
+    assert held.where("predicted_closed = (closed = 1)").count() > 0.8 * held.count()
+
+
+def test_only_open_businesses_and_later_closings_count(spark):
+    features = spark.createDataFrame(
+        [(b, closed, *[0.0] * len(prediction.FEATURES)) for b, closed in
+         [("shuts", 0.0), ("stays", 0.0), ("reopened", 0.0), ("gone", 1.0), ("unknown", None)]],
+        "business_id string, closed double, " + ", ".join(f"{f} double" for f in prediction.FEATURES),
+    )
+    log = spark.createDataFrame(
+        [("shuts", "2019-01-02"), ("shuts", "2019-03-01"), ("reopened", "2018-12-31"), ("gone", "2019-05-05"),
+         ("unknown", "2019-05-05"), ("stays", None), ("stays", ""), ("elsewhere", "2019-01-01")],
+        "business_id string, closed_on string",
+    )
+    found = prediction.closings_to_come(features, log, date(2018, 12, 31)).select("business_id", "closed")
+    assert dict(rows(found)) == {"shuts": 1.0, "stays": 0.0, "reopened": 0.0, "unknown": None}
+
+
 def test_prediction_finds_a_planted_signal(spark):
     # Made up for the test: businesses that close get mostly bad reviews.
     rng = random.Random(4)
