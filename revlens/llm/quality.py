@@ -71,13 +71,14 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
 
     The target's counts are compared with those it would have at the raw corpus's rates.
     A bucket speaks against a document only as far as the choice of examples can't explain:
-    two standard errors, by the number of examples expected to have it, are taken off.
+    two standard errors, by the number of examples expected to have it, are taken off. A quarter
+    of one is taken off what speaks for a document, where small excesses by chance add up.
     """
     (target, raw, documents), (examples_seen, seen, _) = counts[:, :-1], counts[:, -1]
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
     error = 1 / np.sqrt(documents * (examples_seen / max(seen, 1)) + 1)
-    return np.where(ratio < 0, np.minimum(ratio + 2 * error, 0), ratio)
+    return np.where(ratio < 0, np.minimum(ratio + 2 * error, 0), np.maximum(ratio - error / 4, 0))
 
 
 def examples(labels: DataFrame, *, id_col: str, label_col: str, limit: int = MAX_EXAMPLES) -> DataFrame:
