@@ -1,11 +1,11 @@
 """The main text of web pages, without the furniture of their sites.
 
 A site's template shows in its repetition: the subtrees of each page are hashed, Spark counts
-on how many pages of a host each hash occurs, and subtrees that recur across many of them are
-deleted. Pages that are copies of one another count once, so an article published under
-several addresses isn't taken for a template, and running text is never deleted for being
-repeated. Furniture that differs from page to page, or a host with few pages, shows in the
-elements' names and classes instead.
+on how many pages of a host each hash occurs, and subtrees that recur across a good part of
+them are deleted. Pages that are copies of one another count once, so an article published
+under several addresses isn't taken for a template. Inside an article repetition alone deletes
+nothing: what recurs there goes only if it consists of links. Furniture that differs from page
+to page, or a host with few pages, shows in the elements' names and classes instead.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from revlens.llm.common import kept, map_batches, table
 
-#: A subtree is a template from this many different pages of a host on.
+#: A subtree is a template if it is on this many different pages of a host and on this share of them.
 MIN_PAGES = 10
+MIN_SHARE = 0.3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -39,6 +40,8 @@ _FURNITURE = re.compile(
     re.I,
 )
 _DROPPED = frozenset("head nav footer aside form button select dialog menu object audio video canvas map".split())
+_WORD = re.compile(r"\w")
+_LINK = re.compile(r"\bhref\s*=", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -58,6 +61,7 @@ class _Element:
     dropped: bool
     content: bool
     digest: int
+    only_links: bool = True
     blocks: list[int] = field(default_factory=list)
 
 
@@ -89,9 +93,13 @@ def blocks_of(html: str) -> list[Block]:
     made: list[Block] = []
     text: list[str] = []
     stack = [_Element("", False, False, 0)]
+    linked = unlinked = False  # inside a link; the block has words outside links
 
     def end_block() -> None:
+        nonlocal unlinked
         top = stack[-1]
+        top.only_links &= not unlinked
+        unlinked = False
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
@@ -104,22 +112,28 @@ def blocks_of(html: str) -> list[Block]:
         done = stack.pop()
         up = stack[-1]
         up.digest = _mix(up.digest, f"{done.tag}{done.digest}")
+        up.only_links &= done.only_links
         if done.blocks:
             if done.tag not in _PROSE and done.tag not in _CONTENT:
                 for block in done.blocks:
-                    made[block].within.append(done.digest - (1 << 63))
+                    if done.only_links or not made[block].content:
+                        made[block].within.append(done.digest - (1 << 63))
             up.blocks += done.blocks
 
     at = 0
     for m in _MARKUP.finditer(html):
         text.append(html[at : m.start()])
+        unlinked = unlinked or not linked and _WORD.search(text[-1]) is not None
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or tag in _INLINE:
             text.append(" " if tag == "br" else "")
+            if tag == "a":
+                linked = not m["end"] and _LINK.search(m["attributes"]) is not None
             continue
         end_block()
         if m["end"]:
+            linked = False
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag), 0)
             while depth and len(stack) > depth:
                 close()
@@ -130,6 +144,7 @@ def blocks_of(html: str) -> list[Block]:
             dropped = up.dropped or _is_furniture(tag, m["attributes"], up.content)
             stack.append(_Element(tag, dropped, up.content or tag in _CONTENT, 0))
     text.append(html[at:])
+    unlinked = unlinked or not linked and _WORD.search(text[-1]) is not None
     end_block()
     while len(stack) > 1:
         close()
@@ -159,21 +174,36 @@ def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str)
     return map_batches(named, schema, parse)
 
 
-def templates(parsed: DataFrame, min_pages: int) -> DataFrame:
-    """``(host, subtree)``: subtrees on at least ``min_pages`` different pages of a host."""
-    subtrees = F.explode(F.array_distinct(F.flatten("blocks.within")))
-    return (
+def templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """``(host, subtree)``: subtrees on at least ``min_pages`` different pages of a host that
+    are at least ``min_share`` of its different pages."""
+    # The null beside each page's subtrees counts the pages themselves.
+    subtrees = F.explode(F.array_append(F.array_distinct(F.flatten("blocks.within")), F.lit(None).cast("long")))
+    counts = kept(
         parsed.select("host", "copy", subtrees.alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .count()
-        .where(F.col("count") >= min_pages)
+        .where(F.col("count") >= min_pages),
+        "subtree-counts",
+    )
+    sizes = counts.where(F.col("subtree").isNull()).select("host", F.col("count").alias("pages"))
+    return (
+        counts.where(F.col("subtree").isNotNull())
+        .join(sizes, "host")
+        .where(F.col("count") >= min_share * F.col("pages"))
         .select("host", "subtree")
     )
 
 
 def main_text(
-    pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    min_pages: int = MIN_PAGES,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """``(page_id, url, text)`` per page: its main text, blocks joined by an empty line.
 
@@ -183,7 +213,7 @@ def main_text(
     each extracted; other columns are ignored.
     """
     parsed = kept(parsed_pages(pages, id_col=id_col, url_col=url_col, html_col=html_col), "parsed-pages")
-    found = kept(templates(parsed, min_pages), "page-templates")
+    found = kept(templates(parsed, min_pages, min_share), "page-templates")
     removable = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
     joined = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n").alias("text")
     plain = parsed.where(~removable).select("page_id", "url", joined("blocks"))

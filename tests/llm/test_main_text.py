@@ -46,3 +46,15 @@ def test_templates_of_a_host_go_and_repeated_articles_stay(spark):
     assert got[105] == "Follow us\n\nStory 0\n\nSame closing line"
     assert got[200] == got[201] == ""
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_repeated_text_stays_and_repeated_links_go(spark):
+    answers, links = "<ul><li>Yes<li>No</ul>", "<div><a href='/x'>Follow</a> | <a href='/y'>Share</a></div>"
+    rows = [(i, "https://a.example/", f"<p>Question {i}</p>" + (answers if i < 12 else "")) for i in range(60)]
+    rows += [
+        (100 + i, "https://b.example/", f"<article><h1>Day {i}</h1><div class='entry'><p>Same</p></div>{answers}{links}</article>")
+        for i in range(12)
+    ]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Question 3\n\nYes\n\nNo"
+    assert got[103] == "Day 3\n\nSame\n\nYes\n\nNo"
