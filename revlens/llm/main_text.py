@@ -39,10 +39,11 @@ _FURNITURE = re.compile(
     r"(?:[-_][a-z0-9]+)*",
     re.I,
 )
-_DROPPED = frozenset("head nav footer aside form button select dialog menu object audio video canvas map".split())
+_DROPPED = frozenset("nav footer aside button select label legend dialog menu object audio video canvas map".split())
 _WORD = re.compile(r"\w")
 _LINK = re.compile(r"\bhref\s*=", re.I)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: A head has no text of its own: whatever shows in it belongs to the body, also when its end tag is missing.
+_VOID = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
@@ -60,6 +61,7 @@ class _Element:
     tag: str
     dropped: bool
     content: bool
+    form: bool
     digest: int
     only_links: bool = True
     blocks: list[int] = field(default_factory=list)
@@ -67,11 +69,12 @@ class _Element:
 
 @dataclass
 class Block:
-    """A paragraph's text, whether it is in the page's article, and the hashes of the
-    removable subtrees that it is in."""
+    """A paragraph's text, whether it is in the page's article or else in a form, and the
+    hashes of the removable subtrees that it is in."""
 
     text: str
     content: bool
+    form: bool
     within: list[int] = field(default_factory=list)
 
 
@@ -80,7 +83,7 @@ def _mix(digest: int, piece: str) -> int:
 
 
 def _is_furniture(tag: str, attributes: str, content: bool) -> bool:
-    if tag in _DROPPED or tag == "header" and not content:
+    if tag in _DROPPED or tag == "header" and not content or tag == "form" and content:
         return True
     if tag in ("html", "body", "main") or not attributes:
         return False
@@ -89,10 +92,14 @@ def _is_furniture(tag: str, attributes: str, content: bool) -> bool:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The blocks of a page that their elements' names don't rule out, in page order."""
+    """The blocks of a page that their elements' names don't rule out, in page order.
+
+    A form around the page's article, or around most of its text, is a part of the page's
+    frame, of which only the controls go; any other form goes as a whole.
+    """
     made: list[Block] = []
     text: list[str] = []
-    stack = [_Element("", False, False, 0)]
+    stack = [_Element("", False, False, False, 0)]
     linked = unlinked = False  # inside a link; the block has words outside links
 
     def end_block() -> None:
@@ -106,7 +113,7 @@ def blocks_of(html: str) -> list[Block]:
             top.digest = _mix(top.digest, joined)
             if not top.dropped:
                 top.blocks.append(len(made))
-                made.append(Block(joined, top.content))
+                made.append(Block(joined, top.content, top.form))
 
     def close() -> None:
         done = stack.pop()
@@ -126,7 +133,7 @@ def blocks_of(html: str) -> list[Block]:
         unlinked = unlinked or not linked and _WORD.search(text[-1]) is not None
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if not tag or tag in _INLINE:
+        if not tag or tag in _INLINE and not (tag == "label" and stack[-1].form):
             text.append(" " if tag == "br" else "")
             if tag == "a":
                 linked = not m["end"] and _LINK.search(m["attributes"]) is not None
@@ -141,14 +148,18 @@ def blocks_of(html: str) -> list[Block]:
             while len(stack) > 1 and stack[-1].tag in _CLOSES.get(tag, {"p"}):
                 close()
             up = stack[-1]
-            dropped = up.dropped or _is_furniture(tag, m["attributes"], up.content)
-            stack.append(_Element(tag, dropped, up.content or tag in _CONTENT, 0))
+            # A page's main element is never a part of its furniture, whatever is open around it.
+            dropped = tag != "main" and (up.dropped or _is_furniture(tag, m["attributes"], up.content))
+            stack.append(_Element(tag, dropped, up.content or tag in _CONTENT, up.form or tag == "form", 0))
     text.append(html[at:])
     unlinked = unlinked or not linked and _WORD.search(text[-1]) is not None
     end_block()
     while len(stack) > 1:
         close()
-    return [b for b in made if b.content] if any(b.content for b in made) else made
+    if any(b.content for b in made):
+        return [b for b in made if b.content]
+    outside = [b for b in made if not b.form]
+    return made if 2 * sum(len(b.text) for b in outside) < sum(len(b.text) for b in made) else outside
 
 
 def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str) -> DataFrame:

@@ -28,6 +28,19 @@ def test_odd_markup(html, want):
     assert _texts(html) == want
 
 
+@pytest.mark.parametrize(
+    "html,want",
+    [("<html><head><meta charset=utf-8><title>T</title><body><p>Story</p></body></html>", ["Story"]),
+     ("<head><link rel=x><p>Story", ["Story"]),
+     ("<body><form id=page><nav>Menu</nav><article><p>Story</p><form>Name</form></article><button>Go</button></form>", ["Story"]),
+     ("<body><a href=#s>Skip</a><form id=page><label>Find</label><input><div><p>A long story</p></div></form>", ["Skip", "A long story"]),
+     ("<body><div class=sidebar-left><nav>Menu</nav><main><p>Story</main></div>", ["Story"]),
+     ("<body><p>A long story</p><form>Your name <input></form>", ["A long story"])],
+)
+def test_open_heads_and_forms_around_pages_keep_the_text(html, want):
+    assert _texts(html) == want
+
+
 def test_deep_and_long_pages_take_linear_time():
     assert _texts("<div>" * 20_000 + "x") == ["x"]
     assert len(_texts("<p>y" * 100_000)) == 100_000
