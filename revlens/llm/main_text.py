@@ -4,8 +4,10 @@ A site's template shows in its repetition: the subtrees of each page are hashed,
 on how many pages of a host each hash occurs, and subtrees that recur across a good part of
 them are deleted. Pages that are copies of one another count once, so an article published
 under several addresses isn't taken for a template. Inside an article repetition alone deletes
-nothing: what recurs there goes only if it consists of links. Furniture that differs from page
-to page, or a host with few pages, shows in the elements' names and classes instead.
+nothing: what recurs there goes only if it consists of links. Navigation, adverts and footers
+are counted like anything else, so a menu that most pages mark as one is known on pages that
+don't. Furniture that differs from page to page, or a host with few pages, shows in the
+elements' names and classes instead.
 """
 
 from __future__ import annotations
@@ -63,6 +65,7 @@ class _Element:
     content: bool
     form: bool
     digest: int
+    has_text: bool = False
     only_links: bool = True
     blocks: list[int] = field(default_factory=list)
 
@@ -92,12 +95,18 @@ def _is_furniture(tag: str, attributes: str, content: bool) -> bool:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The blocks of a page that their elements' names don't rule out, in page order.
+    """The blocks of a page that their elements' names don't rule out, in page order."""
+    return read_page(html)[0]
+
+
+def read_page(html: str) -> tuple[list[Block], list[int]]:
+    """A page's ``blocks_of`` and the hashes of all its removable subtrees, whatever their names.
 
     A form around the page's article, or around most of its text, is a part of the page's
     frame, of which only the controls go; any other form goes as a whole.
     """
     made: list[Block] = []
+    subtrees: set[int] = set()
     text: list[str] = []
     stack = [_Element("", False, False, False, 0)]
     linked = unlinked = False  # inside a link; the block has words outside links
@@ -110,6 +119,7 @@ def blocks_of(html: str) -> list[Block]:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
+            top.has_text = True
             top.digest = _mix(top.digest, joined)
             if not top.dropped:
                 top.blocks.append(len(made))
@@ -120,12 +130,14 @@ def blocks_of(html: str) -> list[Block]:
         up = stack[-1]
         up.digest = _mix(up.digest, f"{done.tag}{done.digest}")
         up.only_links &= done.only_links
-        if done.blocks:
-            if done.tag not in _PROSE and done.tag not in _CONTENT:
-                for block in done.blocks:
-                    if done.only_links or not made[block].content:
-                        made[block].within.append(done.digest - (1 << 63))
-            up.blocks += done.blocks
+        up.has_text |= done.has_text
+        if done.has_text and done.tag not in _PROSE and done.tag not in _CONTENT and (done.only_links or not done.content):
+            subtree = done.digest - (1 << 63)
+            subtrees.add(subtree)
+            for block in done.blocks:
+                if done.only_links or not made[block].content:
+                    made[block].within.append(subtree)
+        up.blocks += done.blocks
 
     at = 0
     for m in _MARKUP.finditer(html):
@@ -156,22 +168,25 @@ def blocks_of(html: str) -> list[Block]:
     end_block()
     while len(stack) > 1:
         close()
-    if any(b.content for b in made):
-        return [b for b in made if b.content]
-    outside = [b for b in made if not b.form]
-    return made if 2 * sum(len(b.text) for b in outside) < sum(len(b.text) for b in made) else outside
+    blocks = [b for b in made if b.content]
+    if not blocks:
+        outside = [b for b in made if not b.form]
+        blocks = made if 2 * sum(len(b.text) for b in outside) < sum(len(b.text) for b in made) else outside
+    return blocks, list(subtrees)
 
 
 def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """``(page_id, url, host, copy, blocks)``; pages of equal text share ``copy``."""
+    """``(page_id, url, host, copy, subtrees, blocks)``; pages of equal text share ``copy``."""
 
     def parse(batch: dict[str, list]) -> dict[str, list]:
-        blocks = [blocks_of(html or "") for html in batch["html"]]
+        read = [read_page(html or "") for html in batch["html"]]
+        blocks = [page for page, _ in read]
         return {
             "page_id": batch["page_id"],
             "url": batch["url"],
             "host": batch["host"],
             "copy": [xxhash.xxh64_intdigest("\n".join(b.text for b in p).encode("utf-8", "surrogatepass")) >> 1 for p in blocks],
+            "subtrees": [subtrees for _, subtrees in read],
             "blocks": [[{"text": b.text, "within": b.within} for b in p] for p in blocks],
         }
 
@@ -181,7 +196,10 @@ def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str)
         F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
         F.col(html_col).alias("html"),
     )
-    schema = "page_id long, url string, host string, copy long, blocks array<struct<text string, within array<long>>>"
+    schema = (
+        "page_id long, url string, host string, copy long, subtrees array<long>, "
+        "blocks array<struct<text string, within array<long>>>"
+    )
     return map_batches(named, schema, parse)
 
 
@@ -189,7 +207,7 @@ def templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """``(host, subtree)``: subtrees on at least ``min_pages`` different pages of a host that
     are at least ``min_share`` of its different pages."""
     # The null beside each page's subtrees counts the pages themselves.
-    subtrees = F.explode(F.array_append(F.array_distinct(F.flatten("blocks.within")), F.lit(None).cast("long")))
+    subtrees = F.explode(F.array_append("subtrees", F.lit(None).cast("long")))
     counts = kept(
         parsed.select("host", "copy", subtrees.alias("subtree"))
         .distinct()

@@ -71,3 +71,10 @@ def test_repeated_text_stays_and_repeated_links_go(spark):
     got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Question 3\n\nYes\n\nNo"
     assert got[103] == "Day 3\n\nSame\n\nYes\n\nNo"
+
+
+def test_a_menu_that_other_pages_name_is_known_without_its_name(spark):
+    page = "<{0}><ul><li>Home<li>News</ul></{0}><p>Story {1}</p>"
+    rows = [(i, "https://a.example/", page.format("nav" if i < 12 else "div", i)) for i in range(14)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" for i in range(14)}
