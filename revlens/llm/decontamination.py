@@ -19,6 +19,8 @@ from revlens.llm.common import kept, table
 
 #: Terms are broadcast to the scan of the documents up to this many bytes, else shuffled.
 BROADCAST_BYTES = 32 * 1024 * 1024
+#: An item may be in a document if so many of so many of its rarest terms are close together there.
+NEAR_TERMS, NEAR_AMONG = 6, 12
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -105,29 +107,39 @@ def phrase_matches(index: PostingIndex, items: DataFrame, *, window: int) -> Dat
     )
 
 
-def proximity_matches(index: PostingIndex, items: DataFrame, *, terms: int = 3, within: int = 20) -> DataFrame:
-    """``(id, item_id, place)``: places of an item's rarest term that have its next rarest ones,
-    ``terms`` in all, at most ``within`` words away, in any order."""
-    rarest = (
-        items.select("item_id", F.explode(F.array_distinct("item")).alias("term"))
+def proximity_matches(
+    index: PostingIndex, items: DataFrame, *, terms: int = 3, among: int | None = None, within: int | None = None
+) -> DataFrame:
+    """``(id, item_id, place)``: places from which on ``terms`` different ones of an item's
+    ``among`` rarest terms (by default as many) follow in at most ``within`` words (by default
+    the item's length), in any order."""
+    reach = F.size("item") if within is None else F.lit(within)
+    rarest = kept(
+        items.select("item_id", F.xxhash64("item").alias("text_key"), reach.alias("reach"), F.explode(F.array_distinct("item")).alias("term"))
         .join(index.terms, "term")
-        .groupBy("item_id")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("frequency", "term_id"))), 1, terms).alias("r"))
-        .where(F.size("r") == terms)
-        .select("item_id", F.posexplode("r.term_id").alias("nth", "term_id"))
+        .groupBy("item_id", "text_key", "reach")
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("frequency", "term_id"))), 1, among or terms).alias("r"))
+        .where(F.size("r") >= terms)
+        .select("item_id", "text_key", "reach", F.explode("r.term_id").alias("term_id")),
+        "rarest-terms",
     )
-    found = index.postings.join(rarest, "term_id").select("id", "item_id", "nth", "place")
-    first = found.where("nth = 0").select("id", "item_id", "place")
-    others = found.where("nth > 0").select("id", "item_id", "nth", F.col("place").alias("other"))
-    return (
-        first.join(others, ["id", "item_id"])
-        .where(F.abs(F.col("place") - F.col("other")) <= within)
-        .groupBy("id", "item_id", "place")
-        .agg(F.count_distinct("nth").alias("near"))
-        .where(F.col("near") == terms - 1)
-        .drop("near")
+    # Each stretch of a document overlaps the next by half, so terms that are near enough share
+    # one, and however often a term occurs, a stretch holds no more than its length.
+    stretch = F.floor(F.col("place") / F.col("reach"))
+    near = (
+        index.postings.join(F.broadcast(rarest) if rarest.count() * 64 <= BROADCAST_BYTES else rarest, "term_id")
+        .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+        .groupBy("id", "item_id", "text_key", "reach", "stretch")
+        .agg(F.collect_set(F.struct("place", "term_id")).alias("seen"))
+        .where(F.size(F.array_distinct("seen.term_id")) >= terms)
     )
 
+    def followed(start: Column) -> Column:
+        following = F.filter("seen", lambda s: s["place"].between(start["place"], start["place"] + F.col("reach")))
+        return F.size(F.array_distinct(F.transform(following, lambda s: s["term_id"]))) >= terms
+
+    return near.select("id", "item_id", F.explode(F.transform(F.filter("seen", followed), lambda s: s["place"])).alias("place")).distinct()
+
 
 def contamination(
     docs: DataFrame,
@@ -138,10 +150,15 @@ def contamination(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    near: bool = False,
 ) -> DataFrame:
     """``(id, n_words, n_hit, items)`` per document: its words, how many of them lie inside a
     benchmark window that occurs, and the sorted ids, as text, of the items that it holds.
 
+    With ``near`` there is also ``near_items``: the items of which ``NEAR_TERMS`` of the
+    ``NEAR_AMONG`` rarest terms occur as close together as in the item. It finds passages that
+    were changed here and there, and now and then a chance meeting of rare words.
+
     An item shorter than ``window`` is one window. Null and empty texts have no words and
     items without words match nothing. Rows that repeat an id with the same text each get
     the result; a row without an id is only counted. Other columns are ignored.
@@ -149,14 +166,23 @@ def contamination(
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = kept(_items(benchmark, item_id_col, item_text_col), "benchmark-items")
     index = build_index(named.where(F.col("id").isNotNull()), items.select(F.explode("item").alias("term")))
-    candidates = (
-        phrase_matches(index, items, window=window)
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("item_id", "item", "shift", "firsts")).alias("found"))
+    matches = phrase_matches(index, items, window=window).select(
+        "id", F.struct("item_id", "item", "shift", "firsts").alias("match"), F.lit(None).cast("string").alias("near_item")
+    )
+    if near:
+        close = proximity_matches(index, items, terms=NEAR_TERMS, among=NEAR_AMONG)
+        matches = matches.unionByName(
+            close.select("id", F.col("item_id").cast("string").alias("near_item")).distinct(), allowMissingColumns=True
+        )
+    candidates = matches.groupBy("id").agg(
+        F.collect_list("match").alias("found"), F.array_sort(F.collect_set("near_item")).alias("near_items")
     )
     # Texts meet their candidates in a shuffle at every size, not in a broadcast at some.
     words = named.join(kept(candidates, "phrase-candidates").hint("merge"), "id", "left").select(
-        "id", words_of(F.col("text")).alias("words"), F.coalesce("found", F.array()).alias("found")
+        "id",
+        words_of(F.col("text")).alias("words"),
+        F.coalesce("found", F.array()).alias("found"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
 
     def occurring(c: Column) -> Column:
@@ -186,12 +212,14 @@ def contamination(
         F.size("words").cast("long").alias("n_words"),
         F.size(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("hits.item_id")).alias("items"),
+        *(["near_items"] if near else []),
     )
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the words and benchmark items that leaked into it."""
-    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    """Every document with the words and benchmark items that leaked into it, and the items
+    that it may hold in a changed form."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), near=True)
     return found.select(
         F.col("id").alias("doc_id"),
         "n_words",
@@ -199,6 +227,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
     )
 
 

@@ -56,3 +56,13 @@ def test_proximity(spark):
     items = spark.createDataFrame([(5, ["king", "gold", "ring"])], "item_id long, item array<string>")
     index = dc.build_index(docs, items.selectExpr("explode(item) AS term"))
     assert {r["id"] for r in dc.proximity_matches(index, items, terms=3, within=10).collect()} == {1}
+
+
+def test_changed_passages_are_near_items(spark):
+    item = [f"w{i}" for i in range(40)]
+    changed = ["new" if i % 8 == 3 else word for i, word in enumerate(item)]
+    apart = " ".join(word + " x" * 50 for word in item)
+    docs = spark.createDataFrame([(1, "x " + " ".join(changed)), (2, apart), (3, " ".join(item))], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    got = {r["id"]: (r["n_hit"], r["items"], r["near_items"]) for r in dc.contamination(docs, items, near=True).collect()}
+    assert got == {1: (0, [], ["5"]), 2: (0, [], []), 3: (40, ["5"], ["5"])}
