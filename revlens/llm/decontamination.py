@@ -151,6 +151,7 @@ def contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     near: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """``(id, n_words, n_hit, items)`` per document: its words, how many of them lie inside a
     benchmark window that occurs, and the sorted ids, as text, of the items that it holds.
@@ -160,12 +161,20 @@ def contamination(
     were changed here and there, and now and then a chance meeting of rare words.
 
     An item shorter than ``window`` is one window. Null and empty texts have no words and
-    items without words match nothing. Rows that repeat an id with the same text each get
-    the result; a row without an id is only counted. Other columns are ignored.
+    items without words match nothing. Rows that repeat an id each get the
+    result for their own text, and so do rows without an id. Other columns are ignored, but
+    with ``whole_rows`` the input row comes along as ``row``.
     """
-    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    id_, text = F.col(id_col).cast("long"), F.col(text_col)
+    # Candidates are compared with each row's own text, so rows may share a key.
+    named = docs.select(
+        id_.alias("id"),
+        F.coalesce(id_, F.xxhash64(text)).alias("key"),
+        F.struct(*(docs.columns if whole_rows else [text_col])).alias("row"),
+    )
+    text = F.col("row")[text_col]
     items = kept(_items(benchmark, item_id_col, item_text_col), "benchmark-items")
-    index = build_index(named.where(F.col("id").isNotNull()), items.select(F.explode("item").alias("term")))
+    index = build_index(named.select(F.col("key").alias("id"), text.alias("text")), items.select(F.explode("item").alias("term")))
     matches = phrase_matches(index, items, window=window).select(
         "id", F.struct("item_id", "item", "shift", "firsts").alias("match"), F.lit(None).cast("string").alias("near_item")
     )
@@ -178,9 +187,11 @@ def contamination(
         F.collect_list("match").alias("found"), F.array_sort(F.collect_set("near_item")).alias("near_items")
     )
     # Texts meet their candidates in a shuffle at every size, not in a broadcast at some.
-    words = named.join(kept(candidates, "phrase-candidates").hint("merge"), "id", "left").select(
+    candidates = kept(candidates.withColumnRenamed("id", "key"), "phrase-candidates")
+    words = named.join(candidates.hint("merge"), "key", "left").select(
         "id",
-        words_of(F.col("text")).alias("words"),
+        "row",
+        words_of(text).alias("words"),
         F.coalesce("found", F.array()).alias("found"),
         F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
@@ -213,6 +224,7 @@ def contamination(
         F.size(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("hits.item_id")).alias("items"),
         *(["near_items"] if near else []),
+        *(["row"] if whole_rows else []),
     )
 
 
@@ -233,5 +245,4 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    leaked = contamination(docs, table(spark, folder, "benchmark")).where(F.col("n_hit") > 0)
-    return docs.join(leaked.select(F.col("id").alias("__leaked")), docs["doc_id"] == F.col("__leaked"), "left_anti")
+    return contamination(docs, table(spark, folder, "benchmark"), whole_rows=True).where("n_hit = 0").select("row.*")

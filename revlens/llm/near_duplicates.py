@@ -290,9 +290,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near copies: the smallest id of each group stays.
+    """The documents without near copies: of each group the row with the smallest id stays.
 
-    Of rows that repeat that id, all stay; rows without an id stay.
+    Rows are told apart by a key of their own, so one row of a group stays also when ids are
+    repeated or missing.
     """
-    drop = near_duplicate_groups(docs).where(F.col("id") != F.col("component_id")).select(F.col("id").alias("__drop"))
-    return docs.join(drop, docs["doc_id"] == F.col("__drop"), "left_anti")
+    keyed = kept(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    groups = near_duplicate_groups(keyed, id_col="__row").select(F.col("id").alias("__row"), "component_id")
+    stay = groups.join(keyed.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first)
+    return keyed.join(stay.select("first.__row"), "__row", "left_semi").select(*docs.columns)

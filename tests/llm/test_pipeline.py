@@ -3,6 +3,8 @@
 import os
 
 import corpus_pipeline
+from revlens.llm.decontamination import without_benchmark
+from revlens.llm.near_duplicates import one_per_group
 
 
 def test_stages_keep_the_documents_columns(spark):
@@ -16,3 +18,15 @@ def test_stages_keep_the_documents_columns(spark):
         left = docs.count()
     name, stage = corpus_pipeline.STAGES[-1]
     assert stage(spark, docs, folder).select("doc_id").distinct().count() == left
+
+
+def test_stages_decide_on_rows_not_ids(spark, scratch):
+    copied, own, leak = (" ".join(f"{w}{i}" for i in range(60)) for w in ("copy", "own", "leak"))
+    rows = [(1, copied), (1, copied), (2, copied), (2, own), (None, copied), (3, leak), (3, "clean"), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in one_per_group(spark, docs, scratch).collect()]
+    assert sorted(left, key=str) == sorted([(1, copied), (2, own), (3, leak), (3, "clean")], key=str)
+    folder = os.path.join(scratch, "rows-not-ids")
+    spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = [tuple(r) for r in without_benchmark(spark, docs, folder).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] != leak], key=str)
