@@ -139,15 +139,24 @@ def word_scores(docs: DataFrame, path: str) -> DataFrame:
 def text_scores(
     docs: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text", folds: int = 10
 ) -> DataFrame:
-    """``(id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` per document id.
+    """``(id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` per row.
 
     One in ``folds`` documents, by id, is held out: the model learns from the others. Scores
     are log10 probabilities. A null or empty text has one token, its end. Rows that repeat an
-    id are scored as one text; rows without an id train the model and are scored together.
-    Other columns are ignored.
+    id or have none are each scored by themselves; those without one train the model. Other
+    columns are ignored.
     """
     held = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0, F.lit(False))
-    named = docs.select(F.col(id_col).cast("long").alias("id"), held.alias("held"), F.col(text_col).alias("text"))
+    # Written once, so that a row has the same key each time it is read.
+    named = kept(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_col).cast("long").alias("id"),
+            held.alias("held"),
+            F.col(text_col).alias("text"),
+        ),
+        "scored-texts",
+    )
     scores = word_scores(named, path)
     all_tokens, trained = scores.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("c"), F.lit(0))).first()
     # Common words are looked up where the texts are read. By their definition they are
@@ -155,10 +164,10 @@ def text_scores(
     common = F.broadcast(
         scores.where((F.col("total") * FREQUENT > all_tokens) & (F.octet_length("word") <= FREQUENT_WORD_BYTES))
     )
-    tokens = named.select("id", "held", F.explode(tokens_of(F.col("text"))).alias("word"))
+    tokens = named.select("row", "id", "held", F.explode(tokens_of(F.col("text"))).alias("word"))
 
     def summed(found: DataFrame) -> DataFrame:
-        return found.groupBy("id", "held").agg(
+        return found.groupBy("row", "id", "held").agg(
             F.count(F.lit(1)).alias("n_tokens"),
             F.count_if(F.col("c") > 0).alias("n_known"),
             F.sum("base").alias("base"),
@@ -169,7 +178,7 @@ def text_scores(
     seldom = summed(tokens.join(common.select("word"), "word", "left_anti").join(scores.drop("total"), "word"))
     return (
         often.unionByName(seldom)
-        .groupBy("id", "held")
+        .groupBy("row", "id", "held")
         .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "lattice")])
         .select(
             "id",

@@ -90,3 +90,10 @@ def test_text_scores(spark):
         assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(words), sum(w in counts for w in words))
         assert got[i]["train_tokens"] == n and math.isclose(got[i]["base_score"], base) and got[i]["score"] < 0
     assert likelihood.text_scores(docs.limit(0), likelihood.vocabulary_file()).collect() == []
+
+
+def test_each_row_has_its_own_score(spark):
+    rows = [(1, "ka lo"), (1, "ka lo"), (1, "mi"), (None, "tu"), (None, "re ka lo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = likelihood.text_scores(docs, likelihood.vocabulary_file()).collect()
+    assert sorted((r["id"] or 0, r["n_tokens"]) for r in found) == [(0, 2), (0, 4), (1, 2), (1, 3), (1, 3)]
