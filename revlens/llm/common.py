@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens import storage
@@ -17,12 +17,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder.
+    """A new folder under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
-    Only a session without ``spark.checkpoint.dir``, as in a local trial, gets one made up.
+    Raises ValueError in a session without that setting.
     """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-"))
     return storage.new_run_folder(spark, name)
 
 
@@ -34,6 +32,28 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def ranked(frame: DataFrame, *order: Column) -> DataFrame:
+    """``frame`` with each row's ``place`` in the whole order, from 1 without gaps.
+
+    Spark sorts into ranges of the order and numbers each range's rows; the ranges' sizes,
+    one number for each, turn these into places. Rows equal in ``order`` come in any order.
+    """
+    range_bits = 33  # as monotonically_increasing_id counts
+    numbered = kept(frame.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("place", range_bits).alias("part")
+    sizes = dict(numbered.groupBy(part).count().collect())  # a row per range
+    before, firsts = 0, []
+    for number in sorted(sizes):
+        firsts.append((number, before + 1 - (number << range_bits)))
+        before += sizes[number]
+    shifts = frame.sparkSession.createDataFrame(firsts, "part long, shift long")
+    return (
+        numbered.withColumn("part", part)
+        .join(F.broadcast(shifts), "part")
+        .select(*frame.columns, (F.col("place") + F.col("shift")).alias("place"))
+    )
+
+
 def map_batches(
     frame: DataFrame, schema: StructType | str, convert: Callable[[dict[str, list]], dict[str, list]]
 ) -> DataFrame:

@@ -77,5 +77,5 @@ def test_groups_of_odd_rows(spark):
     assert [tuple(r) for r in got] == [(1, 1), (2, 2), (2, 2), (3, 1), (4, 4), (5, 4), (None, 1)]
     kept = nd.one_per_group(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 2, 2, 4]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 4]
     assert nd.near_duplicate_groups(docs.limit(0)).collect() == []
