@@ -1,9 +1,4 @@
-"""Merging a review delivery into a keyed review table (insert new ids, replace re-sent ones).
-
-Parquet tables have no row-level MERGE, so a merge is expressed as a new table version:
-the stored rows whose ids the delivery does not apply, plus the applied delivery rows.
-Both sides are keyed on ``review_id``; the anti join on it is the only shuffle of the
-stored table, and it spreads evenly because review ids are (nearly) unique.
+"""Deciding which rows of a review delivery a keyed review table can take.
 """
 
 from __future__ import annotations
@@ -38,12 +33,8 @@ def delivery_decisions(delivery: DataFrame) -> DataFrame:
     return decided.select(*KEYED_REVIEW_COLUMNS, reason.alias("reason"))
 
 
-def merge_delivery(stored: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The table after applying ``decisions``: one row per review id, stars as BIGINT."""
-    applied = decisions.where(F.col("reason").isNull()).select(
+def applied_rows(decisions: DataFrame) -> DataFrame:
+    """The delivery rows to store, one per review id, stars as BIGINT."""
+    return decisions.where(F.col("reason").isNull()).select(
         "review_id", "user_id", "business_id", F.col("stars").cast("bigint").alias("stars")
     )
-    kept = stored.select("review_id", "user_id", "business_id", "stars").join(
-        applied.select("review_id"), "review_id", "left_anti"
-    )
-    return kept.unionByName(applied)

@@ -5,6 +5,7 @@ Jobs:
 * ``load`` - full refresh of the keyed stored tables from the raw files (runs first, so
   a harbinger ranking from tables in the same call sees the fresh tables);
 * ``merge`` - a later review delivery merged into the stored reviews as they are;
+* ``withdraw`` - one merged delivery, by its name, taken back out of the stored reviews;
 * ``groups`` - friend-group sizes, written as ``cliques.csv`` under the output folder;
 * ``harbingers`` - the harbinger ranking, written as ``harbingers.csv``.
 
@@ -24,7 +25,7 @@ from revlens import storage
 from revlens.plans import groups, harbingers, loading
 from revlens.sources import tables
 
-JOBS = ("load", "merge", "groups", "harbingers")
+JOBS = ("load", "merge", "withdraw", "groups", "harbingers")
 #: The stored tables' database unless another one is named.
 DATABASE = "revlens"
 
@@ -48,6 +49,7 @@ def run_jobs(
     database: str = DATABASE,
     fmt: str = "parquet",
     set_aside: bool = False,
+    delivery: str | None = None,
     preview: bool = True,
 ) -> DataFrame:
     """Run ``jobs`` and return their results stacked as ``(job, id, count)``.
@@ -75,15 +77,19 @@ def run_jobs(
         if preview:
             report.show(truncate=False)
         refused = report.collect()
-        if refused and source == "tables" and not tables.table_exists(spark, "reviews_table", database):
+        if refused and source == "tables" and not tables.is_stored(spark, "reviews_table", database):
             raise RuntimeError(
                 "the load was refused and no earlier stored tables exist to rank from: "
                 + ", ".join(f"{r['table_name']}.{r['column_name']} {r['check']}={r['violations']}" for r in refused)
             )
     if "merge" in chosen:
         loading.upsert_review_delivery(
-            spark, input_path, database=database, quarantine_path=f"{output_path.rstrip('/')}/quarantine", fmt=fmt
+            spark, input_path, database=database, name=delivery, quarantine_path=f"{output_path.rstrip('/')}/quarantine", fmt=fmt
         )
+    if "withdraw" in chosen:
+        if not delivery:
+            raise ValueError("name the delivery to withdraw")
+        loading.withdraw_delivery(spark, delivery, database=database)
     if "groups" in chosen:
         state_dir = f"{checkpoint_dir.rstrip('/')}/groups" if checkpoint_dir else None
         sizes = groups.largest_friend_groups(spark, input_path, output_path=output_path, state_dir=state_dir, fmt=fmt)
@@ -145,6 +151,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "--set-aside", action="store_true",
         help="load the rows that a keyed table can hold and set the rest aside, instead of refusing the load",
     )
+    parser.add_argument("--delivery", help="name of the delivery to merge or to withdraw")
     parser.add_argument("--format", default="parquet", choices=("parquet", "json"), help="raw file format")
     return parser.parse_args(argv)
 
@@ -155,7 +162,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         run_jobs(
             spark, args.input, jobs=args.jobs, output_path=args.output, checkpoint_dir=args.checkpoint,
-            source=args.source, database=args.database, fmt=args.format, set_aside=args.set_aside,
+            source=args.source, database=args.database, fmt=args.format, set_aside=args.set_aside, delivery=args.delivery,
         )
     finally:
         spark.stop()

@@ -119,14 +119,16 @@ def load_tables_setting_aside(
     Kept businesses: id and open flag set, exact copies collapsed, ids still on several
     rows left out. Kept reviews: every keyed column set and whole stars, rows equal in
     the keyed columns collapsed, ids still on several rows left out. Refused review rows
-    go to ``quarantine_path`` with a reason.
+    go to ``quarantine_path`` with a reason. Of a JSON file, the broken lines themselves go there
+    too, and nothing is loaded from them.
     """
     database = prepare_database(spark, database)
     businesses = quality.keyed_business_rows(_business_rows(spark, input_path, fmt))
-    reviews = raw.read_reviews(spark, input_path, fmt)
-    if quarantine_path is None:
-        quarantine_path = storage.new_run_folder(spark, "quarantine")
-    out = quarantine_path.rstrip("/")
+    out = (quarantine_path or storage.new_run_folder(spark, "quarantine")).rstrip("/")
+    if fmt == "json":
+        reviews = read_review_lines(spark, input_path, quarantine_path=out, fmt=fmt).where("broken_line IS NULL")
+    else:
+        reviews = raw.read_reviews(spark, input_path, fmt)
     # The conflicting ids are few; written once, both outputs below read them.
     quality.conflicting_review_ids(reviews).write.parquet(f"{out}/conflicting_review_ids")
     kept, refused = quality.keyed_review_rows(reviews, spark.read.parquet(f"{out}/conflicting_review_ids"))
@@ -192,18 +194,24 @@ def delivery_report(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.unionByName(clash)
 
 
-def append_review_delivery(spark: SparkSession, input_path: str, *, database: str, fmt: str = "parquet") -> DataFrame:
+def append_review_delivery(
+    spark: SparkSession, input_path: str, *, database: str, name: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Append the later review delivery to the stored ``reviews_table``, or refuse it whole.
 
     The delivery's columns are matched by name. If any check fails the table is unchanged
     and the report lists why; an empty report means every delivery row was appended.
+    ``name`` is what ``withdraw_delivery`` knows the delivery by.
     """
     delivery = _review_rows(raw.read_review_updates(spark, input_path, fmt))
-    stored = tables.read_table(spark, "reviews_table", database)
-    found = delivery_report(delivery, stored).collect()
-    if not found:
-        tables.insert_by_name(spark, _as_stored_reviews(delivery), "reviews_table", database)
-    return spark.createDataFrame(found, DELIVERY_REPORT_SCHEMA)
+    while True:
+        found = delivery_report(delivery, tables.read_table(spark, "reviews_table", database)).collect()
+        if not found:
+            try:
+                tables.insert_by_name(spark, _as_stored_reviews(delivery), "reviews_table", database, name=name)
+            except tables.StoredKeysError:  # another job has just stored one of the ids: report it
+                continue
+        return spark.createDataFrame(found, DELIVERY_REPORT_SCHEMA)
 
 
 def upsert_review_delivery(
@@ -211,8 +219,8 @@ def upsert_review_delivery(
     input_path: str,
     *,
     database: str,
+    name: str | None = None,
     quarantine_path: str | None = None,
-    buckets: int = schemas.DEFAULT_BUCKETS,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Merge the later review delivery into the stored ``reviews_table``; returns the new table.
@@ -222,7 +230,7 @@ def upsert_review_delivery(
     stored row alone. Running the same delivery again changes nothing.
     """
     delivery = raw.read_review_updates(spark, input_path, fmt)
-    return upsert_reviews(spark, delivery, database=database, quarantine_path=quarantine_path, buckets=buckets)
+    return upsert_reviews(spark, delivery, database=database, name=name, quarantine_path=quarantine_path)
 
 
 def upsert_reviews(
@@ -230,13 +238,15 @@ def upsert_reviews(
     delivery: DataFrame,
     *,
     database: str,
+    name: str | None = None,
     quarantine_path: str | None = None,
-    buckets: int = schemas.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply one review delivery to ``reviews_table`` in ``database`` (see above).
 
     The per-row decisions are written once; the quarantine and the merge both read them,
-    so the delivery is scanned and de-duplicated a single time.
+    so the delivery is scanned and de-duplicated a single time. Only the table's buckets
+    in which a row changes are written anew. ``name`` is what ``withdraw_delivery`` knows the
+    delivery by.
     """
     if quarantine_path is None:
         quarantine_path = storage.new_run_folder(spark, "quarantine")
@@ -244,14 +254,37 @@ def upsert_reviews(
     merge.delivery_decisions(delivery).write.parquet(f"{out}/review_delivery_decisions")
     decisions = spark.read.parquet(f"{out}/review_delivery_decisions")
     decisions.where(F.col("reason").isNotNull()).write.parquet(f"{out}/review_delivery")
-    stored = tables.read_table(spark, "reviews_table", database)
-    tables.replace_keyed_table(
-        spark, merge.merge_delivery(stored, decisions), "reviews_table", schemas.REVIEWS_KEY,
-        database=database, buckets=buckets,
-    )
+    applied = tables.as_targets(merge.applied_rows(decisions), schemas.REVIEWS_KEY)
+    tables.change_rows(spark, applied, "reviews_table", database=database, name=name)
+    return tables.read_table(spark, "reviews_table", database)
+
+
+def withdraw_delivery(spark: SparkSession, name: str, *, database: str) -> DataFrame:
+    """Take one review delivery back out of ``reviews_table``; returns the new table.
+
+    The table is left as if that delivery had never come, but all others had: reviews that
+    only it brought go, and those that it replaced are back, unless a later delivery replaced
+    them again. Any session can withdraw what another has merged, once or several times.
+    """
+    tables.withdraw_change(spark, name, "reviews_table", database=database)
     return tables.read_table(spark, "reviews_table", database)
 
 
+def read_review_lines(
+    spark: SparkSession, input_path: str, *, quarantine_path: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The reviews of a file read line by line, with the own text of every broken line.
+
+    Broken lines are also written, unchanged, as text files to ``broken_review_lines`` under
+    ``quarantine_path``, where they can be mended or sent back.
+    """
+    out = (quarantine_path or storage.new_run_folder(spark, "quarantine")).rstrip("/")
+    raw.parsed_review_lines(raw.review_lines(spark, input_path, fmt)).write.parquet(f"{out}/parsed_review_lines")
+    parsed = spark.read.parquet(f"{out}/parsed_review_lines")
+    parsed.where("broken_line IS NOT NULL").select("broken_line").write.text(f"{out}/broken_review_lines")
+    return parsed
+
+
 def quarantine_reviews(
     spark: SparkSession, input_path: str, *, output_path: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:

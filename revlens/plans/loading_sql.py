@@ -184,3 +184,15 @@ SELECT stars, business_id, user_id, review_id FROM reviews
 PROJECT_BUSINESSES = """
 SELECT is_open, business_id, name FROM businesses
 """
+
+REVIEW_LINES = """
+WITH l AS (SELECT line, json_valid(line) AND left(ltrim(line, E' \\t\\r\\n'), 1) = '{' AS is_object FROM review_lines
+           WHERE trim(line, E' \\t\\r\\n') <> ''),
+typed AS (SELECT line, is_object AND coalesce(json_type(j, '$.review_id'), 'NULL') IN ('VARCHAR', 'NULL')
+                       AND coalesce(json_type(j, '$.user_id'), 'NULL') IN ('VARCHAR', 'NULL')
+                       AND coalesce(json_type(j, '$.business_id'), 'NULL') IN ('VARCHAR', 'NULL')
+                       AND coalesce(json_type(j, '$.stars'), 'NULL') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL') AS sound,
+                 CASE WHEN sound THEN j END AS o
+          FROM (SELECT *, CASE WHEN is_object THEN line::JSON END AS j FROM l))
+SELECT o->>'$.review_id', o->>'$.user_id', o->>'$.business_id', CAST(o->>'$.stars' AS DOUBLE),
+       CASE WHEN NOT sound THEN line END FROM typed"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -81,6 +82,49 @@ def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder`` (empty when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file whole, or return False if ``path`` exists.
+
+    Of several jobs that write the same path at once, one succeeds. That needs a file system
+    whose rename refuses to overwrite, as HDFS does.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, target = _fs_and_path(spark, path)
+    own = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    stream = fs.create(own, True)
+    stream.write(text.encode())
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    try:
+        context.rename(fs.makeQualified(own), fs.makeQualified(target), gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        return True
+    except Py4JJavaError as error:
+        if not error.java_exception.getClass().getName().endswith("FileAlreadyExistsException"):
+            raise
+        fs.delete(own, False)
+        return False
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

@@ -2,15 +2,15 @@
 
 Both jobs land the stream exactly once with Spark's own Parquet file sink (its commit
 log means a restarted job neither loses nor doubles a file), and then refresh the keyed,
-bucketed ``reviews_table`` from what has landed. Parquet tables have no row-level MERGE, so
-the refresh writes a new table version and moves the catalog name to it; it can run after
-every run of the stream, or on any schedule, and gives the same table however often it runs.
+bucketed ``reviews_table`` from what has landed. The refresh can run after every run of the
+stream, or on any schedule, and gives the same table however often it runs.
 
 A review id is stored when all its landed rows, counting rows equal in the keyed columns as
 one, are a single usable row. Every other row is written to a quarantine with its reason.
 
 An ingest replaces the table by what has landed. An upsert changes only the ids whose landed
-rows changed since its last refresh, so what other jobs write to the table stays. It keeps
+rows changed since its last refresh, so what other jobs write to the table stays, and writes
+only the table's buckets that hold them. It keeps
 the row that each id had before, and puts it back if the id turns out to be conflicting.
 """
 
@@ -79,17 +79,12 @@ def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_last_refresh(spark, state_dir)}/quarantine")
 
 
-def _applied(decisions: DataFrame) -> DataFrame:
-    usable = decisions.where(F.col("reason").isNull())
-    return usable.select("review_id", "user_id", "business_id", F.col("stars").cast("bigint").alias("stars"))
-
-
 def refresh_ingested_table(
     spark: SparkSession, state_dir: str, *, database: str, buckets: int = schemas.DEFAULT_BUCKETS
 ) -> DataFrame:
     """Rebuild ``reviews_table`` from the landed rows; returns the stored table."""
     refresh = _next_refresh(spark, state_dir)
-    kept = _applied(_decided(spark, state_dir, refresh))
+    kept = merge.applied_rows(_decided(spark, state_dir, refresh))
     tables.replace_keyed_table(spark, kept, "reviews_table", schemas.REVIEWS_KEY, database=database, buckets=buckets)
     _finish_refresh(spark, state_dir, refresh)
     return tables.read_table(spark, "reviews_table", database)
@@ -111,14 +106,12 @@ def streaming_review_ingest(
     return refresh_ingested_table(spark, state_dir, database=prepare_database(spark, database))
 
 
-def refresh_upserted_table(
-    spark: SparkSession, state_dir: str, *, database: str, buckets: int = schemas.DEFAULT_BUCKETS
-) -> DataFrame:
+def refresh_upserted_table(spark: SparkSession, state_dir: str, *, database: str) -> DataFrame:
     """Apply what changed in the landed delivery to ``reviews_table``; returns the new table."""
     stored = tables.read_table(spark, "reviews_table", database).select(*KEYED)
     last, refresh = _last_refresh(spark, state_dir), _next_refresh(spark, state_dir)
-    now = _applied(_decided(spark, state_dir, refresh))
-    before = _applied(spark.read.parquet(f"{last}/decisions")) if last else spark.createDataFrame([], _STORED_SCHEMA)
+    now = merge.applied_rows(_decided(spark, state_dir, refresh))
+    before = merge.applied_rows(spark.read.parquet(f"{last}/decisions")) if last else spark.createDataFrame([], _STORED_SCHEMA)
     changed, gone = now.exceptAll(before), before.join(now, "review_id", "left_anti")
 
     # The row each id had before this stream first touched it, null fields if it had none. A
@@ -130,10 +123,12 @@ def refresh_upserted_table(
     number = int(refresh.rsplit("=", 1)[1].partition(".")[0])
     first_seen.select(*KEYED).write.parquet(common.batch_folder(root, number))
 
-    restored = known.join(gone, "review_id", "left_semi").where(F.col("user_id").isNotNull())
-    touched = changed.select("review_id").unionByName(gone.select("review_id"))
-    merged = stored.join(touched, "review_id", "left_anti").unionByName(changed).unionByName(restored.select(*KEYED))
-    tables.replace_keyed_table(spark, merged, "reviews_table", schemas.REVIEWS_KEY, database=database, buckets=buckets)
+    restored = gone.select("review_id").join(known, "review_id", "left")
+    put_back = F.when(F.col("user_id").isNotNull(), F.struct(*KEYED))  # null: there was no such row
+    targets = tables.as_targets(changed.select(*KEYED), schemas.REVIEWS_KEY).unionByName(
+        restored.select("review_id", put_back.alias("after"))
+    )
+    tables.change_rows(spark, targets, "reviews_table", database=database)
     _finish_refresh(spark, state_dir, refresh)
     return tables.read_table(spark, "reviews_table", database)
 

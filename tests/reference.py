@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-TABLES = ("businesses", "users", "reviews", "review_updates", "closures", "user_updates")
+TABLES = ("businesses", "users", "reviews", "review_updates", "closures", "user_updates", "review_lines")
 
 
 def data_dir(name: str) -> str:

@@ -117,6 +117,86 @@ def test_another_process_ranks_from_the_stored_tables(spark, tmp_path):
     assert rows(spark.read.csv(str(tmp_path / "harbingers/harbingers.csv"))) == [("u1", "1")]
 
 
+KEYED = "review_id string, user_id string, business_id string, stars double"
+
+
+def _merge(spark, db, name, *found):
+    return sorted(rows(loading.upsert_reviews(spark, spark.createDataFrame(found, KEYED), database=db, name=name)))
+
+
+def test_deliveries_of_two_processes_survive(spark, tmp_path):
+    name = f"shared_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE `{name}`")  # in the warehouse, which both processes use
+    folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=[("r5", "u5", "b1", 3.0)])
+    loading.load_tables(spark, folder, database=name)
+    _merge(spark, name, "mine", ("r4", "u4", "b1", 1.0))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    done = subprocess.run(
+        [sys.executable, "-m", "revlens", "merge", "--database", name, "-i", folder, "-o", str(tmp_path / "out"), "--delivery", "theirs"],
+        env=os.environ
+        | {
+            "PYTHONPATH": os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), *sys.path]),
+            "PYSPARK_SUBMIT_ARGS": f"--conf spark.sql.warehouse.dir={warehouse} --conf spark.ui.enabled=false "
+            f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell",
+        },
+        cwd=tmp_path, capture_output=True, text=True, timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    ids = lambda frame: sorted(r["review_id"] for r in frame.collect())
+    assert ids(tables.read_table(spark, "reviews_table", name)) == ["r1", "r2", "r3", "r4", "r5"]
+    assert [r[0] for r in _merge(spark, name, "again", ("r6", "u6", "b1", 2.0))] == ["r1", "r2", "r3", "r4", "r5", "r6"]
+    assert ids(loading.withdraw_delivery(spark, "theirs", database=name)) == ["r1", "r2", "r3", "r4", "r6"]
+
+
+def test_a_merge_overtaken_by_another_starts_again(spark, tmp_path, monkeypatch):
+    db = _db(spark, tmp_path)
+    loading.load_tables(spark, _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS), database=db)
+    plain, overtaken = tables._with_rows, []
+
+    def slow(*args):
+        made = plain(*args)
+        if not overtaken:
+            overtaken.append(True)
+            _merge(spark, db, "faster", ("r1", "u1", "b1", 3.0), ("r7", "u7", "b1", 1.0))
+        return made
+
+    monkeypatch.setattr(tables, "_with_rows", slow)
+    got = _merge(spark, db, "slower", ("r1", "u1", "b1", 4.0), ("r8", "u8", "b1", 1.0))
+    assert got == [("r1", "u1", "b1", 4), ("r2", "u2", "b1", 5), ("r3", "u1", "b2", 1), ("r7", "u7", "b1", 1), ("r8", "u8", "b1", 1)]
+    got = sorted(rows(loading.withdraw_delivery(spark, "slower", database=db)))
+    assert got == [("r1", "u1", "b1", 3), ("r2", "u2", "b1", 5), ("r3", "u1", "b2", 1), ("r7", "u7", "b1", 1)]
+
+
+def test_a_merge_writes_only_the_buckets_it_changes(spark, tmp_path):
+    db = _db(spark, tmp_path)
+    many = spark.createDataFrame([(f"r{i}", "u", "b", i % 5) for i in range(200)], KEYED.replace("double", "long"))
+    tables.replace_keyed_table(spark, many, "reviews_table", "review_id", database=db, buckets=8)
+    folders = lambda: tables._versions(spark, db)[1]["reviews_table"].folders
+    before = folders()
+    assert len(_merge(spark, db, "one", ("r3", "v", "b", 1.0))) == 200
+    assert sum(a != b for a, b in zip(before, folders())) == 1
+    after = folders()
+    _merge(spark, db, "one again", ("r3", "v", "b", 1.0))
+    assert folders() == after
+    scan = tables.read_table(spark, "reviews_table", db).where("review_id = 'r3'")
+    assert rows(scan) == [("r3", "v", "b", 1)]
+
+
+def test_withdrawing_leaves_what_the_others_stored(spark, tmp_path):
+    db = _db(spark, tmp_path)
+    loading.load_tables(spark, _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS), database=db)
+    _merge(spark, db, "first", ("r1", "a", "b1", 1.0), ("r4", "a", "b1", 1.0))
+    _merge(spark, db, "second", ("r1", "b", "b1", 2.0), ("r2", "b", "b1", 2.0), ("r4", "b", "b1", 2.0), ("r5", "b", "b1", 2.0))
+    _merge(spark, db, "third", ("r2", "b", "b1", 2.0), ("r4", "c", "b1", 3.0))
+    left = lambda name: [r[:2] for r in sorted(rows(loading.withdraw_delivery(spark, name, database=db)))]
+    expected = [("r1", "a"), ("r2", "b"), ("r3", "u1"), ("r4", "c")]
+    assert left("second") == expected and left("second") == expected
+    assert left("third") == [("r1", "a"), ("r2", "u2"), ("r3", "u1"), ("r4", "a")]
+    assert left("first") == [("r1", "u1"), ("r2", "u2"), ("r3", "u1")]
+    with pytest.raises(ValueError, match="no change"):
+        left("fourth")
+
+
 def test_append_matches_columns_by_name(spark, tmp_path):
     folder = _delivery(tmp_path, spark, CLEAN_BUSINESSES, CLEAN_REVIEWS, updates=[("r4", "u4", "b2", 2.0)])
     db = _db(spark, tmp_path)
@@ -221,6 +301,7 @@ def _on_loaded_tables(job):
         (closure_warnings.harbinger_hit_rates, closure_warnings_sql.HIT_RATES, False),
         (harbingers.project_reviews, loading_sql.PROJECT_REVIEWS, False),
         (harbingers.project_businesses, loading_sql.PROJECT_BUSINESSES, False),
+        (loading.read_review_lines, loading_sql.REVIEW_LINES, False),
         (raw.scan_reviews, loading_sql.SCAN_REVIEWS, False),
         (raw.scan_users, loading_sql.SCAN_USERS, False),
         (raw.scan_businesses, loading_sql.SCAN_BUSINESSES, False),
@@ -241,3 +322,28 @@ def test_named_database_is_created(spark, tmp_path):
     assert rows(loading.load_tables(spark, folder, database=name)) == []
     assert spark.catalog.databaseExists(name)
     assert len(rows(tables.read_table(spark, "reviews_table", name))) == 3
+
+
+def test_files_with_the_sites_own_names_and_broken_lines(spark, tmp_path):
+    sound = [
+        '{"review_id": "r1", "user_id": "u1", "business_id": "b1", "stars": 2, "text": "caf\\u00e9 {"}',
+        ' {"stars": 1.0, "user_id": "u2", "new": {"a": [1]}, "business_id": "b1", "review_id": "r2"}\t',
+        '{"review_id": null}',
+    ]
+    # Made up for the test: every way in which a line can be broken.
+    broken = [
+        sound[0] + sound[1], sound[0] + ", " + sound[1], sound[0][:40], '{"review_id": "r3", "stars": "4"}', '{"review_id": 5}',
+        "{'review_id': 'r3'}", '{"stars": NaN}', '[{"review_id": "r3"}]', '"{}"', "null", "no object", sound[0] + "] [", sound[2] + "x",
+        '{"review_id": "a" "b"}',
+    ]
+    (tmp_path / "review.json").write_text("\n".join([*sound, "", " \t", *broken]) + "\n")
+    (tmp_path / "business.json").write_text('{"business_id": "b1", "name": "One", "is_open": 0}\n')
+    parsed = rows(raw.parsed_review_lines(raw.review_lines(spark, str(tmp_path), "json")))
+    assert [r[:4] for r in parsed if r[4] is None] == [("r1", "u1", "b1", 2.0), ("r2", "u2", "b1", 1.0), (None, None, None, None)]
+    assert [r[4] for r in parsed if r[4] is not None] == broken
+    assert all(r[:4] == (None,) * 4 for r in parsed if r[4] is not None)
+    assert rows(harbingers.harbingers_of_closure(spark, str(tmp_path), fmt="json", preview=False))[0][1] == 1
+    out = str(tmp_path / "quarantine")
+    db = loading.load_tables_setting_aside(spark, str(tmp_path), fmt="json", quarantine_path=out)
+    assert sorted(rows(tables.read_table(spark, "reviews_table", db))) == [("r1", "u1", "b1", 2), ("r2", "u2", "b1", 1)]
+    assert sorted(r[0] for r in spark.read.text(f"{out}/broken_review_lines").collect()) == sorted(broken)
