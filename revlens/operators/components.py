@@ -43,7 +43,7 @@ class _Step:
     token: str
 
 
-def _committed_steps(spark: SparkSession, state_dir: str, prefix: str) -> list[_Step]:
+def committed_steps(spark: SparkSession, state_dir: str, prefix: str) -> list[_Step]:
     steps = []
     for name in storage.list_subfolders(spark, state_dir):
         if not name.startswith(prefix):
@@ -118,7 +118,7 @@ def star_forest(edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> D
     """
     spark = edges.sparkSession
     token = uuid.uuid4().hex[:8]
-    done = _committed_steps(spark, state_dir, _ROUND_PREFIX)
+    done = committed_steps(spark, state_dir, _ROUND_PREFIX)
     if done:
         current = done[-1]
     else:
@@ -175,7 +175,7 @@ def number_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return ends.orderBy("id").select("id", F.monotonically_increasing_id().alias("vid"), "is_vertex")
 
 
-def _numbered(edges: DataFrame, ids: DataFrame) -> DataFrame:
+def numbered(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Edges with both ends as numbers; an edge naming an unnumbered id is dropped."""
     return edges.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")), "src").join(
         ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")), "dst"
@@ -194,7 +194,7 @@ def connected_components(
     state_dir = state_dir.rstrip("/")
     check_fingerprint(spark, state_dir, fingerprint(edges, "src", "dst"))
     ids = storage.kept_frame(spark, state_dir, "ids", lambda: number_ids(vertices, edges))
-    stars = star_forest(_numbered(orient_edges(edges), ids), state_dir, max_rounds=max_rounds).select(
+    stars = star_forest(numbered(orient_edges(edges), ids), state_dir, max_rounds=max_rounds).select(
         F.col("src").alias("__leaf"), F.col("dst").alias("__centre")
     )
     # Each vertex finds its centre by its own number (one row per key on both sides);
@@ -230,7 +230,7 @@ def merge_new_edges(labels: DataFrame, new_edges: DataFrame, state_dir: str, *,
 def rounds_used(spark: SparkSession, state_dir: str) -> int:
     """How many star rounds the last committed state of ``state_dir`` took (the last
     one confirms that nothing moved any more)."""
-    steps = _committed_steps(spark, state_dir.rstrip("/"), _ROUND_PREFIX)
+    steps = committed_steps(spark, state_dir.rstrip("/"), _ROUND_PREFIX)
     return steps[-1].number if steps else 0
 
 
@@ -269,11 +269,11 @@ def hops_from_labels(membership: DataFrame, edges: DataFrame, state_dir: str) ->
     )
 
     def both_ways() -> DataFrame:
-        one_way = _numbered(orient_edges(edges), ids)
+        one_way = numbered(orient_edges(edges), ids)
         return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
     adjacency, adjacency_own = storage.kept_frame(spark, state_dir, "adjacency", both_ways), ""
-    levels = _committed_steps(spark, state_dir, _LEVEL_PREFIX)
+    levels = committed_steps(spark, state_dir, _LEVEL_PREFIX)
     if not levels:
         first = _step_folder(state_dir, _LEVEL_PREFIX, 0, token)
         ids.where(F.col("id") == F.col("component")).select("vid", F.lit(0).cast("bigint").alias("hops")).write.parquet(

@@ -22,6 +22,7 @@ from revlens import storage
 from revlens.operators import components as cc
 from revlens.operators import friends as fr
 from revlens.operators import harbingers as hb
+from revlens.operators.communities import communities
 from revlens.sources import raw
 from revlens.sources.files import GROUPS_CSV, GROUPS_SCHEMA, read_result_csv, write_csv
 
@@ -186,6 +187,13 @@ def friend_hops_from_label(
     return cc.hops_from_labels(membership, graph.edges, f"{graph.state_dir}/hops")
 
 
+def friend_communities(spark: SparkSession, input_path: str, *, state_dir: str | None = None) -> DataFrame:
+    """Every vertex with its group and its community, whose members are mostly friends of
+    each other."""
+    graph = build_graph(_users(spark, input_path), state_dir)
+    return communities(graph.vertices, graph.edges, membership_of(graph), f"{graph.state_dir}/communities")
+
+
 def user_adjacency(spark: SparkSession, input_path: str) -> DataFrame:
     """Each user row with its friend text split into an array of untrimmed tokens."""
     return fr.user_adjacency(_users(spark, input_path))

@@ -1,12 +1,14 @@
 """Friend-list parsing, the friend graph, friend groups, hops and the largest clique."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from reference import data_dir, duck, rows
 
 from revlens.operators import cliques, components as cc, friends as fr
+from revlens.operators.communities import communities
 from revlens.plans import groups, groups_sql
 
 USERS = "user_id string, friends string"
@@ -219,6 +221,47 @@ def test_hops_laws_on_tables(spark, tmp_path):
             assert h - 1 in near
 
 
+def _slow_communities(vertices, edges, rounds=30):
+    near = {v: {v} for v in vertices}
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    label = {v: v for v in vertices}
+    for _ in range(rounds):
+        counts = {v: Counter(label[u] for u in near[v]) for v in vertices}
+        after = {v: min(c, key=lambda x: (-c[x], x)) for v, c in counts.items()}
+        if after == label:
+            break
+        label = after
+    first = {}
+    for v in sorted(vertices):
+        first.setdefault(label[v], v)
+    return {v: first[label[v]] for v in vertices}
+
+
+def test_communities_match_plain_propagation(spark, tmp_path, monkeypatch):
+    rnd = random.Random(8)
+    # Three planted communities with few friendships between them, a pair and a lone user.
+    planted = {f"{c}{i:02d}": c for c in "xyz" for i in range(15)}
+    edges = [(a, b) for a in planted for b in planted if a != b and rnd.random() < (0.5 if planted[a] == planted[b] else 0.01)]
+    edges += [("x00", "y00"), ("y00", "z00"), ("pair1", "pair2"), ("lone", "lone"), edges[0]]
+    vertices = sorted({v for e in edges for v in e})
+    vdf = spark.createDataFrame([(v,) for v in vertices], "id string")
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    members = cc.connected_components(vdf, edf, str(tmp_path / "cc"))
+    with monkeypatch.context() as patched, pytest.raises(_Stopped):
+        _stop_at_write(patched, 5)
+        communities(vdf, edf, members, str(tmp_path / "c"))
+    found = rows(communities(vdf, edf, members, str(tmp_path / "c")))
+    assert {v: c for v, _, c in found} == _slow_communities(vertices, edges)
+    assert {v: g for v, g, _ in found} == dict(rows(members)) and len(found) == len(vertices)
+    assert len({c for v, _, c in found if v in planted}) == 3
+    swinging = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("d", "a")], "src string, dst string")
+    four = spark.createDataFrame([(v,) for v in "abcd"], "id string")
+    found = rows(communities(four, swinging, cc.connected_components(four, swinging, str(tmp_path / "g")), str(tmp_path / "s")))
+    assert {v: c for v, _, c in found} == _slow_communities("abcd", [("a", "b"), ("b", "c"), ("c", "d"), ("d", "a")])
+
+
 def _brute_clique(vertices, edges):
     adj = {v: set() for v in vertices}
     for a, b in edges:

@@ -7,6 +7,7 @@ from reference import data_dir, duck, rows
 
 from revlens.plans import groups_sql, harbingers_sql, loading, loading_sql
 from revlens.sources import raw, tables
+from revlens.streaming import common
 from revlens.streaming import groups as group_stream
 from revlens.streaming import harbingers as harbinger_stream
 from revlens.streaming import reviews as review_stream
@@ -159,3 +160,22 @@ def test_compaction_changes_nothing(spark, tmp_path):
     harbinger_stream.compact_updates(spark, state)
     assert rows(harbinger_stream.current_ranking(spark, state)) == first
     assert first == duck(folder).execute(harbingers_sql.HARBINGER_RANKING).fetchall()
+
+
+def test_a_small_batch_writes_what_it_merges(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+
+    def arrive(name, users):
+        frame = spark.createDataFrame(list(users.items()), "user_id string, friends string")
+        frame.coalesce(1).write.parquet(os.path.join(landing, name))
+        return dict(rows(group_stream.streaming_friend_groups(spark, landing, state_dir=state)))
+
+    chain = {f"m{i:03d}": f"m{i + 1:03d}" for i in range(300)}
+    pairs = {f"p{i}": f"q{i}" for i in range(50)}
+    assert arrive("a", chain | pairs) == {"m000": 301} | {f"p{i}": 2 for i in range(50)}
+    # Two labels give way, a new vertex comes in.
+    assert arrive("b", {"new": "m100, p7"})["m000"] == 304
+    assert arrive("c", {"a": "q7", "q8": "p9"}) == {"a": 305, "p8": 4} | {f"p{i}": 2 for i in range(50) if i not in (7, 8, 9)}
+    written = [spark.read.parquet(f).count() for _, f in common.committed_batches(spark, f"{state}/changes")]
+    assert written[1:] == [2, 4]  # new, p7 > m000; a, m000 > a, p7 > a, p9 > p8
+    assert len(common.committed_batches(spark, f"{state}/labels")) == 1
