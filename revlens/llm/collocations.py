@@ -12,7 +12,7 @@ has; a phrase that begins in the shared words is counted in the later chunk alon
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +26,8 @@ from revlens.llm.common import kept, table
 SPACING = 16
 #: A task hands on its counts when it has this many different ones.
 COUNTED_AT_ONCE = 500_000
+#: Size of the filter for phrases that longer ones can be made of.
+FILTER_BITS = 1 << 26
 #: Marks the end of a piece; a piece itself never holds it.
 _STOP = b"."
 _STOPS = bytes(_STOP[0] if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
@@ -70,63 +72,125 @@ def chunks(text: str | None, overlap: int, hashes: dict[bytes, int], spacing: in
         yield b" ".join(words[start:end]), owned - start
 
 
-def _counted(batches: Iterator[pa.RecordBatch], count, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Sum up what ``count`` adds for each batch, and hand it on in bounded portions."""
-    seen: Counter = Counter()
+class _Frequent(dict):
+    """Whether the filter lets a phrase of a language through, worked out once."""
 
-    def portion() -> pa.RecordBatch:
-        columns = [*zip(*seen), seen.values()] if seen else [[] for _ in names]
-        types = [pa.string(), pa.string(), *[pa.int64()] * (len(names) - 2)]
-        made = [
-            pa.array([v.decode("utf-8", "replace") if isinstance(v, bytes) else v for v in column], of)
-            for column, of in zip(columns, types)
-        ]
-        return pa.RecordBatch.from_arrays(made, names=names)
+    def __init__(self, lang: str, bits: bytes) -> None:
+        self._lang, self._bits = f"{lang}\0", bits
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            count(seen, *row)
-            if len(seen) >= COUNTED_AT_ONCE:
-                yield portion()
-                seen.clear()
-    yield portion()
+    def __missing__(self, phrase: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        bit = zlib.crc32((self._lang + phrase).encode()) % FILTER_BITS
+        self[phrase] = made = self._bits[bit >> 3] >> (bit & 7) & 1
+        return made
+
+
+class _Counts:
+    """Sums for each language and key, handed on when there are too many to hold."""
+
+    def __init__(self, names: list[str], types: list[pa.DataType]) -> None:
+        self._names, self._types = names, types
+        self._of: dict[str, Counter] = defaultdict(Counter)
+
+    def of(self, lang: str) -> Counter:
+        return self._of[lang]
+
+    def full(self) -> bool:
+        return sum(map(len, self._of.values())) >= COUNTED_AT_ONCE
+
+    def portions(self) -> Iterator[pa.RecordBatch]:
+        """What has been counted, a batch for each language; counting starts anew."""
+        for lang, counts in self._of.items():
+            keys = zip(*counts) if len(self._types) > 3 and counts else [list(counts)] * (len(self._types) - 2)
+            columns = [[lang] * len(counts), *keys, list(counts.values())]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, self._types)), names=self._names)
+        self._of.clear()
 
 
 def chunk_dictionary(docs: DataFrame, max_words: int) -> DataFrame:
     """``(lang, chunk, owned, n)``: each distinct chunk of a language with its occurrences."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-
-        def count(seen: Counter, lang: str, text: str | None) -> None:
-            for chunk, owned in chunks(text, max_words - 1, hashes):
-                seen[lang, chunk, owned] += 1
-
-        return _counted(batches, count, ["lang", "chunk", "owned", "n"])
+        hashes, counts = _WordHashes(), _Counts(["lang", "chunk", "owned", "n"], [pa.string(), pa.string(), pa.int64(), pa.int64()])
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                counts.of(lang).update((chunk.decode("utf-8", "replace"), owned) for chunk, owned in chunks(text, max_words - 1, hashes))
+                if counts.full():
+                    yield from counts.portions()
+        yield from counts.portions()
 
     parsed = docs.select("lang", "text").mapInArrow(parse, "lang string, chunk string, owned long, n long")
     return parsed.groupBy("lang", "chunk", "owned").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(dictionary: DataFrame, max_words: int) -> DataFrame:
-    """``(lang, phrase, words, f)``: how often each run of up to ``max_words`` words occurs."""
+def phrase_filter(frequent: DataFrame) -> bytes:
+    """A bit for the hash of every phrase in ``frequent``. However many there are, the filter
+    has one size; where it is crowded, it only lets more phrases through."""
+    bits = frequent.select((F.crc32(F.concat_ws("\0", "lang", "phrase")) % FILTER_BITS).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
+    found = words.toArrow()  # at most a row for 64 bits
+    made = np.zeros(FILTER_BITS // 64, dtype="<i8")
+    made[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return made.tobytes()
+
+
+def word_counts(dictionary: DataFrame) -> DataFrame:
+    """``(lang, phrase, f)``: how often each word occurs."""
+    owned = F.slice(F.split("chunk", " "), F.lit(1), F.col("owned").cast("int"))
+    return dictionary.select("lang", F.explode(owned).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+
+
+def phrase_counts(dictionary: DataFrame, words: int, shorter: bytes) -> DataFrame:
+    """``(lang, phrase, f)``: how often each run of two or more words occurs.
+
+    ``shorter`` is a filter of the runs with one word less that can be part of a frequent one.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def count(seen: Counter, lang: str, chunk: str, owned: int, n: int) -> None:
-            words = chunk.split(" ")
-            for start in range(owned):
-                phrase = words[start]
-                seen[lang, phrase, 1] += n
-                for length, word in enumerate(words[start + 1 : start + max_words], start=2):
-                    phrase = f"{phrase} {word}"
-                    seen[lang, phrase, length] += n
-
-        return _counted(batches, count, ["lang", "phrase", "words", "f"])
-
-    expanded = dictionary.select("lang", "chunk", "owned", "n").mapInArrow(
-        expand, "lang string, phrase string, words long, f long"
-    )
-    return expanded.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+        counts = _Counts(["lang", "phrase", "f"], [pa.string(), pa.string(), pa.int64()])
+
+        frequent: dict[str, _Frequent] = {}
+        for batch in batches:
+            for row, (lang, chunk, owned, n) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                parts = chunk.split(" ")
+                begins = min(owned, len(parts) - words + 1)
+                if begins > 0:
+                    if lang not in frequent:
+                        frequent[lang] = _Frequent(lang, shorter)
+                    heads = parts if words == 2 else [" ".join(parts[at : at + words - 1]) for at in range(begins + 1)]
+                    fits = list(map(frequent[lang].__getitem__, heads[: begins + 1]))
+                    ends = zip(heads, parts[words - 1 :], fits, fits[1:])
+                    phrases = [f"{head} {word}" for head, word, fit, also in ends if fit and also]
+                    if n == 1:
+                        counts.of(lang).update(phrases)
+                    else:
+                        for phrase in phrases:
+                            counts.of(lang)[phrase] += n
+                if row % 1000 == 0 and counts.full():
+                    yield from counts.portions()
+        yield from counts.portions()
+
+    expanded = dictionary.select("lang", "chunk", "owned", "n").mapInArrow(expand, "lang string, phrase string, f long")
+    return expanded.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """``(lang, phrase, words, f)`` of all runs of up to ``max_words`` words that occur at least
+    ``min_count`` times.
+
+    No run is more frequent than its parts, so each length is counted only where both runs
+    with one word less are frequent.
+    """
+    found, shorter = None, None
+    for words in range(1, max_words + 1):
+        counted = phrase_counts(dictionary, words, shorter) if shorter else word_counts(dictionary)
+        counted = counted.where(F.col("f") >= min_count)
+        level = kept(counted.select("lang", "phrase", F.lit(words).cast("long").alias("words"), "f"), "frequent-phrases")
+        found = found.unionByName(level) if found else level
+        if words < max_words:
+            shorter = phrase_filter(level)
+    return found
 
 
 def collocations(
@@ -154,8 +218,7 @@ def collocations(
     named = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANG)).alias("lang"), F.col(text_col).alias("text"))
     dictionary = kept(chunk_dictionary(named, max_words), "chunk-dictionary")
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("n") * F.col("owned")).alias("n"))
-    # Every part of a phrase is as frequent as the phrase, so the rare ones can go at once.
-    frequent = kept(phrase_counts(dictionary, max_words).where(F.col("f") >= min_count), "frequent-phrases")
+    frequent = frequent_phrases(dictionary, max_words, min_count)
 
     words = F.split("phrase", " ")
     phrases = frequent.where("words > 1").select("lang", "phrase", "words", F.col("f").alias("a"))
