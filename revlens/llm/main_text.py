@@ -13,7 +13,8 @@ elements' names and classes instead.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from bisect import bisect_left, bisect_right
+from dataclasses import dataclass
 from html import unescape
 
 import xxhash
@@ -60,59 +61,101 @@ _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 
 @dataclass
 class _Element:
+    """An open element. ``named`` means dropped for its own or an ancestor's name alone, and
+    ``spare`` in an article inside such an element."""
+
     tag: str
-    dropped: bool
-    content: bool
-    form: bool
-    digest: int
+    dropped: bool = False
+    named: bool = False
+    spare: bool = False
+    content: bool = False
+    form: bool = False
+    first: int = 0
+    digest: int = 0
     has_text: bool = False
     only_links: bool = True
-    blocks: list[int] = field(default_factory=list)
 
 
 @dataclass
 class Block:
-    """A paragraph's text, whether it is in the page's article or else in a form, and the
-    hashes of the removable subtrees that it is in."""
+    """A paragraph's text, the number of blocks before it, and what kind of element it is in."""
 
     text: str
+    at: int
     content: bool
     form: bool
-    within: list[int] = field(default_factory=list)
+    spare: bool
+    prose: bool
+
+
+@dataclass
+class Subtree:
+    """The hash of a removable subtree and the first and last of its blocks."""
+
+    hash: int
+    first: int
+    last: int
+    only_links: bool
 
 
 def _mix(digest: int, piece: str) -> int:
     return (digest * 0x100000001B3 ^ xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass"))) & (1 << 64) - 1
 
 
-def _is_furniture(tag: str, attributes: str, content: bool) -> bool:
-    if tag in _DROPPED or tag == "header" and not content or tag == "form" and content:
-        return True
-    if tag in ("html", "body", "main") or not attributes:
+def _is_named_furniture(tag: str, attributes: str) -> bool:
+    """Names tell furniture only of elements that hold others; headings are often named after their text."""
+    if tag in _PROSE or tag in _CONTENT or not attributes:
         return False
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
     return any(_FURNITURE.fullmatch(name) for name in names)
 
 
+def _opened(tag: str, attributes: str, up: _Element, first: int) -> _Element:
+    """A new element inside ``up``."""
+    content, form = up.content or tag in _CONTENT, up.form or tag == "form"
+    if tag == "main":  # never a part of a page's furniture, whatever is open around it
+        return _Element(tag, content=content, form=form, first=first)
+    gone = tag in _DROPPED or up.content and tag == "form" or not up.content and tag == "header"
+    named = not gone and _is_named_furniture(tag, attributes)
+    spare = not gone and not named and (up.spare or up.named and tag == "article")
+    for_names = not gone and not up.spare and (up.named or named and not up.dropped)
+    return _Element(tag, up.dropped or gone or named, for_names, spare, content, form, first)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The blocks of a page that their elements' names don't rule out, in page order."""
     return read_page(html)[0]
 
 
-def read_page(html: str) -> tuple[list[Block], list[int]]:
-    """A page's ``blocks_of`` and the hashes of all its removable subtrees, whatever their names.
+def _main_blocks(made: list[Block], titled: bool) -> list[Block]:
+    """The blocks of a page's article or, without one, those that aren't in a form.
 
-    A form around the page's article, or around most of its text, is a part of the page's
-    frame, of which only the controls go; any other form goes as a whole.
+    An article inside an element that is named like furniture is the page's own if it has the
+    page's title, or if there is no other text; else it is a comment or a teaser. A form that
+    holds all of a page's paragraphs is the frame of the page, of which only the controls go.
     """
+    own = [b for b in made if b.content and not b.spare]
+    spare, other = [b for b in made if b.spare], [b for b in made if not b.content]
+    if own or spare and (titled or not other):
+        return own or spare
+    outside = [b for b in other if not b.form]
+    framed = any(b.prose for b in other) and not any(b.prose for b in outside)
+    return other if framed else outside
+
+
+def read_page(html: str) -> tuple[list[Block], list[int], list[Subtree]]:
+    """A page's ``blocks_of``, the hashes of all its removable subtrees, whatever their names,
+    and where those lie that hold any of the blocks."""
     made: list[Block] = []
-    subtrees: set[int] = set()
+    hashes: set[int] = set()
+    holding: list[Subtree] = []
     text: list[str] = []
-    stack = [_Element("", False, False, False, 0)]
+    stack = [_Element("")]
     linked = unlinked = False  # inside a link; the block has words outside links
+    titled = False
 
     def end_block() -> None:
-        nonlocal unlinked
+        nonlocal unlinked, titled
         top = stack[-1]
         top.only_links &= not unlinked
         unlinked = False
@@ -121,9 +164,10 @@ def read_page(html: str) -> tuple[list[Block], list[int]]:
         if joined:
             top.has_text = True
             top.digest = _mix(top.digest, joined)
-            if not top.dropped:
-                top.blocks.append(len(made))
-                made.append(Block(joined, top.content, top.form))
+            titled |= top.spare and top.tag == "h1"
+            if not top.dropped or top.spare:
+                prose = top.tag in _PROSE and top.tag not in ("html", "body")
+                made.append(Block(joined, len(made), top.content, top.form, top.spare, prose))
 
     def close() -> None:
         done = stack.pop()
@@ -132,12 +176,9 @@ def read_page(html: str) -> tuple[list[Block], list[int]]:
         up.only_links &= done.only_links
         up.has_text |= done.has_text
         if done.has_text and done.tag not in _PROSE and done.tag not in _CONTENT and (done.only_links or not done.content):
-            subtree = done.digest - (1 << 63)
-            subtrees.add(subtree)
-            for block in done.blocks:
-                if done.only_links or not made[block].content:
-                    made[block].within.append(subtree)
-        up.blocks += done.blocks
+            hashes.add(done.digest - (1 << 63))
+            if len(made) > done.first:
+                holding.append(Subtree(done.digest - (1 << 63), done.first, len(made) - 1, done.only_links))
 
     at = 0
     for m in _MARKUP.finditer(html):
@@ -159,35 +200,34 @@ def read_page(html: str) -> tuple[list[Block], list[int]]:
         elif tag not in _VOID:
             while len(stack) > 1 and stack[-1].tag in _CLOSES.get(tag, {"p"}):
                 close()
-            up = stack[-1]
-            # A page's main element is never a part of its furniture, whatever is open around it.
-            dropped = tag != "main" and (up.dropped or _is_furniture(tag, m["attributes"], up.content))
-            stack.append(_Element(tag, dropped, up.content or tag in _CONTENT, up.form or tag == "form", 0))
+            stack.append(_opened(tag, m["attributes"], stack[-1], len(made)))
     text.append(html[at:])
     unlinked = unlinked or not linked and _WORD.search(text[-1]) is not None
     end_block()
     while len(stack) > 1:
         close()
-    blocks = [b for b in made if b.content]
-    if not blocks:
-        outside = [b for b in made if not b.form]
-        blocks = made if 2 * sum(len(b.text) for b in outside) < sum(len(b.text) for b in made) else outside
-    return blocks, list(subtrees)
+    blocks = _main_blocks(made, titled)
+    kept_at = [b.at for b in blocks]
+    in_article = bool(blocks) and blocks[0].content
+    return blocks, list(hashes), [
+        s for s in holding if (s.only_links or not in_article) and bisect_left(kept_at, s.first) < bisect_right(kept_at, s.last)
+    ]
 
 
 def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """``(page_id, url, host, copy, subtrees, blocks)``; pages of equal text share ``copy``."""
+    """``(page_id, url, host, copy, subtrees, holding, blocks)``; pages of equal text share ``copy``."""
 
     def parse(batch: dict[str, list]) -> dict[str, list]:
         read = [read_page(html or "") for html in batch["html"]]
-        blocks = [page for page, _ in read]
+        blocks = [page for page, _, _ in read]
         return {
             "page_id": batch["page_id"],
             "url": batch["url"],
             "host": batch["host"],
             "copy": [xxhash.xxh64_intdigest("\n".join(b.text for b in p).encode("utf-8", "surrogatepass")) >> 1 for p in blocks],
-            "subtrees": [subtrees for _, subtrees in read],
-            "blocks": [[{"text": b.text, "within": b.within} for b in p] for p in blocks],
+            "subtrees": [hashes for _, hashes, _ in read],
+            "holding": [[{"subtree": s.hash, "first": s.first, "last": s.last} for s in holding] for _, _, holding in read],
+            "blocks": [[{"text": b.text, "at": b.at} for b in p] for p in blocks],
         }
 
     named = pages.select(
@@ -198,7 +238,7 @@ def parsed_pages(pages: DataFrame, *, id_col: str, url_col: str, html_col: str)
     )
     schema = (
         "page_id long, url string, host string, copy long, subtrees array<long>, "
-        "blocks array<struct<text string, within array<long>>>"
+        "holding array<struct<subtree: long, first: int, last: int>>, blocks array<struct<text: string, at: int>>"
     )
     return map_batches(named, schema, parse)
 
@@ -243,20 +283,21 @@ def main_text(
     """
     parsed = kept(parsed_pages(pages, id_col=id_col, url_col=url_col, html_col=html_col), "parsed-pages")
     found = kept(templates(parsed, min_pages, min_share), "page-templates")
-    removable = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
+    removable = F.size("holding") > 0
     joined = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n").alias("text")
     plain = parsed.where(~removable).select("page_id", "url", joined("blocks"))
     # Only pages with removable subtrees meet the templates, through the subtrees' hashes.
     doubtful = parsed.where(removable)
     on_page = (
-        doubtful.select("host", "copy", F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("subtree"))
+        doubtful.select("host", "copy", F.explode(F.array_distinct("holding.subtree")).alias("subtree"))
         .distinct()
         .join(found, ["host", "subtree"])
         .groupBy("host", "copy")
         .agg(F.collect_list("subtree").alias("gone"))
     )
-    left = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], F.coalesce("gone", F.array().cast("array<bigint>"))))
-    cleaned = doubtful.join(on_page, ["host", "copy"], "left").select("page_id", "url", joined(left))
+    deleted = F.filter("holding", lambda s: F.array_contains(F.coalesce("gone", F.array().cast("array<bigint>")), s["subtree"]))
+    left = F.filter("blocks", lambda b: ~F.exists("deleted", lambda s: b["at"].between(s["first"], s["last"])))
+    cleaned = doubtful.join(on_page, ["host", "copy"], "left").withColumn("deleted", deleted).select("page_id", "url", joined(left))
     return plain.unionByName(cleaned)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from revlens.llm.main_text import blocks_of, main_text
+from revlens.llm.main_text import blocks_of, main_text, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li>Menu</ul></nav><div class="ad">Buy</div>
@@ -41,10 +41,26 @@ def test_open_heads_and_forms_around_pages_keep_the_text(html, want):
     assert _texts(html) == want
 
 
+@pytest.mark.parametrize(
+    "html,want",
+    [("<article><h2 id=related-work>Related work</h2><p id=notice-period>Three months</article>", ["Related work", "Three months"]),
+     ("<div class=social-studies><article><h1>Maps</h1><p>Story</article></div><p>Teaser", ["Maps", "Story"]),
+     ("<div class=social-studies><article><p>Story</article></div>", ["Story"]),
+     ("<div><p>Story</div><section id=comments><article>Nice!</article></section>", ["Story"]),
+     ("<p>Hi<form><p>Your name</p>and a long explanation of why we ask</form>", ["Hi"]),
+     ("<p>A much longer note above the form than before<form><p>Your name</form>", ["A much longer note above the form than before"])],
+)
+def test_names_and_lengths_dont_cost_text(html, want):
+    assert _texts(html) == want
+
+
 def test_deep_and_long_pages_take_linear_time():
     assert _texts("<div>" * 20_000 + "x") == ["x"]
     assert len(_texts("<p>y" * 100_000)) == 100_000
     assert _texts("<a href='" * 20_000) == []
+    deep = "".join(f"<div>{i}" for i in range(20_000))
+    blocks, hashes, holding = read_page(deep)
+    assert len(blocks) == len(hashes) == len(holding) == 20_000
 
 
 def test_templates_of_a_host_go_and_repeated_articles_stay(spark):
