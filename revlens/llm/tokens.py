@@ -46,7 +46,9 @@ class WordEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        #: The names of special tokens part a text before it is cut into words.
+        self._special = re.compile("|".join(special) or r"(?!)")
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary doesn't fit two-byte ids")
         self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -68,6 +70,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         made = []
         for text in texts:
+            if self._special.search(text):
+                made.append(array("H", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
+                continue
             words = _WORD.findall(text)
             missing = set(words).difference(self._known)
             if len(self._known) + len(missing) > CACHED_WORDS:

@@ -10,14 +10,12 @@ from tokenizers import Tokenizer
 from revlens.llm import packing, token_files
 from revlens.llm.tokens import END_ID, ID_TYPE, encoder, tokenizer_file
 
-TEXTS = ["", None, "Hello, world!", "a  b\n\n c\t d ", "it's we'll 'tis ''s", "<|endoftext|> x", "日本語 é Über x\x1cy", "end. Next(one)",
+TEXTS = ["", None, "Hello, world!", "a  b\n\n c\t d ", "it's we'll 'tis ''s", "<|endoftext|> x", "x  <|endoftext|> y", "日本語 é Über x\x1cy", "end. Next(one)",
          "word " * 4000, "x" * 5000, "cóte.  z", "1234,567.89 ab12"]
 
 
 def _ids(text):
-    tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_lookup_gives_the_tokenizers_ids():
