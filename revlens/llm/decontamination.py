@@ -19,6 +19,8 @@ from revlens.llm.common import kept, table
 
 #: Terms are broadcast to the scan of the documents up to this many bytes, else shuffled.
 BROADCAST_BYTES = 32 * 1024 * 1024
+#: Longer items are looked up in parts of so many windows.
+PART_WINDOWS = 500
 #: An item may be in a document if so many of so many of its rarest terms are close together there.
 NEAR_TERMS, NEAR_AMONG = 6, 12
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,55 +57,73 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> PostingIndex:
     return PostingIndex(kept(terms.join(frequency, "term_id"), "index-frequencies"), postings)
 
 
-def _items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    words = items.select(F.col(id_col).alias("item_id"), words_of(F.col(text_col)).alias("item"))
-    return words.where(F.col("item_id").isNotNull() & (F.size("item") > 0)).distinct()
+def _items(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    """``(item_key, item_id, item)``: each different item with its words and a key of its own.
+
+    A long item comes in parts that hold ``PART_WINDOWS`` windows each, so no row grows with it.
+    """
+    words = items.select(F.col(id_col).alias("item_id"), words_of(F.col(text_col)).alias("words")).where(F.size("words") > 0)
+    windows = F.greatest(F.size("words") - window + 1, F.lit(1))
+    parts = words.distinct().select("*", F.explode(F.sequence(F.lit(0), windows - 1, F.lit(PART_WINDOWS))).alias("part"))
+    part = F.slice("words", F.col("part") + 1, F.least(F.lit(PART_WINDOWS), windows - F.col("part")) + window - 1)
+    return parts.select("item_id", part.alias("item")).withColumn("item_key", F.monotonically_increasing_id())
 
 
 def anchored_windows(items: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """``(item_id, item, first, anchors)``: each window with the places in the item of its two
-    rarest terms. Windows with a term that no document holds are left out."""
-    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("item") - window, F.lit(0))))
-    rows = (
-        items.select("item_id", "item", starts.alias("first"))
-        .select("item_id", "item", "first", F.posexplode(F.slice("item", F.col("first") + 1, window)).alias("at", "term"))
-        .join(terms, "term")
+    """``(item_key, windows)``: for each item the windows ``(first, anchors)``, with the places in
+    the item of its two rarest terms. Windows with a term that no document holds are left out.
+    """
+    known = (
+        items.select("item_key", F.posexplode("item").alias("place", "term"))
+        .join(terms, "term", "left")
+        .groupBy("item_key")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "frequency", "term_id"))).alias("at"))
     )
-    ranked = rows.groupBy("item_id", "item", "first").agg(
-        F.sort_array(
-            F.collect_list(F.struct("frequency", (F.col("first") + F.col("at")).alias("place"), "term_id"))
-        ).alias("ranked")
+    by_rarity = lambda part: F.array_sort(
+        F.transform(part, lambda t: F.struct(t["frequency"].alias("frequency"), t["place"].alias("place"), t["term_id"].alias("term_id")))
     )
-    return ranked.where(F.size("ranked") == F.least(F.size("item"), F.lit(window))).select(
-        "item_id", "item", "first", F.slice("ranked", 1, 2).alias("anchors")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("at") - window, F.lit(0)))
+    windows = F.transform(
+        starts, lambda first: F.struct(first.alias("first"), F.slice(by_rarity(F.slice("at", first + 1, window)), 1, 2).alias("anchors"))
     )
+    # A term that no document holds has no frequency and sorts first.
+    held = F.filter(windows, lambda w: F.get(w["anchors"], F.lit(0))["frequency"].isNotNull())
+    return known.select("item_key", held.alias("windows")).where(F.size("windows") > 0)
 
 
 def phrase_matches(index: PostingIndex, items: DataFrame, *, window: int) -> DataFrame:
-    """``(id, item_id, item, shift, firsts)``: where an item's windows can occur in a document.
+    """``(id, item_id, item, begin, size, shift, firsts)``: where an item's windows can occur in a
+    document.
 
     ``shift`` is the place in the document of the item's first word (negative when the
     document only holds a later part), ``firsts`` the windows whose rarest terms fit there.
+    ``item`` holds the item's words from place ``begin`` on, as far as these windows go.
     """
     windows = kept(anchored_windows(items, index.terms, window), "anchored-windows")
-    anchors = windows.select("item_id", "item", F.explode("anchors").alias("a")).select(
-        "item_id", "item", F.col("a.term_id").alias("term_id"), F.col("a.place").alias("item_place")
-    ).distinct()
-    of_item = windows.groupBy("item_id", "item").agg(
-        F.collect_list(F.struct("first", F.col("anchors.place").alias("places"))).alias("windows")
+    anchors = windows.select("item_key", F.explode(F.array_distinct(F.flatten("windows.anchors"))).alias("a")).select(
+        "item_key", F.col("a.term_id").alias("term_id"), F.col("a.place").alias("item_place")
     )
-    # Identical items keep apart by their words: an item id may come with several texts.
-    slim = anchors.select("item_id", F.xxhash64("item").alias("text_key"), "term_id", "item_place")
     aligned = (
-        index.postings.join(F.broadcast(slim) if slim.count() * 64 <= BROADCAST_BYTES else slim, "term_id")
-        .groupBy("id", "item_id", "text_key", (F.col("place") - F.col("item_place")).alias("shift"))
+        index.postings.join(F.broadcast(anchors) if anchors.count() * 64 <= BROADCAST_BYTES else anchors, "term_id")
+        .groupBy("id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("seen"))
     )
-    fits = F.filter("windows", lambda w: F.size(F.array_except(w["places"], F.col("seen"))) == 0)
+    fits = F.filter("windows", lambda w: F.size(F.array_except(w["anchors"]["place"], F.col("seen"))) == 0)
+    begin = F.array_min("firsts")
     return (
-        aligned.join(of_item.withColumn("text_key", F.xxhash64("item")), ["item_id", "text_key"])
-        .select("id", "item_id", "item", "shift", F.transform(fits, lambda w: w["first"]).alias("firsts"))
+        aligned.join(windows, "item_key")
+        .select("id", "item_key", "shift", F.transform(fits, lambda w: w["first"]).alias("firsts"))
         .where(F.size("firsts") > 0)
+        .join(items, "item_key")
+        .select(
+            "id",
+            "item_id",
+            F.slice("item", begin + 1, F.array_max("firsts") - begin + window).alias("item"),
+            begin.alias("begin"),
+            F.size("item").alias("size"),
+            "shift",
+            "firsts",
+        )
     )
 
 
@@ -161,7 +181,8 @@ def contamination(
     were changed here and there, and now and then a chance meeting of rare words.
 
     An item shorter than ``window`` is one window. Null and empty texts have no words and
-    items without words match nothing. Rows that repeat an id each get the
+    items without words match nothing. Words of items without an id count as hit, but such items
+    have no place in ``items``. Rows that repeat an id each get the
     result for their own text, and so do rows without an id. Other columns are ignored, but
     with ``whole_rows`` the input row comes along as ``row``.
     """
@@ -173,10 +194,10 @@ def contamination(
         F.struct(*(docs.columns if whole_rows else [text_col])).alias("row"),
     )
     text = F.col("row")[text_col]
-    items = kept(_items(benchmark, item_id_col, item_text_col), "benchmark-items")
+    items = kept(_items(benchmark, item_id_col, item_text_col, window), "benchmark-items")
     index = build_index(named.select(F.col("key").alias("id"), text.alias("text")), items.select(F.explode("item").alias("term")))
     matches = phrase_matches(index, items, window=window).select(
-        "id", F.struct("item_id", "item", "shift", "firsts").alias("match"), F.lit(None).cast("string").alias("near_item")
+        "id", F.struct("item_id", "item", "begin", "size", "shift", "firsts").alias("match"), F.lit(None).cast("string").alias("near_item")
     )
     if near:
         close = proximity_matches(index, items, terms=NEAR_TERMS, among=NEAR_AMONG)
@@ -200,9 +221,9 @@ def contamination(
         """The windows of a candidate that the document holds word for word."""
 
         def same(first: Column) -> Column:
-            start, length = c["shift"] + first, F.least(F.size(c["item"]), F.lit(window))
+            start, length = c["shift"] + first, F.least(c["size"], F.lit(window))
             return (start >= 0) & (
-                F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.slice(c["item"], first + 1, length)
+                F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.slice(c["item"], first - c["begin"] + 1, length)
             )
 
         return F.struct(
@@ -211,7 +232,7 @@ def contamination(
                 F.transform(
                     F.filter(c["firsts"], same),
                     lambda first: F.sequence(
-                        c["shift"] + first, c["shift"] + F.least(first + window, F.size(c["item"])) - 1
+                        c["shift"] + first, c["shift"] + F.least(first + window, c["size"]) - 1
                     ),
                 )
             ).alias("places"),
@@ -222,7 +243,7 @@ def contamination(
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.size(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct("hits.item_id")).alias("items"),
+        F.array_sort(F.array_compact(F.array_distinct("hits.item_id"))).alias("items"),
         *(["near_items"] if near else []),
         *(["row"] if whole_rows else []),
     )

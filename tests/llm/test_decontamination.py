@@ -24,7 +24,7 @@ def _slow(docs, items, window):
                 for j in range(len(words) - len(part) + 1):
                     if words[j : j + len(part)] == part:
                         hit |= set(range(j, j + len(part)))
-                        held.add(str(item_id))
+                        held |= {str(item_id)} if item_id is not None else set()
         found.append((id_, len(words), len(hit), sorted(held)))
     return sorted(found, key=str)
 
@@ -39,7 +39,7 @@ def _run(spark, docs, items, window):
 def test_matches_a_plain_search(spark):
     rng = random.Random(5)
     text = lambda n: " ".join(rng.choice(["a", "b", "c", "D", "é", "7"]) for _ in range(n))
-    items = [(i, text(rng.randrange(1, 9))) for i in range(12)] + [(10, "b b"), (20, None), (21, "!?"), (2, "c c c c c")]
+    items = [(i, text(rng.randrange(1, 9))) for i in range(12)] + [(10, "b b"), (20, None), (21, "!?"), (None, "é é D a"), (2, "c c c c c")]
     docs = [(i, text(rng.randrange(0, 60))) for i in range(40)]
     docs += [(100, None), (101, ""), (102, items[3][1]), (102, items[3][1]), (103, "x " * 3000 + items[0][1])]
     for window in (3, 5):
@@ -66,3 +66,11 @@ def test_changed_passages_are_near_items(spark):
     items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
     got = {r["id"]: (r["n_hit"], r["items"], r["near_items"]) for r in dc.contamination(docs, items, near=True).collect()}
     assert got == {1: (0, [], ["5"]), 2: (0, [], []), 3: (40, ["5"], ["5"])}
+
+
+def test_a_very_long_item(spark):
+    words = [f"w{i % 997}x{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(words[500:540])), (2, " ".join(words)), (3, "w1 w2")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    got = {r["id"]: (r["n_hit"], r["items"]) for r in dc.contamination(docs, items).collect()}
+    assert got == {1: (40, ["5"]), 2: (20_000, ["5"]), 3: (0, [])}
