@@ -12,167 +12,170 @@ has; a phrase that begins in the shared words is counted in the later chunk alon
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.common import kept, table
 
 #: One in so many places between words ends a chunk.
 SPACING = 16
-#: A task hands on its counts when it has this many different ones.
-COUNTED_AT_ONCE = 500_000
+#: A task works on about this many bytes of text at a time.
+PORTION_BYTES = 1 << 23
 #: Size of the filter for phrases that longer ones can be made of.
 FILTER_BITS = 1 << 26
-#: Marks the end of a piece; a piece itself never holds it.
-_STOP = b"."
-_STOPS = bytes(_STOP[0] if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
+_SPACE, _STOP = b" ."
+#: Maps A-Z to a-z, what parts words to a space and what parts pieces to a full stop.
+_PLAIN = bytes(
+    _STOP if chr(b) in ".,;:!?\n\v\f\r" else _SPACE if chr(b) == "\t" else b for b in bytes(range(256)).lower()
+)
 UNKNOWN_LANG = "und"
 
 
-class _WordHashes(dict):
-    """CRC-32 of each word, worked out once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = made = zlib.crc32(word)
-        return made
-
-
-def chunks(text: str | None, overlap: int, hashes: dict[bytes, int], spacing: int = SPACING) -> Iterator[tuple[bytes, int]]:
-    """Each chunk of a text with the number of its words that don't begin the next chunk."""
-    pieces = (text or "").encode("utf-8", "surrogatepass").lower().translate(_STOPS).replace(_STOP, b" . ")
-    words = pieces.split()
-    if not words:
-        return
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer, larger batches of about ``size`` bytes."""
+    waiting, held = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            waiting.append(batch.slice(start, 1000))
+            held += waiting[-1].nbytes
+            if held >= size:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
+    """The CRC-32 of each word."""
+    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    return np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all texts one after another, with the numbers of each word's piece and text."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    # A line break parts pieces, so no piece reaches into the next text.
+    data = np.frombuffer(b"\n".join(encoded).translate(_PLAIN), np.uint8)
+    stop = data == _STOP
+    in_word = ~stop & (data != _SPACE)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[in_word])])
+    text_ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)
+    return words, np.searchsorted(np.flatnonzero(stop), starts), np.searchsorted(text_ends, starts, "right")
+
+
+def chunks(texts: pa.Array, overlap: int, spacing: int = SPACING) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """``(text, chunk, owned)``: each chunk with its text's number and the number of its words
+    that don't begin the next chunk."""
+    words, piece, text = split_words(texts)
     n = len(words)
-    stops = np.flatnonzero(np.fromiter(map(_STOP.__eq__, words), bool, n))
-    begins, ends = np.append(0, stops + 1), np.append(stops, n)
-    begins, ends = begins[begins < ends], ends[begins < ends]
-    # A window of ``overlap`` words is hashed at its first word.
-    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
-    windows = np.zeros(max(n - overlap + 1, 0), dtype=np.uint64)
-    for k in range(overlap):
-        windows = windows * np.uint64(0x9E3779B97F4A7C15) + own[k : k + len(windows)]
-    found = np.flatnonzero((windows >> np.uint64(32)) % np.uint64(spacing) == 0)
-    piece = np.searchsorted(begins, found, "right") - 1
-    inside = piece >= 0
-    inside[inside] = (found[inside] > begins[piece[inside]]) & (found[inside] + overlap < ends[piece[inside]])
-    starts = np.sort(np.concatenate([begins, found[inside]]))
-    piece_end = ends[np.searchsorted(begins, starts, "right") - 1]
-    following = np.minimum(np.append(starts[1:], n), piece_end)
-    # The last chunk of a piece has all its words to itself.
-    last = np.append(np.isin(starts[1:], begins), True)
-    for start, owned, end in zip(starts.tolist(), np.where(last, piece_end, following).tolist(), np.where(last, piece_end, following + overlap).tolist()):
-        yield b" ".join(words[start:end]), owned - start
-
-
-class _Frequent(dict):
-    """Whether the filter lets a phrase of a language through, worked out once."""
-
-    def __init__(self, lang: str, bits: bytes) -> None:
-        self._lang, self._bits = f"{lang}\0", bits
-
-    def __missing__(self, phrase: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        bit = zlib.crc32((self._lang + phrase).encode()) % FILTER_BITS
-        self[phrase] = made = self._bits[bit >> 3] >> (bit & 7) & 1
-        return made
-
-
-class _Counts:
-    """Sums for each language and key, handed on when there are too many to hold."""
-
-    def __init__(self, names: list[str], types: list[pa.DataType]) -> None:
-        self._names, self._types = names, types
-        self._of: dict[str, Counter] = defaultdict(Counter)
-
-    def of(self, lang: str) -> Counter:
-        return self._of[lang]
-
-    def full(self) -> bool:
-        return sum(map(len, self._of.values())) >= COUNTED_AT_ONCE
-
-    def portions(self) -> Iterator[pa.RecordBatch]:
-        """What has been counted, a batch for each language; counting starts anew."""
-        for lang, counts in self._of.items():
-            keys = zip(*counts) if len(self._types) > 3 and counts else [list(counts)] * (len(self._types) - 2)
-            columns = [[lang] * len(counts), *keys, list(counts.values())]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, self._types)), names=self._names)
-        self._of.clear()
+    if not n:
+        return text, words, piece
+    own = word_hashes(words.dictionary_encode()).astype(np.uint64)
+    first = np.append(True, piece[1:] != piece[:-1])
+    # A chunk begins at a word inside a piece when it and the next words hash to a multiple.
+    begins = first.copy()
+    if n > overlap:
+        windows = np.zeros(n - overlap, dtype=np.uint64)
+        for k in range(overlap):
+            windows = windows * np.uint64(0x9E3779B97F4A7C15) + own[k : k + len(windows)]
+        begins[: n - overlap] |= ((windows >> np.uint64(32)) % np.uint64(spacing) == 0) & (piece[overlap:] == piece[: n - overlap])
+    starts = np.flatnonzero(begins)
+    following = np.append(starts[1:], n)
+    last = np.append(first[starts[1:]], True)  # a piece's last chunk has all its words to itself
+    lengths = following - starts + np.where(last, 0, overlap)
+    offsets = np.append(0, np.cumsum(lengths))
+    members = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), words.take(pa.array(members))), " ")
+    return text[starts], joined, following - starts
 
 
 def chunk_dictionary(docs: DataFrame, max_words: int) -> DataFrame:
     """``(lang, chunk, owned, n)``: each distinct chunk of a language with its occurrences."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = _WordHashes(), _Counts(["lang", "chunk", "owned", "n"], [pa.string(), pa.string(), pa.int64(), pa.int64()])
-        for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                counts.of(lang).update((chunk.decode("utf-8", "replace"), owned) for chunk, owned in chunks(text, max_words - 1, hashes))
-                if counts.full():
-                    yield from counts.portions()
-        yield from counts.portions()
-
-    parsed = docs.select("lang", "text").mapInArrow(parse, "lang string, chunk string, owned long, n long")
-    return parsed.groupBy("lang", "chunk", "owned").agg(F.sum("n").alias("n"))
-
-
-def phrase_filter(frequent: DataFrame) -> bytes:
-    """A bit for the hash of every phrase in ``frequent``. However many there are, the filter
-    has one size; where it is crowded, it only lets more phrases through."""
-    bits = frequent.select((F.crc32(F.concat_ws("\0", "lang", "phrase")) % FILTER_BITS).alias("bit"))
-    words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
-    found = words.toArrow()  # at most a row for 64 bits
+        for lang, texts in (batch.columns for batch in portions(batches)):
+            text, chunk, owned = chunks(texts, max_words - 1)
+            yield pa.RecordBatch.from_arrays([lang.take(pa.array(text)), chunk, pa.array(owned)], names=["lang", "chunk", "owned"])
+
+    named = docs.select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    parsed = named.mapInArrow(parse, "lang string, chunk string, owned long")
+    return parsed.groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("n"))
+
+
+def filter_bit(lang: Column, phrase: Column, words: int) -> Column:
+    """The bit of a phrase of so many words: a sum of its words' CRC-32, each times its own odd
+    number. ``phrase_counts`` works out the same for all runs in a portion at once."""
+    split = F.split(phrase, " ")
+    total = F.crc32(lang)
+    for k in range(words):
+        total = total + F.crc32(F.get(split, F.lit(k))) * (2 * k + 3)
+    return total % FILTER_BITS
+
+
+def phrase_filter(frequent: DataFrame, words: int) -> bytes:
+    """A bit for every phrase in ``frequent``, each of so many words. However many there are,
+    the filter has one size; where it is crowded, it only lets more phrases through."""
+    bits = frequent.select(filter_bit(F.col("lang"), F.col("phrase"), words).alias("bit"))
+    words_of = bits.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
+    found = words_of.toArrow()  # at most a row for 64 bits
     made = np.zeros(FILTER_BITS // 64, dtype="<i8")
     made[found["word"].to_numpy()] = found["bits"].to_numpy()
     return made.tobytes()
 
 
-def word_counts(dictionary: DataFrame) -> DataFrame:
-    """``(lang, phrase, f)``: how often each word occurs."""
-    owned = F.slice(F.split("chunk", " "), F.lit(1), F.col("owned").cast("int"))
-    return dictionary.select("lang", F.explode(owned).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-
-
-def phrase_counts(dictionary: DataFrame, words: int, shorter: bytes) -> DataFrame:
-    """``(lang, phrase, f)``: how often each run of two or more words occurs.
+def phrase_counts(dictionary: DataFrame, words: int, shorter: bytes | None = None) -> DataFrame:
+    """``(lang, phrase, f)``: how often each run of so many words occurs.
 
     ``shorter`` is a filter of the runs with one word less that can be part of a frequent one.
     """
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Counts(["lang", "phrase", "f"], [pa.string(), pa.string(), pa.int64()])
-
-        frequent: dict[str, _Frequent] = {}
-        for batch in batches:
-            for row, (lang, chunk, owned, n) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                parts = chunk.split(" ")
-                begins = min(owned, len(parts) - words + 1)
-                if begins > 0:
-                    if lang not in frequent:
-                        frequent[lang] = _Frequent(lang, shorter)
-                    heads = parts if words == 2 else [" ".join(parts[at : at + words - 1]) for at in range(begins + 1)]
-                    fits = list(map(frequent[lang].__getitem__, heads[: begins + 1]))
-                    ends = zip(heads, parts[words - 1 :], fits, fits[1:])
-                    phrases = [f"{head} {word}" for head, word, fit, also in ends if fit and also]
-                    if n == 1:
-                        counts.of(lang).update(phrases)
-                    else:
-                        for phrase in phrases:
-                            counts.of(lang)[phrase] += n
-                if row % 1000 == 0 and counts.full():
-                    yield from counts.portions()
-        yield from counts.portions()
-
-    expanded = dictionary.select("lang", "chunk", "owned", "n").mapInArrow(expand, "lang string, phrase string, f long")
-    return expanded.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, chunk, owned, n in (batch.columns for batch in portions(batches)):
+            parts = pc.split_pattern(chunk, " ")
+            lengths = pc.list_value_length(parts).to_numpy().astype(np.int64)
+            word, lang = parts.flatten().dictionary_encode(), langs.dictionary_encode()
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            begins = place < np.minimum(owned.to_numpy(), lengths - words + 1)[row]
+            if shorter:
+                own, bits = word_hashes(word), np.frombuffer(shorter, np.uint8)
+                bit = word_hashes(lang)[row[: len(row) - words + 2]]
+                for k in range(words - 1):
+                    bit = bit + own[k : k + len(bit)] * (2 * k + 3)
+                bit %= FILTER_BITS
+                fits = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                begins[: len(fits) - 1] &= fits[:-1] & fits[1:]
+            at = np.flatnonzero(begins)
+            if not len(at):
+                continue
+            # One number stands for the language and the words of a run.
+            code, size = word.indices.to_numpy().astype(np.int64), len(lang.dictionary)
+            key = lang.indices.to_numpy().astype(np.int64)[row[at]]
+            for k in range(words):
+                if size * len(word.dictionary) >= 1 << 63:
+                    distinct, key = np.unique(key, return_inverse=True)
+                    size = len(distinct)
+                key = key * len(word.dictionary) + code[at + k]
+                size *= len(word.dictionary)
+            order = np.argsort(key)
+            key, at = key[order], at[order]
+            groups = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            sums = np.add.reduceat(n.to_numpy()[row[at]], groups)
+            at = at[groups]
+            phrase = [word.dictionary.take(pa.array(code[at + k])) for k in range(words)]
+            columns = [langs.take(pa.array(row[at])), pc.binary_join_element_wise(*phrase, " "), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
+
+    counted = dictionary.select("lang", "chunk", "owned", "n").mapInArrow(count, "lang string, phrase string, f long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -184,12 +187,11 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> D
     """
     found, shorter = None, None
     for words in range(1, max_words + 1):
-        counted = phrase_counts(dictionary, words, shorter) if shorter else word_counts(dictionary)
-        counted = counted.where(F.col("f") >= min_count)
+        counted = phrase_counts(dictionary, words, shorter).where(F.col("f") >= min_count)
         level = kept(counted.select("lang", "phrase", F.lit(words).cast("long").alias("words"), "f"), "frequent-phrases")
         found = found.unionByName(level) if found else level
         if words < max_words:
-            shorter = phrase_filter(level)
+            shorter = phrase_filter(level, words)
     return found
 
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from revlens.llm import collocations as co
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,8 +54,17 @@ def test_matches_a_plain_count(spark):
 
 def test_chunks_count_each_word_once():
     rng = random.Random(5)
-    words = [f"w{rng.randrange(1000)}" for _ in range(5000)]
-    chunks = list(co.chunks(" ".join(words), 2, co._WordHashes()))
-    assert len(chunks) > 100 and sum(owned for _, owned in chunks) == len(words)
-    for (a, owned), (b, _) in zip(chunks, chunks[1:]):
-        assert a.split()[owned:] == b.split()[:2]
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(n)) for n in (5000, 0, 1, 3000)]
+    rows = list(zip(*(column.tolist() if hasattr(column, "tolist") else column.to_pylist() for column in co.chunks(pa.array(texts), 2))))
+    for number, text in enumerate(texts):
+        own = [(chunk.split(), owned) for of, chunk, owned in rows if of == number]
+        assert [w for words, owned in own for w in words[:owned]] == text.split()
+        for (a, owned), (b, _) in zip(own, own[1:]):
+            assert a[owned:] == b[:2]
+    assert len(rows) > 100
+
+
+def test_portions_keep_all_rows():
+    batches = [pa.record_batch({"x": list(range(start, start + 2500))}) for start in (0, 2500)]
+    found = list(co.portions(iter(batches), size=9000))
+    assert len(found) == 3 and [x for batch in found for x in batch["x"].to_pylist()] == list(range(5000))
