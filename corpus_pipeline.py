@@ -25,8 +25,8 @@ def masked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences."""
-    return pack_documents(docs, tokenizer_file())
+    """The documents' pieces with their token ids and their places in training sequences."""
+    return pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [

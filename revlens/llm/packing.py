@@ -3,7 +3,8 @@
 The plan is made over the histogram of piece lengths, not over pieces: best fit decreasing
 fills one sequence after another from the lengths that are left, and repeats a sequence's
 pattern as often as the counts allow. The plan's size depends on the sequence length only.
-Pieces then take the planned slots by their rank among the pieces of equal length.
+Pieces then take the planned slots by their rank among the pieces of equal length. Pieces as
+long as a sequence need no partner, so they are neither ranked nor shuffled.
 """
 
 from __future__ import annotations
@@ -13,16 +14,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from revlens.llm.common import kept, map_batches, table
 from revlens.llm.tokens import ID_TYPE, document_ids, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
-#: Pieces of one length are ranked in this many independent parts.
-RANK_PARTS = 256
+#: Pieces of one length are ranked in independent parts of about this many.
+PART_PIECES = 20_000
 
 
 def piece_bounds(n_tokens: int, size: int) -> list[tuple[int, int]]:
@@ -32,22 +34,30 @@ def piece_bounds(n_tokens: int, size: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(
-    docs: DataFrame, path: str, *, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    path: str,
+    *,
+    size: int = SEQUENCE_TOKENS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)``: every document's pieces, end id included."""
+    """``(id, piece, start, length, ids_crc32)``: every document's pieces, end id included; also
+    their token ``ids`` if wanted."""
+    names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batch: dict[str, list]) -> dict[str, list]:
         rows = []
         for id_, ids in zip(batch["id"], document_ids(batch["text"], path)):
-            wide = np.frombuffer(ids, ID_TYPE).astype("<u4")
+            wide = np.frombuffer(ids, ID_TYPE).astype("<i4")
             for piece, (start, length) in enumerate(piece_bounds(len(wide), size)):
-                rows.append((id_, piece, start, length, zlib.crc32(wide[start : start + length])))
-        return dict(zip(("id", "piece", "start", "length", "ids_crc32"), map(list, zip(*rows)))) if rows else {
-            name: [] for name in ("id", "piece", "start", "length", "ids_crc32")
-        }
+                part = wide[start : start + length]
+                rows.append((id_, piece, start, length, zlib.crc32(part), part))
+        return dict(zip(names, map(list, zip(*rows)))) if rows else {name: [] for name in names}
 
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return map_batches(named, "id long, piece int, start long, length long, ids_crc32 long", cut)
+    schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    return map_batches(named, schema, cut)
 
 
 @dataclass(frozen=True)
@@ -88,14 +98,16 @@ def plan(counts: dict[int, int], size: int) -> list[Run]:
     return runs
 
 
-def ranked(pieces: DataFrame, parts: int = RANK_PARTS) -> DataFrame:
+def ranked(pieces: DataFrame, part_pieces: int = PART_PIECES) -> DataFrame:
     """``pieces`` with ``rank``, from 0 without gaps among the pieces of equal length.
 
-    A length that very many pieces share is ranked in parts, which their counts put in a row.
+    ``row`` tells the pieces apart. A length is ranked in as many parts as its count asks for,
+    and the parts' own counts put them in a row.
     """
-    part = F.pmod(F.xxhash64("id", "piece"), F.lit(parts)).cast("int")
-    own = Window.partitionBy("length", "part").orderBy("id", "piece", "ids_crc32")
-    marked = pieces.withColumn("part", part)
+    # A row per length, of which there are no more than tokens in a sequence.
+    parts = pieces.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / part_pieces).alias("parts"))
+    marked = pieces.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("row"), "parts")).drop("parts")
+    own = Window.partitionBy("length", "part").orderBy("row")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
         marked.groupBy("length", "part")
@@ -113,10 +125,11 @@ def ranked(pieces: DataFrame, parts: int = RANK_PARTS) -> DataFrame:
 def packed(pieces: DataFrame, *, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of their slots.
 
-    ``pieces`` need ``id``, ``piece``, ``length`` (1 to ``size``) and ``ids_crc32``, and should
-    be stored: they are read twice. Sequences are filled from offset 0 without gaps.
+    ``pieces`` need a ``length`` (1 to ``size``) and a ``row`` number of their own, and should be
+    stored: they are read several times. Sequences are filled from offset 0 without gaps.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most size rows
+    counts.pop(size, None)
     runs = sorted(plan(counts, size), key=lambda r: (r.length, r.rank))
     length, rank, sequence, repeats, each, offset = (
         np.array([getattr(r, name) for r in runs], dtype=np.int64)
@@ -124,31 +137,36 @@ def packed(pieces: DataFrame, *, size: int = SEQUENCE_TOKENS) -> DataFrame:
     )
     longest_run = np.int64(1) << 50
     starts = length * longest_run + rank
+    shared = max((r.sequence + r.repeats for r in runs), default=0)
+    kept_columns = pieces.columns
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of = np.searchsorted(starts, batch["length"].to_numpy() * longest_run + batch["rank"].to_numpy(), "right") - 1
-            nth = batch["rank"].to_numpy() - rank[of]
-            yield batch.drop(columns="rank").assign(
-                sequence_id=sequence[of] + nth % repeats[of],
-                offset=offset[of] + nth // repeats[of] * batch["length"].to_numpy(),
-            )
+            own_length, own_rank = (batch[name].to_numpy() for name in ("length", "rank"))
+            of = np.searchsorted(starts, own_length * longest_run + own_rank, "right") - 1
+            nth = own_rank - rank[of]
+            columns = {name: batch[name] for name in kept_columns}
+            columns["sequence_id"] = pa.array(sequence[of] + nth % repeats[of])
+            columns["offset"] = pa.array(offset[of] + nth // repeats[of] * own_length)
+            yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ordered = ranked(pieces).select(*pieces.columns, "rank")
-    return ordered.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    partnered = ranked(pieces.where(F.col("length") < size)).select(*pieces.columns, "rank").mapInArrow(place, schema)
+    full = pieces.where(F.col("length") == size)
+    return partnered.unionByName(full.withColumn("sequence_id", F.col("row") + shared).withColumn("offset", F.lit(0).cast("long")))
 
 
-def pack_documents(docs: DataFrame, path: str, *, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every document's pieces with their places in sequences of at most ``size`` tokens.
+def pack_documents(docs: DataFrame, path: str, *, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces with their places in sequences of at most ``size`` tokens, and
+    their token ``ids`` if wanted: a sequence is its pieces' ids in the order of ``offset``.
 
     Only documents longer than a sequence are cut. A null or empty text is a single end id.
     Repeated rows and rows without an id are packed like any others; other columns are
     ignored. An empty table gives no rows.
     """
-    return packed(kept(token_pieces(docs, path, size=size), "pieces"), size=size).select(
-        F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
-    )
+    pieces = token_pieces(docs, path, size=size, with_ids=with_ids).withColumn("row", F.monotonically_increasing_id())
+    found = packed(kept(pieces, "pieces"), size=size).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,12 @@
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 from revlens.llm.decontamination import without_benchmark
 from revlens.llm.near_duplicates import one_per_group
+from revlens.llm.tokens import END_ID, tokenizer_file
 
 
 def test_stages_keep_the_documents_columns(spark):
@@ -17,7 +21,24 @@ def test_stages_keep_the_documents_columns(spark):
         assert 0.5 * left < docs.count() <= left
         left = docs.count()
     name, stage = corpus_pipeline.STAGES[-1]
-    assert stage(spark, docs, folder).select("doc_id").distinct().count() == left
+    packed = stage(spark, docs, folder).checkpoint()
+    assert packed.select("doc_id").distinct().count() == left
+    sequences = {}
+    for r in packed.orderBy("sequence_id", "offset").collect():
+        so_far = sequences.setdefault(r["sequence_id"], [])
+        assert r["offset"] == len(so_far) and r["length"] == len(r["ids"])
+        so_far += r["ids"]
+    assert max(map(len, sequences.values())) <= 1024
+    # A sequence of whole documents reads as their masked texts.
+    whole = (F.col("piece") == 0) & (F.element_at("ids", -1) == END_ID)
+    some = {r["sequence_id"] for r in packed.groupBy("sequence_id").agg(F.min(whole).alias("whole")).where("whole").collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    end = tokenizer.id_to_token(END_ID)
+    texts = {r["text"] or "" for r in docs.collect()}
+    for sequence in list(some)[:50]:
+        read = tokenizer.decode(sequences[sequence], skip_special_tokens=False).split(end)
+        assert read.pop() == "" and all(text in texts for text in read)
+    assert some
 
 
 def test_stages_decide_on_rows_not_ids(spark, scratch):

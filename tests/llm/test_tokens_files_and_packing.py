@@ -86,5 +86,6 @@ def test_packed_documents(spark):
 
 
 def test_ranks_of_a_length_that_all_pieces_share(spark):
-    pieces = spark.range(500).select("id", F.lit(0).alias("piece"), F.lit(5).cast("long").alias("length"), F.lit(1).alias("ids_crc32"))
-    assert sorted(r["rank"] for r in packing.ranked(pieces).collect()) == list(range(500))
+    pieces = spark.range(500).select(F.col("id").alias("row"), F.lit(5).cast("long").alias("length"))
+    for part_pieces in (7, 1000):
+        assert sorted(r["rank"] for r in packing.ranked(pieces, part_pieces).collect()) == list(range(500))
