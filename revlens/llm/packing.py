@@ -43,20 +43,21 @@ def token_pieces(
     with_ids: bool = False,
 ) -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: every document's pieces, end id included; also
-    their token ``ids`` if wanted."""
+    their token ``ids`` if wanted, as unsigned integers of two bytes each."""
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batch: dict[str, list]) -> dict[str, list]:
         rows = []
         for id_, ids in zip(batch["id"], document_ids(batch["text"], path)):
-            wide = np.frombuffer(ids, ID_TYPE).astype("<i4")
+            narrow = np.frombuffer(ids, ID_TYPE)
+            wide = narrow.astype("<u4")
             for piece, (start, length) in enumerate(piece_bounds(len(wide), size)):
-                part = wide[start : start + length]
-                rows.append((id_, piece, start, length, zlib.crc32(part), part))
+                part = slice(start, start + length)
+                rows.append((id_, piece, start, length, zlib.crc32(wide[part]), narrow[part].tobytes()))
         return dict(zip(names, map(list, zip(*rows)))) if rows else {name: [] for name in names}
 
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return map_batches(named, schema, cut)
 
 
@@ -158,7 +159,8 @@ def packed(pieces: DataFrame, *, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, path: str, *, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Every document's pieces with their places in sequences of at most ``size`` tokens, and
-    their token ``ids`` if wanted: a sequence is its pieces' ids in the order of ``offset``.
+    their token ``ids`` if wanted: a sequence is its pieces' ids in the order of ``offset``, each
+    an unsigned integer of two bytes (``numpy.frombuffer(ids, ID_TYPE)``).
 
     Only documents longer than a sequence are cut. A null or empty text is a single end id.
     Repeated rows and rows without an id are packed like any others; other columns are

@@ -3,12 +3,13 @@
 import os
 
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revlens.llm.decontamination import without_benchmark
 from revlens.llm.near_duplicates import one_per_group
-from revlens.llm.tokens import END_ID, tokenizer_file
+from revlens.llm.tokens import END_ID, ID_TYPE, tokenizer_file
 
 
 def test_stages_keep_the_documents_columns(spark):
@@ -26,11 +27,12 @@ def test_stages_keep_the_documents_columns(spark):
     sequences = {}
     for r in packed.orderBy("sequence_id", "offset").collect():
         so_far = sequences.setdefault(r["sequence_id"], [])
-        assert r["offset"] == len(so_far) and r["length"] == len(r["ids"])
-        so_far += r["ids"]
+        ids = np.frombuffer(r["ids"], ID_TYPE).tolist()
+        assert r["offset"] == len(so_far) and r["length"] == len(ids)
+        so_far += ids
     assert max(map(len, sequences.values())) <= 1024
     # A sequence of whole documents reads as their masked texts.
-    whole = (F.col("piece") == 0) & (F.element_at("ids", -1) == END_ID)
+    whole = (F.col("piece") == 0) & F.hex("ids").endswith(np.array([END_ID], ID_TYPE).tobytes().hex())
     some = {r["sequence_id"] for r in packed.groupBy("sequence_id").agg(F.min(whole).alias("whole")).where("whole").collect()}
     tokenizer = Tokenizer.from_file(tokenizer_file())
     end = tokenizer.id_to_token(END_ID)
