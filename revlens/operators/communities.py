@@ -9,7 +9,8 @@ same communities.
 The rounds run on the order-preserving numbers of the graph's ids. Labels are written each
 round to the state folder, from which a stopped job resumes. A much-listed vertex does not
 gather its neighbours' labels in one place: they are counted per label first, and its own label
-reaches its neighbours through a join whose large partitions can be split.
+reaches its neighbours through a join whose large partitions can be split. Labels are never
+broadcast, since that would pass all of them through the driver in every round.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def next_labels(around: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``around`` pairs every vertex with its neighbours and itself, ``(vid, near)``.
     """
-    seen = around.join(labels.select(F.col("vid").alias("near"), "label"), "near")
+    seen = around.join(labels.select(F.col("vid").alias("near"), "label").hint("merge"), "near")
     counted = seen.groupBy("vid", "label").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("vid") == F.col("near")).alias("own"))
     best = counted.groupBy("vid").agg(
         F.max(F.struct("n", (-F.col("label")).alias("smallest"))).alias("best"), F.max(F.when(F.col("own"), F.col("label"))).alias("before")
@@ -71,5 +72,6 @@ def communities(
         labels = spark.read.parquet(folder)
     first = labels.groupBy("label").agg(F.min("vid").alias("first"))
     names = ids.select(F.col("vid").alias("first"), F.col("id").alias("community"))
-    named = labels.join(first.join(names, "first"), "label").join(ids.where("is_vertex").select("vid", "id"), "vid")
-    return named.select("id", "community").join(membership, "id").select("id", "component", "community")
+    named = labels.join(first.join(names.hint("merge"), "first").hint("merge"), "label")
+    named = named.join(ids.where("is_vertex").select("vid", "id").hint("merge"), "vid")
+    return named.select("id", "community").join(membership.hint("merge"), "id").select("id", "component", "community")

@@ -13,6 +13,8 @@ smallest number in a component is its smallest id.
 Hot vertices: in late rounds most edges of a giant component point at one root. The
 minimum per vertex is therefore written to files before each join, so that both join
 sides come straight from a shuffle and adaptive execution can split the root's partition.
+Joins with a side that grows with the graph are merge joins: broadcasts would pass that side
+through the driver in every round.
 
 Durability: every round's edge set is written as Parquet into its own folder under
 ``state_dir``; a folder counts only once Spark's commit marker is in it. A job stopped
@@ -71,7 +73,7 @@ def orient_edges(edges: DataFrame) -> DataFrame:
 
 def repointed(edges: DataFrame, nearest: DataFrame) -> DataFrame:
     """Each edge (v, u), v > u, re-pointed at the smallest neighbour of u if u has a smaller one."""
-    return edges.join(nearest, F.col("dst") == F.col("__u"), "left").select(
+    return edges.join(nearest.hint("merge"), F.col("dst") == F.col("__u"), "left").select(
         "src", F.coalesce("__m", "dst").alias("dst"), F.col("__m").isNotNull().alias("changed")
     )
 
@@ -100,7 +102,7 @@ def star_round(edges: DataFrame, folder: str) -> DataFrame:
     )
     leaves = (
         large.select("src", "dst")
-        .join(centres.select("__u", "__m"), F.col("src") == F.col("__u"))
+        .join(centres.select("__u", "__m").hint("merge"), F.col("src") == F.col("__u"))
         .where(F.col("dst") != F.col("__m"))
         .select(F.col("dst").alias("src"), F.col("__m").alias("dst"), F.lit(True).alias("changed"))
     )
@@ -177,8 +179,8 @@ def number_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def numbered(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Edges with both ends as numbers; an edge naming an unnumbered id is dropped."""
-    return edges.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")), "src").join(
-        ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")), "dst"
+    return edges.join(ids.select(F.col("id").alias("src"), F.col("vid").alias("__s")).hint("merge"), "src").join(
+        ids.select(F.col("id").alias("dst"), F.col("vid").alias("__d")).hint("merge"), "dst"
     ).select(F.col("__s").alias("src"), F.col("__d").alias("dst"))
 
 
@@ -201,11 +203,11 @@ def connected_components(
     # the centre's number is then turned back into its id.
     centres = (
         ids.where(F.col("is_vertex"))
-        .join(stars, F.col("vid") == F.col("__leaf"), "left")
+        .join(stars.hint("merge"), F.col("vid") == F.col("__leaf"), "left")
         .select("id", F.coalesce("__centre", "vid").alias("__centre"))
     )
     names = ids.select(F.col("vid").alias("__centre"), F.col("id").alias("component"))
-    return centres.join(names, "__centre").select("id", "component")
+    return centres.join(names.hint("merge"), "__centre").select("id", "component")
 
 
 def merge_new_edges(labels: DataFrame, new_edges: DataFrame, state_dir: str, *, max_rounds: int = 100) -> DataFrame:

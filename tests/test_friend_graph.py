@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reference import data_dir, duck, rows
 
 from revlens.operators import cliques, components as cc, friends as fr
-from revlens.operators.communities import communities
+from revlens.operators.communities import communities, next_labels
 from revlens.plans import groups, groups_sql
 
 USERS = "user_id string, friends string"
@@ -394,3 +394,16 @@ def test_numbering_keeps_string_order_across_partitions(spark):
     by_vid = [r["id"] for r in sorted(numbered, key=lambda r: r["vid"])]
     assert by_vid == sorted(ids)
     assert len({r["vid"] for r in numbered}) == len(ids)
+
+
+def test_what_grows_with_the_graph_is_never_broadcast(spark, capsys):
+    pairs = spark.sql("SELECT * FROM VALUES (2L, 1L), (3L, 2L) AS t(src, dst)")
+    ids = spark.sql("SELECT * FROM VALUES ('a', 1L), ('b', 2L), ('c', 3L) AS t(id, vid)")
+    named = spark.sql("SELECT * FROM VALUES ('b', 'a'), ('c', 'b') AS t(src, dst)")
+    nearest = pairs.select(F.col("src").alias("__u"), F.col("dst").alias("__m"))
+    labels = ids.select("vid", F.col("vid").alias("label"))
+    next_labels(pairs.toDF("vid", "near"), labels).explain()
+    cc.repointed(pairs, nearest).explain()
+    cc.numbered(named, ids).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 4 and "Broadcast" not in plans
