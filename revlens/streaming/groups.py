@@ -8,7 +8,8 @@ Labels are kept as a snapshot and the changes since. A micro-batch looks up the
 edges touch, joins these groups by their labels alone, and writes a row for each new vertex
 and for each label that gave way to another one. What a batch writes is thus in proportion to
 what it merges, even when one group holds most users. Reading resolves the changes; when they
-have grown as large as the snapshot, they are folded into a new one.
+have grown as large as the snapshot, they are folded into a new one. Labels and changes are not
+broadcast, since that would pass them through the driver again with every batch.
 
 Snapshots and changes are named after the batch they end with. A batch reads only what earlier
 batches have committed, so a batch replayed after a restart finds exactly the same labels.
@@ -46,7 +47,7 @@ class Labels:
     def of(self, members: DataFrame) -> DataFrame:
         """``(id, component)`` with the present labels."""
         to = self.moved.select(F.col("id").alias("component"), F.col("component").alias("now"))
-        return members.join(to, "component", "left").select("id", F.coalesce("now", "component").alias("component"))
+        return members.join(to.hint("merge"), "component", "left").select("id", F.coalesce("now", "component").alias("component"))
 
 
 def labels_before(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> Labels:
@@ -71,19 +72,19 @@ def label_changes(labels: Labels, new_edges: DataFrame, work: str, *, max_rounds
     ends = new_edges.select(F.col("src").alias("id")).unionByName(new_edges.select(F.col("dst").alias("id"))).distinct()
     known = labels.of(labels.members.join(ends, "id", "left_semi"))
     # A new vertex stands for itself until it has joined a group.
-    found = ends.join(known, "id", "left").select(
+    found = ends.join(known.hint("merge"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("label"), F.col("component").isNull().alias("is_new")
     )
     found.write.parquet(f"{work}/ends")
     found = spark.read.parquet(f"{work}/ends")
     between = new_edges
     for end in ("src", "dst"):
-        between = between.join(found.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end)
+        between = between.join(found.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")).hint("merge"), end)
     between = between.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
     stars = cc.star_forest(between, f"{work}/rounds", max_rounds=max_rounds).select(F.col("src").alias("label"), F.col("dst").alias("now"))
-    added = found.where("is_new").join(stars, "label", "left").select("id", F.coalesce("now", "id").alias("component"), "is_new")
-    gave_way = stars.join(found.where("is_new").select("label"), "label", "left_anti")
-    earlier = labels.moved.join(gave_way, F.col("component") == F.col("label")).select("id", "now")
+    added = found.where("is_new").join(stars.hint("merge"), "label", "left").select("id", F.coalesce("now", "id").alias("component"), "is_new")
+    gave_way = stars.join(found.where("is_new").select("label").hint("merge"), "label", "left_anti")
+    earlier = labels.moved.join(gave_way.hint("merge"), F.col("component") == F.col("label")).select("id", "now")
     relabelled = gave_way.select(F.col("label").alias("id"), "now").unionByName(earlier)
     return added.unionByName(relabelled.select("id", F.col("now").alias("component"), F.lit(False).alias("is_new")))
 

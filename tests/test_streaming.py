@@ -179,3 +179,15 @@ def test_a_small_batch_writes_what_it_merges(spark, tmp_path):
     written = [spark.read.parquet(f).count() for _, f in common.committed_batches(spark, f"{state}/changes")]
     assert written[1:] == [2, 4]  # new, p7 > m000; a, m000 > a, p7 > a, p9 > p8
     assert len(common.committed_batches(spark, f"{state}/labels")) == 1
+
+
+def test_labels_and_changes_are_never_broadcast(spark, tmp_path, capsys):
+    frame = lambda *found: spark.createDataFrame(found, "id string, component string")
+    labels = group_stream.Labels(frame(("a", "a"), ("b", "a"), ("d", "c")), frame(("c", "a")), 3, 1)
+    labels.of(labels.members).explain()
+    edges = spark.createDataFrame([("d", "e"), ("0", "b")], "src string, dst string")
+    changes = group_stream.label_changes(labels, edges, str(tmp_path / "work"))
+    changes.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert set(rows(changes)) == {("0", "0", True), ("e", "0", True), ("a", "0", False), ("c", "0", False)}
