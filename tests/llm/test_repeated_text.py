@@ -66,3 +66,13 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted((r["id"] or 0, bytes(r["kept"])) for r in rt.without_repeats(docs, length=8).collect())
     assert got == [(0, b""), (1, b""), (1, b"four")]
     assert rt.without_repeats(docs.limit(0), length=8).collect() == []
+
+
+def test_only_texts_with_repeats_are_shuffled(spark):
+    texts = [f"{i} " * 40 for i in range(1000, 2000)]
+    keys = spark.createDataFrame([(t,) for t in texts[:300]], "text string")
+    marked = rt.may_match(spark.createDataFrame([(t,) for t in texts], "text string"), keys, "text")
+    likely = {r["text"] for r in marked.where("may_match").collect()}
+    assert likely >= set(texts[:300]) and len(likely) < 400
+    assert marked.count() == 1000
+    assert not rt.may_match(keys, keys.limit(0), "text").where("may_match").count()
