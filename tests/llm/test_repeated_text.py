@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from revlens.llm import repeated_text as rt
+from revlens.llm.common import kept
 
 
 def test_suffix_array_and_common_prefixes():
@@ -76,3 +77,21 @@ def test_only_texts_with_repeats_are_shuffled(spark):
     assert likely >= set(texts[:300]) and len(likely) < 400
     assert marked.count() == 1000
     assert not rt.may_match(keys, keys.limit(0), "text").where("may_match").count()
+
+
+def test_stretches_whose_key_occurs_once_are_not_shuffled(spark, monkeypatch):
+    rows = {}
+
+    def counted(frame, name):
+        made = kept(frame, name)
+        rows.setdefault(name, made.count())
+        return made
+
+    monkeypatch.setattr(rt, "kept", counted)
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abcdefghijklmnop") for _ in range(2000)) for _ in range(40)]
+    texts += [texts[0][500:700] + "q" * 9, texts[1][:300]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: [tuple(s) for s in r["removed"]] for r in rt.without_repeats(docs, length=40).collect() if r["removed"]}
+    assert found == {0: [(500, 700)], 1: [(0, 300)], 40: [(0, 200)], 41: [(0, 300)]}
+    assert rows["distinct-stretches"] < rows["stretches"] / 5
